@@ -212,59 +212,65 @@ def parse_request(body_col: str = "body") -> dict:
     return {"has_date": has_date, "requested_date": F.when(has_date, body["date"])}
 
 
-def answer_requests(requests: DataFrame, lines: DataFrame, listing: DataFrame, work_path: str) -> tuple[DataFrame, DataFrame]:
-    """Answers loader requests as a set: (answers, request_id → landed file of each successful request).
+def request_answers(requests: DataFrame, listing: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Answers loader requests from per-file counts; works on batch and streaming requests alike.
 
     Status 400 for a body without a ``date`` key, 500 when no landed file
     exists for the date or its rows fail validation, else 200 with the
-    file's raw and loaded counts. Answers do not depend on request order.
+    file's raw and loaded counts. ``per_file`` holds source_file, rows_raw,
+    rows_loaded and violations.
     """
     p = parse_request()
     asked = requests.select("request_id", p["has_date"].alias("has_date"), p["requested_date"].alias("requested_date"))
-    asked = asked.withColumn("source_file", F.when(F.col("requested_date").isNotNull(), F.concat(F.lit("raw/transactions/transactions_"), F.col("requested_date"), F.lit(".csv"))))
-    listed = listing.select(F.col("path").alias("source_file")).distinct()
-    wanted = asked.where(F.col("source_file").isNotNull()).select("source_file").distinct()
-    requested_lines = lines.join(wanted, "source_file", "left_semi")
-    checks = _per_file(_check_table(requested_lines, work_path))
-    answers = (
-        asked.join(listed.withColumn("listed", F.lit(True)), "source_file", "left")
-        .join(checks, "source_file", "left")
-        .withColumn("rows_raw", F.coalesce("rows_raw", F.lit(0)))
-        .withColumn("rows_loaded", F.coalesce("rows_loaded", F.lit(0)))
-        .withColumn("violations", F.coalesce("violations", F.lit(0)))
+    asked = asked.withColumn(
+        "source_file",
+        F.when(F.col("requested_date").isNotNull(), F.concat(F.lit("raw/transactions/transactions_"), F.col("requested_date"), F.lit(".csv"))),
     )
-    ok = F.coalesce(F.col("listed"), F.lit(False)) & (F.col("violations") == 0)
-    status = F.when(~F.col("has_date"), F.lit(400)).when(ok, F.lit(200)).otherwise(F.lit(500))
-    answers = answers.withColumn("status", status.cast("int"))
-    served = answers.where(F.col("status") == 200).select("request_id", "source_file")
-    out = answers.select(
+    listed = listing.select(F.col("path").alias("source_file")).distinct().withColumn("listed", F.lit(True))
+    joined = asked.join(listed, "source_file", "left").join(per_file, "source_file", "left")
+    ok = F.coalesce(F.col("listed"), F.lit(False)) & (F.coalesce(F.col("violations"), F.lit(0)) == 0)
+    status = F.when(~F.col("has_date"), F.lit(400)).when(ok, F.lit(200)).otherwise(F.lit(500)).cast("int")
+    return joined.select(
         F.col("request_id").cast("bigint").alias("request_id"),
         "requested_date",
-        "status",
-        F.when(F.col("status") == 200, F.col("rows_raw")).cast("bigint").alias("rows_raw"),
-        F.when(F.col("status") == 200, F.col("rows_loaded")).cast("bigint").alias("rows_loaded"),
+        status.alias("status"),
+        F.when(status == 200, F.coalesce("rows_raw", F.lit(0))).cast("bigint").alias("rows_raw"),
+        F.when(status == 200, F.coalesce("rows_loaded", F.lit(0))).cast("bigint").alias("rows_loaded"),
+    )
+
+
+def served_files(answers: DataFrame) -> DataFrame:
+    """(request_id, source_file) of every successful request."""
+    return answers.where(F.col("status") == 200).select(
+        "request_id", F.concat(F.lit("raw/transactions/transactions_"), F.col("requested_date"), F.lit(".csv")).alias("source_file")
     )
-    return out, served
 
 
 def serve_load_requests(warehouse: Warehouse, requests: DataFrame, lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Replays the loader's request log: one answer per request and one append per successful request.
 
-    The whole log is served by one check pass and one insert: each file's
-    cleaned rows are joined to the successful requests for it, so a date
-    requested twice is appended twice. Appends commute, so the table equals
-    the one a request-by-request replay in ``request_id`` order gives.
+    The whole log is served by one check pass over the requested files and
+    one insert: each file's cleaned rows are joined to the successful
+    requests for it, so a date requested twice is appended twice. Appends
+    commute, so the table equals the one a request-by-request replay in
+    ``request_id`` order gives.
     """
+    spark = lines.sparkSession
     facts = warehouse.facts.create_if_absent()
-    answers, _ = answer_requests(requests, lines, listing, _work_path(warehouse, "request-checks"))
-    answers_path = _work_path(warehouse, "answers")
-    answers.write.parquet(answers_path)
-    answers = lines.sparkSession.read.parquet(answers_path)
-    served_files = answers.where(F.col("status") == 200).select(
-        "request_id", F.concat(F.lit("raw/transactions/transactions_"), F.col("requested_date"), F.lit(".csv")).alias("source_file")
+    p = parse_request()
+    wanted = (
+        requests.select(p["requested_date"].alias("d"))
+        .where(F.col("d").isNotNull())
+        .select(F.concat(F.lit("raw/transactions/transactions_"), F.col("d"), F.lit(".csv")).alias("source_file"))
+        .distinct()
     )
-    cleaned = clean_transactions(lines.join(served_files.select("source_file").distinct(), "source_file", "left_semi"), keep=("source_file",))
-    repeated = cleaned.join(served_files, "source_file").drop("request_id", "source_file")
+    checks = _per_file(_check_table(lines.join(wanted, "source_file", "left_semi"), _work_path(warehouse, "request-checks")))
+    answers_path = _work_path(warehouse, "answers")
+    request_answers(requests, listing, checks).write.parquet(answers_path)
+    answers = spark.read.parquet(answers_path)
+    served = served_files(answers)
+    cleaned = clean_transactions(lines.join(served.select("source_file").distinct(), "source_file", "left_semi"), keep=("source_file",))
+    repeated = cleaned.join(served, "source_file").drop("request_id", "source_file")
     facts.append(with_partition_date(enforce_fact_schema(repeated)))
     return answers.orderBy("request_id")
 
