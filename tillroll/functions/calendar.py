@@ -17,10 +17,8 @@ FILE_NAME_DATE_PATTERN = r"transactions_([0-9]{4})-([0-9]{2})-([0-9]{2})\.csv$"
 
 
 def _date_from(c: Column, pattern: str) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).try_cast("int")
-
-    return F.when(c.rlike(pattern), F.try_make_timestamp_ntz(part(1), part(2), part(3), F.lit(0), F.lit(0), F.lit(0)).cast("date"))
+    # Both patterns end in 'YYYY-MM-DD.csv', so the date sits 14 characters from the end.
+    return F.when(c.rlike(pattern), F.substring(c, -14, 10).try_cast("date"))
 
 
 def daily_file_date(path: Column | str, whole_path: bool = True) -> Column:

@@ -22,10 +22,13 @@ TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):(
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Text to DOUBLE; anything that is not a plain decimal number gives null."""
+    """Text to DOUBLE; anything that is not a plain decimal number gives null.
+
+    A number too large for a DOUBLE (such as '1e999') also gives null.
+    """
     c = _col(c)
     value = c.try_cast("double")
-    return F.when(c.rlike(DECIMAL_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def matches_invoice_time(c: Column | str) -> Column:
@@ -36,20 +39,13 @@ def matches_invoice_time(c: Column | str) -> Column:
 def parse_invoice_time(c: Column | str) -> Column:
     """Text to TIMESTAMP_NTZ for real calendar times in the two layouts, else null.
 
-    Timestamps carry no zone, so the value is built from its fields and never
-    passes through the session time zone.
+    The regular expression admits only the two layouts; Spark's own cast to
+    TIMESTAMP_NTZ then rejects impossible dates and times (month 13, day 32,
+    hour 24, 29 February outside leap years) and never consults the session
+    time zone.
     """
     c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_PATTERN, i).try_cast("int")
-
-    has_time = F.regexp_extract(c, TIMESTAMP_PATTERN, 4) != ""
-    hour = F.when(has_time, part(5)).otherwise(F.lit(0))
-    minute = F.when(has_time, part(6)).otherwise(F.lit(0))
-    second = F.when(has_time, part(7)).otherwise(F.lit(0))
-    built = F.try_make_timestamp_ntz(part(1), part(2), part(3), hour, minute, second.cast("decimal(8,6)"))
-    return F.when(c.rlike(TIMESTAMP_PATTERN), built)
+    return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def is_cancellation(c: Column | str, prefix: str = "C") -> Column:

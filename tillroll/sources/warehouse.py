@@ -82,7 +82,15 @@ class PartitionedTable:
         return self.spark.table(self.name)
 
     def _ordered(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        """Rows in table column order, rebalanced on the partition column before writing.
+
+        Without the rebalance every task writes a file into every date it
+        holds (tasks × dates files). The rebalance hint groups rows by date,
+        and adaptive execution splits a busy date over several tasks and
+        packs quiet dates together.
+        """
+        ordered = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        return ordered.hint("rebalance", "invoice_date")
 
     def append(self, rows: DataFrame) -> None:
         """Appends rows, each to the partition of its own ``invoice_date``."""

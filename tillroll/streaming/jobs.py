@@ -56,49 +56,45 @@ def read_ingested(spark: SparkSession, fact_path: str) -> DataFrame:
 
 
 def _daily_sales_batch(state_root: str):
-    """Per micro-batch: partial sums and distinct keys per (date, country), then the touched mart dates."""
+    """Per micro-batch: store partial sums and distinct keys, then refresh the mart's touched dates."""
+    state_path = f"{state_root}/partials"
+    mart_path = f"{state_root}/mart"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.where(F.col("sales_amount") > 0).select(
             F.to_date("InvoiceDate").alias("invoice_date"), "Country", "InvoiceNo", "CustomerID", "sales_amount", "Quantity"
         )
-        keyed = F.lit(batch_id).cast("bigint").alias("batch_id")
-        sums = rows.groupBy("invoice_date", "Country").agg(
-            F.sum("sales_amount").alias("sales"), F.sum("Quantity").alias("quantity")
-        ).select("*", keyed)
-        invoices = rows.select("invoice_date", "Country", F.col("InvoiceNo").alias("key")).distinct().select("*", keyed)
-        customers = rows.where(F.col("CustomerID").isNotNull()).select("invoice_date", "Country", F.col("CustomerID").alias("key")).distinct().select("*", keyed)
-        with dynamic_partition_overwrite(spark):
-            for name, part in (("sums", sums), ("invoices", invoices), ("customers", customers)):
-                part.write.mode("overwrite").partitionBy("invoice_date", "batch_id").parquet(f"{state_root}/{name}")
-        touched = [r["invoice_date"] for r in sums.select("invoice_date").distinct().collect()]
-        if not touched:
-            return
-        dates = [F.lit(d) for d in touched]
-
-        def state(name: str) -> DataFrame:
-            return spark.read.parquet(f"{state_root}/{name}").where(F.col("invoice_date").isin(*dates))
-
-        totals = state("sums").groupBy("invoice_date", "Country").agg(
-            F.sum("sales").alias("total_sales_amount"), F.sum("quantity").cast("bigint").alias("total_quantity")
-        )
-        inv = state("invoices").groupBy("invoice_date", "Country").agg(F.count_distinct("key").cast("bigint").alias("transaction_count"))
-        cust = state("customers").groupBy("invoice_date", "Country").agg(F.count_distinct("key").cast("bigint").alias("unique_customers"))
-        mart = (
-            totals.join(inv, ["invoice_date", "Country"], "left")
-            .join(cust, ["invoice_date", "Country"], "left")
-            .select(
-                "Country",
-                "total_sales_amount",
-                "total_quantity",
-                F.coalesce("transaction_count", F.lit(0)).cast("bigint").alias("transaction_count"),
-                F.coalesce("unique_customers", F.lit(0)).cast("bigint").alias("unique_customers"),
-                "invoice_date",
+        day_country = ["invoice_date", "Country"]
+        sums = rows.groupBy(*day_country).agg(F.sum("sales_amount").alias("sales"), F.sum("Quantity").alias("quantity"))
+        partials = (
+            sums.select(*day_country, F.lit("sum").alias("kind"), F.lit(None).cast("string").alias("key"), "sales", "quantity")
+            .unionByName(
+                rows.select(*day_country, F.lit("invoice").alias("kind"), F.col("InvoiceNo").alias("key"))
+                .distinct()
+                .select("*", F.lit(None).cast("double").alias("sales"), F.lit(None).cast("bigint").alias("quantity"))
+            )
+            .unionByName(
+                rows.where(F.col("CustomerID").isNotNull())
+                .select(*day_country, F.lit("customer").alias("kind"), F.col("CustomerID").alias("key"))
+                .distinct()
+                .select("*", F.lit(None).cast("double").alias("sales"), F.lit(None).cast("bigint").alias("quantity"))
             )
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        )
+        with dynamic_partition_overwrite(spark):
+            partials.write.mode("overwrite").partitionBy("invoice_date", "batch_id").parquet(state_path)
+        state = spark.read.parquet(state_path)
+        touched = state.where(F.col("batch_id") == batch_id).select("invoice_date").distinct()
+        current = state.join(touched, "invoice_date", "left_semi")
+        mart = current.groupBy(*day_country).agg(
+            F.sum("sales").alias("total_sales_amount"),
+            F.sum("quantity").cast("bigint").alias("total_quantity"),
+            F.count_distinct(F.when(F.col("kind") == "invoice", F.col("key"))).cast("bigint").alias("transaction_count"),
+            F.count_distinct(F.when(F.col("kind") == "customer", F.col("key"))).cast("bigint").alias("unique_customers"),
         )
         with dynamic_partition_overwrite(spark):
-            mart.write.mode("overwrite").partitionBy("invoice_date").parquet(f"{state_root}/mart")
+            mart.select(*[f.name for f in DAILY_MART_SCHEMA.fields]).write.mode("overwrite").partitionBy("invoice_date").parquet(mart_path)
 
     return run
 
