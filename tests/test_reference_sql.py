@@ -8,6 +8,7 @@ import pytest
 
 import tillroll
 from tillroll import run
+from tillroll.plans.loading import LoadRejected
 from tests.compare import assert_same_rows, duckdb_rows
 
 PKG = Path(tillroll.__file__).parent
@@ -47,13 +48,28 @@ CASES = {
     "daily_totals": "operators/daily_totals.sql",
     "top_countries": "operators/top_countries.sql",
     "weekday_report": "operators/weekday_report.sql",
+    "quality_summary": "operators/quality_summary.sql",
+    "calendar_parts": "operators/calendar_parts.sql",
+    "coerce_numeric": "operators/coerce_numbers.sql",
+    "coerce_timestamp": "operators/coerce_times.sql",
+    "normalize_customer_id": "operators/normalize_customer_ids.sql",
+    "workbook_to_marts": "plans/workbook_to_marts.sql",
 }
 
 
+# The odd tables hold workbook rows without invoice number, stock code or
+# country; loading them must fail before anything is written.
+MUST_FAIL = {("workbook_to_marts", "odd")}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
+    if (name, scale) in MUST_FAIL:
+        with pytest.raises(LoadRejected):
+            getattr(run, name)(spark, data_dir).collect()
+        return
     sql = (PKG / CASES[name]).read_text()
     got = getattr(run, name)(spark, data_dir).collect()
     want = duckdb_rows(sql, data_dir)

@@ -392,3 +392,69 @@ def fact_quality_summary(facts: DataFrame) -> DataFrame:
         F.count_if(F.col("sales_amount") <= 0).cast("bigint").alias("n_sales_nonpositive"),
         F.count_if(~F.coalesce(F.col("InvoiceNo").rlike("^[0-9]"), F.lit(False))).cast("bigint").alias("n_prefixed"),
     )
+
+
+def quality_summary(raw: DataFrame, columns: tuple[str, ...] = RAW_COLUMNS) -> DataFrame:
+    """One report row on landed lines: period, days, weekend days, size, missing rates and anomalies.
+
+    Weekend days and the missing rate of the columns other than CustomerID
+    are computed from the data rather than assumed.
+    """
+    ts = parse_invoice_time(null_if_missing("InvoiceDate"))
+    day = F.to_date(ts)
+    n = F.count(F.lit(1))
+    qty = parse_decimal(null_if_missing("Quantity"))
+    price = parse_decimal(null_if_missing("UnitPrice"))
+    others = [c for c in columns if c != "CustomerID"]
+    stats = raw.agg(
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+        F.count_distinct(day).cast("bigint").alias("n_days"),
+        F.count_distinct(F.when(F.dayofweek(day).isin(1, 7), day)).cast("bigint").alias("n_weekend_days"),
+        n.cast("bigint").alias("n_rows"),
+        F.lit(len(columns)).cast("int").alias("n_columns"),
+        F.try_divide(F.count_if(is_missing("CustomerID")), n).alias("customer_missing_rate"),
+        F.greatest(*[F.try_divide(F.count_if(is_missing(c)), n) for c in others]).alias("max_other_missing_rate"),
+        F.count_if(qty < 0).cast("bigint").alias("n_quantity_negative"),
+        F.count_if(price <= 0).cast("bigint").alias("n_price_nonpositive"),
+        F.count_if(is_cancellation("InvoiceNo")).cast("bigint").alias("n_cancellations"),
+    )
+    return stats
+
+
+def calendar_parts(raw: DataFrame) -> DataFrame:
+    """Each landed line's parsed invoice time with its date, weekday name and weekday number (Sunday 1)."""
+    from tillroll.functions import weekday_name, weekday_number
+
+    ts = parse_invoice_time(null_if_missing("InvoiceDate"))
+    return raw.select(
+        "InvoiceDate",
+        ts.alias("invoice_time"),
+        F.to_date(ts).alias("invoice_date"),
+        weekday_name(ts).alias("day_of_week"),
+        weekday_number(ts).alias("day_num"),
+        "source_file",
+    )
+
+
+def coerce_numbers(raw: DataFrame) -> DataFrame:
+    """Each landed line's Quantity and UnitPrice text with the number it parses to (null when it does not)."""
+    return raw.select(
+        "Quantity",
+        parse_decimal(null_if_missing("Quantity")).alias("quantity_value"),
+        "UnitPrice",
+        parse_decimal(null_if_missing("UnitPrice")).alias("unit_price_value"),
+        "source_file",
+    )
+
+
+def coerce_times(raw: DataFrame) -> DataFrame:
+    """Each landed line's InvoiceDate text with the time it parses to (null when it does not)."""
+    return raw.select("InvoiceDate", parse_invoice_time(null_if_missing("InvoiceDate")).alias("invoice_time"), "source_file")
+
+
+def normalize_customer_ids(raw: DataFrame) -> DataFrame:
+    """Each landed line's CustomerID text with its integer text (guests stay null; other text fails)."""
+    from tillroll.functions import customer_id_text
+
+    return raw.select("CustomerID", customer_id_text("CustomerID").alias("customer_id"), "source_file")

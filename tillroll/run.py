@@ -217,6 +217,33 @@ def weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.weekday_report(marts.weekday_pattern(_facts(spark, data_dir)))
 
 
+
+
+def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One data-quality report row over the landed lines."""
+    return profiling.quality_summary(_lines(spark, data_dir))
+
+
+def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date, weekday name and weekday number of every landed line."""
+    return profiling.calendar_parts(_lines(spark, data_dir))
+
+
+def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity and UnitPrice text of every landed line with the numbers they parse to."""
+    return profiling.coerce_numbers(_lines(spark, data_dir))
+
+
+def coerce_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """InvoiceDate text of every landed line with the time it parses to."""
+    return profiling.coerce_times(_lines(spark, data_dir))
+
+
+def normalize_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CustomerID text of every landed line with its integer text."""
+    return profiling.normalize_customer_ids(_lines(spark, data_dir))
+
+
 JOBS = {
     name: fn
     for name, fn in dict(globals()).items()

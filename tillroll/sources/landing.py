@@ -109,6 +109,25 @@ def write_daily_csv(rows: DataFrame, landing_root: str, files_per_day: int = 1)
     )
 
 
+def write_landed_lines(lines: DataFrame, landing_root: str, files_per_day: int = 1) -> None:
+    """Lands raw text lines as one CSV folder per landed day, the day taken from ``source_file``.
+
+    This is the upload step for lines that already carry their landed file's
+    name; days not in ``lines`` are left as they are.
+    """
+    day = daily_file_date("source_file", whole_path=False)
+    out = lines.select(*RAW_SCHEMA.fieldNames(), day.alias("invoice_date")).where(F.col("invoice_date").isNotNull())
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in RAW_SCHEMA.fieldNames()]), F.lit(files_per_day))
+    out = out.repartition("invoice_date", spread) if files_per_day > 1 else out.repartition("invoice_date")
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**CSV_OPTIONS)
+        .partitionBy("invoice_date")
+        .csv(f"{landing_root.rstrip('/')}/{TRANSACTIONS_DIR}")
+    )
+
+
 def write_master_csv(master: DataFrame, landing_root: str, relative_path: str) -> None:
     """Writes a sorted master list as one CSV with a header, replacing the old one.
 
