@@ -93,3 +93,19 @@ def test_duplicates_count_nulls_as_equal(spark):
     row = ("1", "10", None, "1", "2010-12-01", "1", None, "N", "f")
     out = quality.duplicate_lines(lines_frame(spark, [row, row, row]))
     assert [r.copies for r in out.collect()] == [3]
+
+
+def test_fact_duplicate_rows_match_brute_force(spark):
+    base = [
+        fact_row("1", 1, 2.0, "2010-12-01 10:00:00", customer=None),
+        fact_row("1", 1, 2.0, "2010-12-01 10:00:00", customer=None, description=None),
+        fact_row("2", 3, 1.0, "2010-12-01 11:00:00"),
+        fact_row("3", 1, 1.0, "2010-12-02 11:00:00"),
+    ]
+    rows = base + [base[0], base[0], base[2], base[3]]
+    got = {str(r.invoice_date): (r.n_rows, r.n_distinct, r.n_surplus) for r in quality.fact_duplicate_rows(facts_frame(spark, rows)).collect()}
+    want = {}
+    for day in {str(r[-1]) for r in rows}:
+        day_rows = [r for r in rows if str(r[-1]) == day]
+        want[day] = (len(day_rows), len(set(day_rows)), len(day_rows) - len(set(day_rows)))
+    assert got == want
