@@ -87,19 +87,26 @@ def read_landed_day(spark: SparkSession, landing_root: str, load_date: str) -> D
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def write_daily_csv(rows: DataFrame, landing_root: str, files_per_day: int = 1) -> None:
+def _spread_by_day(out: DataFrame, files_per_day: int | None) -> DataFrame:
+    """Groups rows by day before a partitioned write.
+
+    By default a ``rebalance`` hint groups each day's rows while adaptive
+    execution splits a busy day into several part files and packs quiet
+    days together. ``files_per_day`` instead fixes the number of part files
+    per day, spreading rows by a hash of the whole row.
+    """
+    if not files_per_day:
+        return out.hint("rebalance", "invoice_date")
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in out.columns if c != "invoice_date"]), F.lit(files_per_day))
+    return out.repartition("invoice_date", spread)
+
+
+def write_daily_csv(rows: DataFrame, landing_root: str, files_per_day: int | None = None) -> None:
     """Writes one folder per calendar day of InvoiceDate, replacing only the days written.
 
-    Rows are spread over ``files_per_day`` part files per day by a hash of
-    the row, so a busy day is written by several tasks; days not in ``rows``
-    are left as they are (dynamic partition overwrite).
+    Days not in ``rows`` are left as they are (dynamic partition overwrite).
     """
-    out = rows.withColumn("invoice_date", F.to_date("InvoiceDate"))
-    if files_per_day > 1:
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(files_per_day))
-        out = out.repartition("invoice_date", spread)
-    else:
-        out = out.repartition("invoice_date")
+    out = _spread_by_day(rows.withColumn("invoice_date", F.to_date("InvoiceDate")), files_per_day)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -109,7 +116,7 @@ def write_daily_csv(rows: DataFrame, landing_root: str, files_per_day: int = 1)
     )
 
 
-def write_landed_lines(lines: DataFrame, landing_root: str, files_per_day: int = 1) -> None:
+def write_landed_lines(lines: DataFrame, landing_root: str, files_per_day: int | None = None) -> None:
     """Lands raw text lines as one CSV folder per landed day, the day taken from ``source_file``.
 
     This is the upload step for lines that already carry their landed file's
@@ -117,10 +124,9 @@ def write_landed_lines(lines: DataFrame, landing_root: str, files_per_day: int =
     """
     day = daily_file_date("source_file", whole_path=False)
     out = lines.select(*RAW_SCHEMA.fieldNames(), day.alias("invoice_date")).where(F.col("invoice_date").isNotNull())
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in RAW_SCHEMA.fieldNames()]), F.lit(files_per_day))
-    out = out.repartition("invoice_date", spread) if files_per_day > 1 else out.repartition("invoice_date")
     (
-        out.write.mode("overwrite")
+        _spread_by_day(out, files_per_day)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)
         .partitionBy("invoice_date")
