@@ -232,24 +232,35 @@ def _describe_frame(raw: DataFrame, columns: tuple[str, ...], stats: DataFrame)
     )
 
 
-def exact_quantiles(values: DataFrame, probabilities: tuple[float, ...] = QUARTILES, buckets: int = 1024) -> DataFrame:
+def value_counts(values: DataFrame) -> DataFrame:
+    """(column_name, value, cnt): how often each distinct value occurs, counted map-side first."""
+    return values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def exact_quantiles(values: DataFrame, probabilities: tuple[float, ...] = QUARTILES, buckets: int = 256) -> DataFrame:
+    """Exact quantiles of (column_name, value) rows; see ``quantiles_from_counts``."""
+    return quantiles_from_counts(value_counts(values), probabilities, buckets)
+
+
+def quantiles_from_counts(counts: DataFrame, probabilities: tuple[float, ...] = QUARTILES, buckets: int = 256) -> DataFrame:
     """Exact interpolated quantiles per ``column_name`` of (column_name, value) rows.
 
     The p-quantile sits at position p·(n − 1) of the ascending values,
     interpolating linearly between neighbours. Nothing is gathered in one
-    task: values are first counted (map-side), then split into ``buckets``
-    value ranges by approximate quantiles; bucket totals give each bucket's
-    starting rank, and a window inside each bucket gives every distinct
-    value its rank range. The target ranks are then found by a join.
-    Returns column_name and one ``q<percent>`` column per probability.
+    task: values are first counted (map-side), then the distinct values are
+    split into ``buckets`` ranges by a quantile sketch over the distinct
+    values, so each range holds about the same number of them. Range totals
+    give each range's starting rank, a window inside each range gives every
+    distinct value its rank span, and the target ranks are found by a join.
+    Takes the (column_name, value, cnt) counts; returns column_name and
+    one ``q<percent>`` column per probability.
     """
-    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     splits = [i / buckets for i in range(1, buckets)]
-    bounds = values.groupBy("column_name").agg(
+    bounds = counts.groupBy("column_name").agg(
         F.percentile_approx("value", splits, 10000).alias("bounds"),
-        F.count(F.lit(1)).alias("n"),
+        F.sum("cnt").alias("n"),
     )
-    bucketed = counts.join(F.broadcast(bounds), "column_name").withColumn(
+    bucketed = counts.join(F.broadcast(bounds.select("column_name", "bounds")), "column_name").withColumn(
         "bucket", F.size(F.filter("bounds", lambda b: b < F.col("value")))
     )
     bucket_totals = bucketed.groupBy("column_name", "bucket").agg(F.sum("cnt").alias("bucket_cnt"))
@@ -272,25 +283,58 @@ def exact_quantiles(values: DataFrame, probabilities: tuple[float, ...] = QUARTI
         .withColumn("hi", F.least(F.col("lo") + 1, F.col("n") - 1))
         .withColumn("frac", F.col("pos") - F.col("lo"))
     )
-    t = targets.alias("t")
+    # Each target rank falls in exactly one value's span; look both neighbours up in one join.
+    wanted = targets.select("column_name", "p", "frac", F.explode(F.array(
+        F.struct(F.lit("lo").alias("side"), F.col("lo").alias("rank")),
+        F.struct(F.lit("hi").alias("side"), F.col("hi").alias("rank")),
+    )).alias("t")).select("column_name", "p", "frac", "t.side", "t.rank")
+    w = wanted.alias("w")
     r = ranked.alias("r")
-
-    def at(rank_col: str, name: str) -> DataFrame:
-        cond = (F.col("t.column_name") == F.col("r.column_name")) & (F.col("r.rank_start") <= F.col(f"t.{rank_col}")) & (F.col(f"t.{rank_col}") < F.col("r.rank_end"))
-        return r.join(F.broadcast(t), cond).select(F.col("t.column_name").alias("column_name"), F.col("t.p").alias("p"), F.col("r.value").alias(name))
-
-    lo = at("lo", "v_lo")
-    hi = at("hi", "v_hi")
-    q = lo.join(hi, ["column_name", "p"]).join(targets.select("column_name", "p", "frac"), ["column_name", "p"])
-    q = q.withColumn("q", F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac"))
+    cond = (F.col("w.column_name") == F.col("r.column_name")) & (F.col("r.rank_start") <= F.col("w.rank")) & (F.col("w.rank") < F.col("r.rank_end"))
+    found = r.join(F.broadcast(w), cond).select(F.col("w.column_name").alias("column_name"), "w.p", "w.frac", "w.side", F.col("r.value").alias("value"))
+    per_p = found.groupBy("column_name", "p", "frac").agg(
+        F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("v_lo"),
+        F.max(F.when(F.col("side") == "hi", F.col("value"))).alias("v_hi"),
+    )
+    q = per_p.withColumn("q", F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac"))
     pivots = [F.max(F.when(F.col("p") == p, F.col("q"))).alias(f"q{int(round(p * 100))}") for p in probabilities]
     return q.groupBy("column_name").agg(*pivots)
 
 
+def moments_from_counts(counts: DataFrame) -> DataFrame:
+    """n, mean, sample standard deviation, min and max per column from value counts.
+
+    The variance is a second pass over the counts around the mean, which
+    keeps it accurate where a sum of squares would cancel.
+    """
+    first = counts.groupBy("column_name").agg(
+        F.sum("cnt").cast("bigint").alias("n"),
+        (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    spread = (
+        counts.join(F.broadcast(first.select("column_name", "mean")), "column_name")
+        .groupBy("column_name")
+        .agg(F.sum(F.col("cnt") * (F.col("value") - F.col("mean")) ** 2).alias("ss"))
+    )
+    return first.join(spread, "column_name").select(
+        "column_name", "n", "mean", F.when(F.col("n") >= 2, F.sqrt(F.col("ss") / (F.col("n") - 1))).alias("stddev"), "min", "max"
+    )
+
+
 def describe_numeric(raw: DataFrame, columns: tuple[str, ...] = NUMERIC_COLUMNS) -> DataFrame:
-    """Count, mean, sample standard deviation, min, exact quartiles and max per numeric column."""
-    values = _numeric_long(raw, columns)
-    stats = _moments(values).join(exact_quantiles(values), "column_name", "left")
+    """Count, mean, sample standard deviation, min, exact quartiles and max per numeric column.
+
+    The lines are read once: their distinct values are counted and the
+    counts checkpointed (they are far smaller than the lines), and every
+    statistic is computed from the counts.
+    """
+    from tillroll.session import checkpoint_root
+
+    checkpoint_root(raw.sparkSession)
+    counts = value_counts(_numeric_long(raw, columns)).checkpoint()
+    stats = moments_from_counts(counts).join(quantiles_from_counts(counts), "column_name", "left")
     return _describe_frame(raw, columns, stats)
 
 
