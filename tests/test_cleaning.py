@@ -167,3 +167,11 @@ def test_mart_reads_only_needed_columns(spark, data_root):
     plan = marts.daily_summary(tables.loaded_lines(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Description" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "GreaterThan(sales_amount,0.0)" in plan
+
+
+def test_observation_counts_lines_read_and_kept(spark, edge):
+    from pyspark.sql import Observation
+
+    seen = Observation("edge_cleaning")
+    assert cleaning.clean_transactions(edge, observation=seen).count() == 10
+    assert seen.get == {"lines": 14, "kept": 10}

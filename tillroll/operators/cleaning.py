@@ -18,7 +18,9 @@ filter, so cleaning never shuffles and runs inside one code-generated stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
@@ -90,9 +92,22 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     return with_reject_reason(raw).where(F.col("reason").isNotNull())
 
 
-def _kept(raw: DataFrame, cancel_prefix: str = "C") -> DataFrame:
-    parsed = _parsed(raw)
-    return parsed.where(reject_reason(cancel_prefix).isNull())
+def _kept(raw: DataFrame, cancel_prefix: str = "C", observation: Observation | str | None = None) -> DataFrame:
+    """Parsed lines that cleaning keeps, counting lines read and kept on the way.
+
+    The counts are an observation (pass an ``Observation`` to read them after
+    the action). Spark keeps a filter above an observation, so each line's
+    values are parsed once, in the projection, instead of a second time in
+    a filter pushed below it.
+    """
+    parsed = _parsed(raw).withColumn("_reason", reject_reason(cancel_prefix))
+    name = observation if observation is not None else f"cleaning_{uuid.uuid4().hex[:12]}"
+    observed = parsed.observe(
+        name,
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("_reason").isNull()).alias("kept"),
+    )
+    return observed.where(F.col("_reason").isNull())
 
 
 def _fact_columns(df: DataFrame, quantity: Column) -> list[Column]:
@@ -116,9 +131,15 @@ def whole_quantity(qty: Column) -> Column:
     )
 
 
-def clean_transactions(raw: DataFrame, keep: tuple[str, ...] = (), cancel_prefix: str = "C") -> DataFrame:
-    """Typed fact rows from landed lines (nine columns; ``keep`` adds raw columns such as source_file)."""
-    kept = _kept(raw, cancel_prefix)
+def clean_transactions(
+    raw: DataFrame, keep: tuple[str, ...] = (), cancel_prefix: str = "C", observation: Observation | str | None = None
+) -> DataFrame:
+    """Typed fact rows from landed lines (nine columns; ``keep`` adds raw columns such as source_file).
+
+    ``observation`` receives the number of lines read (``lines``) and kept
+    (``kept``) once an action has run.
+    """
+    kept = _kept(raw, cancel_prefix, observation)
     return kept.select(*_fact_columns(kept, whole_quantity(F.col("_qty"))), *[F.col(k) for k in keep])
 
 
