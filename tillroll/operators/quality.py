@@ -77,7 +77,7 @@ def country_name_variants(raw: DataFrame) -> DataFrame:
         .where(F.col("Country").isNotNull())
         .groupBy("Country")
         .agg(F.count(F.lit(1)).cast("bigint").alias("line_count"))
-        .withColumn("country_key", F.lower(F.regexp_replace("Country", r"^\s+|\s+$", "")))
+        .withColumn("country_key", F.lower(F.regexp_replace("Country", r"(?U)^\s+|\s+$", "")))
     )
     per_key = Window.partitionBy("country_key")
     return (
