@@ -74,3 +74,11 @@ def test_query_matches_reference_sql(spark, data_root, name, scale):
     got = getattr(run, name)(spark, data_dir).collect()
     want = duckdb_rows(sql, data_dir)
     assert_same_rows(got, want)
+
+
+def test_mart_views_match_the_mart_frames(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    daily = run.daily_summary(spark, data_dir).collect()
+    assert_same_rows(spark.table("v_daily_summary").collect(), daily)
+    weekday = run.weekday_pattern(spark, data_dir).collect()
+    assert [tuple(r) for r in spark.table("v_weekday_pattern").collect()] == [tuple(r) for r in weekday]

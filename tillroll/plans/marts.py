@@ -36,9 +36,13 @@ ORDER BY day_num
 
 def register_mart_views(facts: FactTable, daily_view: str = "v_daily_summary", weekday_view: str = "v_weekday_pattern") -> None:
     """Creates or replaces the two mart views over the fact table."""
-    spark = facts.spark
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {daily_view} AS {DAILY_SUMMARY_VIEW.format(facts=facts.name)}")
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {weekday_view} AS {WEEKDAY_PATTERN_VIEW.format(facts=facts.name)}")
+    register_mart_views_over(facts.spark, facts.name, daily_view, weekday_view)
+
+
+def register_mart_views_over(spark, source: str, daily_view: str = "v_daily_summary", weekday_view: str = "v_weekday_pattern") -> None:
+    """Creates or replaces the two mart views over a table name or a ``parquet.`path``` source."""
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {daily_view} AS {DAILY_SUMMARY_VIEW.format(facts=source)}")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {weekday_view} AS {WEEKDAY_PATTERN_VIEW.format(facts=source)}")
 
 
 def publish_marts(facts: FactTable, top_n: int = 10) -> DataFrame:

@@ -186,9 +186,17 @@ def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Marts and reports ------------------------------------------------------------
 
+def _register_views(spark: SparkSession, data_dir: str) -> None:
+    from tillroll.plans.marts import register_mart_views_over
+
+    register_mart_views_over(spark, f"parquet.`{data_dir.rstrip('/')}/loaded_lines.parquet`")
+
+
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily country sales mart over the fact table."""
-    return marts.daily_summary(_facts(spark, data_dir))
+    """The daily country sales mart over the fact table; also registered as view v_daily_summary."""
+    facts = _facts(spark, data_dir)
+    _register_views(spark, data_dir)
+    return marts.daily_summary(facts)
 
 
 def daily_summary_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +210,10 @@ def daily_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.weekday_pattern(_facts(spark, data_dir))
+    """The weekday sales mart over the fact table; also registered as view v_weekday_pattern."""
+    facts = _facts(spark, data_dir)
+    _register_views(spark, data_dir)
+    return marts.weekday_pattern(facts)
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
