@@ -23,7 +23,7 @@ parsed AS (
     coalesce(starts_with(InvoiceNo, 'C'), false) AS raw_cancelled
   FROM nulled
 ),
-judged AS (
+marked AS (
   SELECT *,
     CASE WHEN cancelled THEN 'cancellation'
          WHEN qty IS NULL THEN 'bad_quantity'
@@ -32,15 +32,15 @@ judged AS (
   FROM parsed
 ),
 vals AS (
-  SELECT 0 AS pos, 'InvoiceNo' AS column_name, n_invoice AS value FROM judged
+  SELECT 0 AS pos, 'InvoiceNo' AS column_name, n_invoice AS value FROM marked
 UNION ALL
-  SELECT 1 AS pos, 'StockCode' AS column_name, n_stock AS value FROM judged
+  SELECT 1 AS pos, 'StockCode' AS column_name, n_stock AS value FROM marked
 UNION ALL
-  SELECT 2 AS pos, 'Description' AS column_name, n_description AS value FROM judged
+  SELECT 2 AS pos, 'Description' AS column_name, n_description AS value FROM marked
 UNION ALL
-  SELECT 3 AS pos, 'CustomerID' AS column_name, n_customer AS value FROM judged
+  SELECT 3 AS pos, 'CustomerID' AS column_name, n_customer AS value FROM marked
 UNION ALL
-  SELECT 4 AS pos, 'Country' AS column_name, n_country AS value FROM judged
+  SELECT 4 AS pos, 'Country' AS column_name, n_country AS value FROM marked
 ),
 counts AS (SELECT pos, column_name, value, COUNT(*) AS cnt FROM vals WHERE value IS NOT NULL GROUP BY ALL),
 names AS (SELECT DISTINCT pos, column_name FROM vals),

@@ -107,9 +107,9 @@ def load_reconciliation(raw: DataFrame, listing: DataFrame) -> DataFrame:
     landed-file list is then joined to those rows, so a header-only file
     shows zeros.
     """
-    judged = with_reject_reason(raw.select("InvoiceNo", "Quantity", "UnitPrice", "InvoiceDate", "source_file"))
+    marked = with_reject_reason(raw.select("InvoiceNo", "Quantity", "UnitPrice", "InvoiceDate", "source_file"))
     line_day = F.to_date(parse_invoice_time(null_if_missing("InvoiceDate")))
-    per_file = judged.groupBy("source_file").agg(
+    per_file = marked.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows_raw"),
         F.count_if(F.col("reason") == "cancellation").alias("rows_cancelled"),
         F.count_if(F.col("reason").isNotNull() & (F.col("reason") != "cancellation")).alias("rows_invalid"),

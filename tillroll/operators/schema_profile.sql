@@ -23,7 +23,7 @@ parsed AS (
     coalesce(starts_with(InvoiceNo, 'C'), false) AS raw_cancelled
   FROM nulled
 ),
-judged AS (
+marked AS (
   SELECT *,
     CASE WHEN cancelled THEN 'cancellation'
          WHEN qty IS NULL THEN 'bad_quantity'
@@ -39,7 +39,7 @@ judged AS (
                        AND coalesce(try_strptime(n_invoice, '%Y-%m-%d %H:%M:%S'), try_strptime(n_invoice, '%Y-%m-%d')) IS NOT NULL)
                        FILTER (WHERE n_invoice IS NOT NULL) THEN 'timestamp'
          ELSE 'string' END AS inferred_type
-  FROM judged
+  FROM marked
 UNION ALL
   SELECT 2 AS position, 'StockCode' AS column_name,
     CASE WHEN COUNT(n_stock) = 0 THEN 'string'
@@ -49,7 +49,7 @@ UNION ALL
                        AND coalesce(try_strptime(n_stock, '%Y-%m-%d %H:%M:%S'), try_strptime(n_stock, '%Y-%m-%d')) IS NOT NULL)
                        FILTER (WHERE n_stock IS NOT NULL) THEN 'timestamp'
          ELSE 'string' END AS inferred_type
-  FROM judged
+  FROM marked
 UNION ALL
   SELECT 3 AS position, 'Description' AS column_name,
     CASE WHEN COUNT(n_description) = 0 THEN 'string'
@@ -59,7 +59,7 @@ UNION ALL
                        AND coalesce(try_strptime(n_description, '%Y-%m-%d %H:%M:%S'), try_strptime(n_description, '%Y-%m-%d')) IS NOT NULL)
                        FILTER (WHERE n_description IS NOT NULL) THEN 'timestamp'
          ELSE 'string' END AS inferred_type
-  FROM judged
+  FROM marked
 UNION ALL
   SELECT 4 AS position, 'Quantity' AS column_name,
     CASE WHEN COUNT(n_quantity) = 0 THEN 'string'
@@ -69,7 +69,7 @@ UNION ALL
                        AND coalesce(try_strptime(n_quantity, '%Y-%m-%d %H:%M:%S'), try_strptime(n_quantity, '%Y-%m-%d')) IS NOT NULL)
                        FILTER (WHERE n_quantity IS NOT NULL) THEN 'timestamp'
          ELSE 'string' END AS inferred_type
-  FROM judged
+  FROM marked
 UNION ALL
   SELECT 5 AS position, 'InvoiceDate' AS column_name,
     CASE WHEN COUNT(n_date) = 0 THEN 'string'
@@ -79,7 +79,7 @@ UNION ALL
                        AND coalesce(try_strptime(n_date, '%Y-%m-%d %H:%M:%S'), try_strptime(n_date, '%Y-%m-%d')) IS NOT NULL)
                        FILTER (WHERE n_date IS NOT NULL) THEN 'timestamp'
          ELSE 'string' END AS inferred_type
-  FROM judged
+  FROM marked
 UNION ALL
   SELECT 6 AS position, 'UnitPrice' AS column_name,
     CASE WHEN COUNT(n_price) = 0 THEN 'string'
@@ -89,7 +89,7 @@ UNION ALL
                        AND coalesce(try_strptime(n_price, '%Y-%m-%d %H:%M:%S'), try_strptime(n_price, '%Y-%m-%d')) IS NOT NULL)
                        FILTER (WHERE n_price IS NOT NULL) THEN 'timestamp'
          ELSE 'string' END AS inferred_type
-  FROM judged
+  FROM marked
 UNION ALL
   SELECT 7 AS position, 'CustomerID' AS column_name,
     CASE WHEN COUNT(n_customer) = 0 THEN 'string'
@@ -99,7 +99,7 @@ UNION ALL
                        AND coalesce(try_strptime(n_customer, '%Y-%m-%d %H:%M:%S'), try_strptime(n_customer, '%Y-%m-%d')) IS NOT NULL)
                        FILTER (WHERE n_customer IS NOT NULL) THEN 'timestamp'
          ELSE 'string' END AS inferred_type
-  FROM judged
+  FROM marked
 UNION ALL
   SELECT 8 AS position, 'Country' AS column_name,
     CASE WHEN COUNT(n_country) = 0 THEN 'string'
@@ -109,4 +109,4 @@ UNION ALL
                        AND coalesce(try_strptime(n_country, '%Y-%m-%d %H:%M:%S'), try_strptime(n_country, '%Y-%m-%d')) IS NOT NULL)
                        FILTER (WHERE n_country IS NOT NULL) THEN 'timestamp'
          ELSE 'string' END AS inferred_type
-  FROM judged
+  FROM marked

@@ -51,13 +51,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
         | (qty != F.floor(qty))
         | (nulled["CustomerID"].isNotNull() & parse_decimal(nulled["CustomerID"]).isNull())
     )
-    judged = lines.select(
+    marked = lines.select(
         "source_file",
         kept.alias("kept"),
         F.when(kept, F.to_date(ts)).alias("line_date"),
         (kept & breaks).alias("violates"),
     )
-    return judged.groupBy("source_file", "line_date").agg(
+    return marked.groupBy("source_file", "line_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_raw"),
         F.count_if("kept").cast("bigint").alias("rows_loaded"),
         F.count_if("violates").cast("bigint").alias("violations"),
@@ -66,7 +66,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def _check_table(lines: DataFrame, work_path: str) -> DataFrame:
     """The check pass, stored as a small table so reports and validation read it, not the lines."""
-    check_lines(lines).write.mode("overwrite").parquet(work_path)
+    check_lines(lines).write.parquet(work_path)
     return lines.sparkSession.read.parquet(work_path)
 
 

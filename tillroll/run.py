@@ -58,7 +58,7 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines cleaning drops, with their first reason, written to a quarantine table and read back."""
     rejected = cleaning.rejected_lines(_lines(spark, data_dir))
     path = f"{new_work_folder(spark, 'quarantine')}/rejected_lines"
-    rejected.write.mode("overwrite").partitionBy("reason").parquet(path)
+    rejected.write.partitionBy("reason").parquet(path)
     cols = [c for c in rejected.columns]
     return spark.read.parquet(path).select(*cols)
 

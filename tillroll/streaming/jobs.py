@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,10 +124,10 @@ def read_daily_sales(spark: SparkSession, state_root: str) -> DataFrame:
 
 def anomaly_count_columns(lines: DataFrame) -> DataFrame:
     """Per-line flags for the running per-file counts."""
-    judged = with_reject_reason(lines)
+    marked = with_reject_reason(lines)
     qty = parse_decimal(null_if_missing("Quantity"))
     price = parse_decimal(null_if_missing("UnitPrice"))
-    return judged.select(
+    return marked.select(
         "source_file",
         F.coalesce(qty < 0, F.lit(False)).alias("neg"),
         F.coalesce(price <= 0, F.lit(False)).alias("nonpos"),
@@ -180,9 +182,9 @@ def serve_requests(
     computed once, as a small static table, and joined to each micro-batch.
     """
     root = checkpoint_root.rstrip("/")
-    checks = check_lines(lines)
-    checks.write.mode("overwrite").parquet(work_path)
-    checks = spark.read.parquet(work_path)
+    checks_path = f"{work_path.rstrip('/')}/checks-{uuid.uuid4().hex[:12]}"
+    check_lines(lines).write.parquet(checks_path)
+    checks = spark.read.parquet(checks_path)
     per_file = checks.groupBy("source_file").agg(
         F.sum("rows_raw").alias("rows_raw"), F.sum("rows_loaded").alias("rows_loaded"), F.sum("violations").alias("violations")
     )
