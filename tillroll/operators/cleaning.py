@@ -52,10 +52,14 @@ def _parsed(raw: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason(cancel_prefix: str = "C") -> Column:
-    """The first cleaning rule a parsed line fails, or null when it is kept."""
+def reject_reason(cancel_prefix: str = "C", invoice: str = "InvoiceNo") -> Column:
+    """The first cleaning rule a parsed line fails, or null when it is kept.
+
+    Reads the nulled invoice number from ``invoice`` and the parsed values
+    from ``_qty``, ``_price`` and ``_ts``.
+    """
     return (
-        F.when(is_cancellation("InvoiceNo", cancel_prefix), F.lit("cancellation"))
+        F.when(is_cancellation(invoice, cancel_prefix), F.lit("cancellation"))
         .when(F.col("_qty").isNull(), F.lit("bad_quantity"))
         .when(F.col("_price").isNull(), F.lit("bad_price"))
         .when(F.col("_ts").isNull(), F.lit("bad_date"))
@@ -78,13 +82,7 @@ def with_reject_reason(raw: DataFrame, cancel_prefix: str = "C") -> DataFrame:
             "_ts": parse_invoice_time("_n_InvoiceDate"),
         }
     )
-    reason = (
-        F.when(is_cancellation("_n_InvoiceNo", cancel_prefix), F.lit("cancellation"))
-        .when(F.col("_qty").isNull(), F.lit("bad_quantity"))
-        .when(F.col("_price").isNull(), F.lit("bad_price"))
-        .when(F.col("_ts").isNull(), F.lit("bad_date"))
-    )
-    return df.select(*cols, reason.alias("reason"))
+    return df.select(*cols, reject_reason(cancel_prefix, invoice="_n_InvoiceNo").alias("reason"))
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
@@ -110,7 +108,7 @@ def _kept(raw: DataFrame, cancel_prefix: str = "C", observation: Observation | s
     return observed.where(F.col("_reason").isNull())
 
 
-def _fact_columns(df: DataFrame, quantity: Column) -> list[Column]:
+def _fact_columns(quantity: Column) -> list[Column]:
     return [
         F.col("InvoiceNo"),
         F.col("StockCode"),
@@ -140,13 +138,13 @@ def clean_transactions(
     (``kept``) once an action has run.
     """
     kept = _kept(raw, cancel_prefix, observation)
-    return kept.select(*_fact_columns(kept, whole_quantity(F.col("_qty"))), *[F.col(k) for k in keep])
+    return kept.select(*_fact_columns(whole_quantity(F.col("_qty"))), *[F.col(k) for k in keep])
 
 
 def clean_lenient(raw: DataFrame, keep: tuple[str, ...] = (), cancel_prefix: str = "C") -> DataFrame:
     """As ``clean_transactions``, but Quantity stays a DOUBLE instead of failing when fractional."""
     kept = _kept(raw, cancel_prefix)
-    return kept.select(*_fact_columns(kept, F.col("_qty")), *[F.col(k) for k in keep])
+    return kept.select(*_fact_columns(F.col("_qty")), *[F.col(k) for k in keep])
 
 
 def violation_reason() -> Column:
