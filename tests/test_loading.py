@@ -160,3 +160,22 @@ def test_views_see_rows_appended_later(spark, workdir):
     wh.facts.append(facts_frame(spark, [fact_row("2", 1, 3.0, f"{DAY1} 09:00:00")]))
     assert spark.table("v_daily_summary").collect()[0].total_sales_amount == before + 3.0
     assert spark.table("v_weekday_pattern").collect()[0].transaction_count == 2
+
+
+def test_date_range_mart_prunes_partitions(spark, workdir):
+    rows = [fact_row(str(i), 1, 2.0, f"2010-12-0{d} 10:00:00") for i, d in enumerate([1, 2, 3, 4, 5, 6])]
+    wh = _warehouse(spark, workdir, rows)
+    ranged = marts.daily_summary_range(wh.facts.read(), "2010-12-02", "2010-12-04")
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(invoice_date" in plan
+    assert sorted(str(r.invoice_date) for r in ranged.collect()) == ["2010-12-02", "2010-12-03", "2010-12-04"]
+    assert marts.daily_summary_range(wh.facts.read(), "2010-12-05", "2010-12-02").count() == 0
+
+
+def test_both_marts_total_the_same_sales(spark, data_root):
+    from tillroll.sources import tables
+
+    facts = tables.loaded_lines(spark, f"{data_root}/sf0.01")
+    daily = marts.daily_summary(facts, ordered=False).agg({"total_sales_amount": "sum"}).first()[0]
+    weekly = marts.weekday_pattern(facts).agg({"total_sales_amount": "sum"}).first()[0]
+    assert daily == pytest.approx(weekly, rel=1e-12)
