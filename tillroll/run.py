@@ -97,89 +97,110 @@ def workbook_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Profiles -------------------------------------------------------------------
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, rows, data columns and the first and last invoice time of the landed lines."""
     return profiling.dataset_overview(_lines(spark, data_dir))
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type each landed column's text would be read as; a single bad value makes it text."""
     return profiling.schema_profile(_lines(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max of Quantity and UnitPrice."""
     return profiling.describe_numeric(_lines(spark, data_dir))
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As describe_numeric with quartiles from a mergeable sketch, for very large columns."""
     return profiling.describe_numeric_approx(_lines(spark, data_dir))
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-missing and distinct counts and the most frequent value of the five text columns."""
     return profiling.describe_categorical(_lines(spark, data_dir))
 
 
 def top_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values holding at least 1% of a text column, with counts off by at most 0.1% of rows."""
     return profiling.top_values_approx(_lines(spark, data_dir))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per landed column and their share of rows, highest share first."""
     return profiling.missing_profile(_lines(spark, data_dir))
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with a negative quantity, a non-positive price, and cancellations."""
     return profiling.anomaly_counts(_lines(spark, data_dir))
 
 
 def cancel_negative_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far negative quantities coincide with cancellations."""
     return profiling.cancel_negative_overlap(_lines(spark, data_dir))
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines per calendar date of the invoice time."""
     return profiling.daily_counts(_lines(spark, data_dir))
 
 
 def weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines per weekday, Monday first, null for a weekday without lines."""
     return profiling.weekday_counts(_lines(spark, data_dir))
 
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines per calendar month of the invoice time."""
     return profiling.monthly_counts(_lines(spark, data_dir))
 
 
 def fact_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality figures of the fact table itself, to monitor what loads put there."""
     return profiling.fact_quality_summary(_facts(spark, data_dir))
 
 
 # Data-quality checks ----------------------------------------------------------
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines that occur more than once, with their number of copies."""
     return quality.duplicate_lines(_lines(spark, data_dir))
 
 
 def product_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes landed with more than one description text, with each variant's lines."""
     return quality.product_code_variants(_lines(spark, data_dir))
 
 
 def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country texts that differ only in case or surrounding spaces."""
     return quality.country_name_variants(_lines(spark, data_dir))
 
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines landed in a later day's file than their own invoice date."""
     return quality.late_lines(_lines(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: raw = cancelled + invalid + loaded lines, and lines loaded into earlier dates."""
     return quality.load_reconciliation(_lines(spark, data_dir), tables.landing_listing(spark, data_dir))
 
 
 def landing_vs_sheet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per working-period date: workbook lines against lines landed in that date's file."""
     period = masters.filter_period(_sheet(spark, data_dir))
     return quality.landing_vs_sheet_counts(period, _lines(spark, data_dir))
 
 
 def fact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fact-table date: rows, distinct rows and surplus copies, which show double loads."""
     return quality.fact_duplicate_rows(_facts(spark, data_dir))
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed landing object classified, with daily files' dates; fails without both masters."""
     use_utc(spark)
     return landing_io.landing_manifest(tables.landing_listing(spark, data_dir))
 
@@ -217,14 +238,17 @@ def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries with positive sales and total sales per date, from the daily mart."""
     return marts.daily_totals(marts.daily_summary(_facts(spark, data_dir), ordered=False))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten countries with the highest sales, with their summed daily invoice counts."""
     return marts.top_countries(marts.daily_summary(_facts(spark, data_dir), ordered=False))
 
 
 def weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday sales rounded to cents, in weekday-number order, from the weekday mart."""
     return marts.weekday_report(marts.weekday_pattern(_facts(spark, data_dir)))
 
 
