@@ -32,6 +32,8 @@ CATEGORICAL_COLUMNS = ("InvoiceNo", "StockCode", "Description", "CustomerID", "C
 # Numeric columns described with moments and quartiles.
 NUMERIC_COLUMNS = ("Quantity", "UnitPrice")
 QUARTILES = (0.25, 0.5, 0.75)
+# Distinct values one ranking task handles when exact quantiles are computed.
+DISTINCT_VALUES_PER_BUCKET = 1_000_000
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -334,7 +336,9 @@ def describe_numeric(raw: DataFrame, columns: tuple[str, ...] = NUMERIC_COLUMNS)
 
     checkpoint_root(raw.sparkSession)
     counts = value_counts(_numeric_long(raw, columns)).checkpoint()
-    stats = moments_from_counts(counts).join(quantiles_from_counts(counts), "column_name", "left")
+    distinct = counts.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
+    buckets = int(min(65536, max(256, -(-distinct // DISTINCT_VALUES_PER_BUCKET))))
+    stats = moments_from_counts(counts).join(quantiles_from_counts(counts, buckets=buckets), "column_name", "left")
     return _describe_frame(raw, columns, stats)
 
 

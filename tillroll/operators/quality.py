@@ -7,7 +7,7 @@ small per-date or per-file aggregates, never the row-level tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import daily_file_date, null_if_missing, parse_invoice_time
@@ -55,19 +55,23 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
 
 
 def product_code_variants(raw: DataFrame) -> DataFrame:
-    """Stock codes seen with two or more description texts: each variant and its line count."""
+    """Stock codes seen with two or more description texts: each variant and its line count.
+
+    Variants per code are counted with a map-side partial aggregate and
+    joined back, so no single task gathers all of a busy code's pairs.
+    """
     pairs = (
         raw.select(F.col("StockCode"), null_if_missing("Description").alias("Description"))
         .where(F.col("StockCode").isNotNull() & F.col("Description").isNotNull())
         .groupBy("StockCode", "Description")
         .agg(F.count(F.lit(1)).cast("bigint").alias("line_count"))
     )
-    per_code = Window.partitionBy("StockCode")
-    return (
-        pairs.withColumn("n_variants", F.count(F.lit(1)).over(per_code).cast("bigint"))
+    variants = (
+        pairs.groupBy("StockCode")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_variants"))
         .where(F.col("n_variants") >= 2)
-        .select("StockCode", "Description", "line_count", "n_variants")
     )
+    return pairs.join(variants, "StockCode").select("StockCode", "Description", "line_count", "n_variants")
 
 
 def country_name_variants(raw: DataFrame) -> DataFrame:
@@ -79,12 +83,8 @@ def country_name_variants(raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("line_count"))
         .withColumn("country_key", F.lower(F.regexp_replace("Country", r"(?U)^\s+|\s+$", "")))
     )
-    per_key = Window.partitionBy("country_key")
-    return (
-        texts.withColumn("_n", F.count(F.lit(1)).over(per_key))
-        .where(F.col("_n") >= 2)
-        .select("country_key", "Country", "line_count")
-    )
+    shared = texts.groupBy("country_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return texts.join(shared, "country_key", "left_semi").select("country_key", "Country", "line_count")
 
 
 def late_lines(raw: DataFrame) -> DataFrame:
