@@ -6,7 +6,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, marts
 from tests.builders import EDGE_LINES, daily_file, lines_frame

@@ -19,7 +19,6 @@ from tillroll.functions import (
     WEEKDAYS_MONDAY_FIRST,
     is_cancellation,
     is_missing,
-    matches_invoice_time,
     null_if_missing,
     parse_decimal,
     parse_invoice_time,
