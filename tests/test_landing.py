@@ -77,3 +77,10 @@ def test_listing_is_classified(spark):
 def test_missing_master_fails(spark):
     with pytest.raises(FileNotFoundError):
         landing.landing_manifest(listing_frame(spark, ["raw/products.csv"]))
+
+
+def test_union_days_matches_columns_by_name(spark):
+    a = spark.createDataFrame([("1", "x"), ("1", "x")], "InvoiceNo string, Country string")
+    b = spark.createDataFrame([("y", "2", "d")], "Country string, InvoiceNo string, Description string")
+    rows = sorted(tuple(r) for r in landing.union_days([a, b]).collect())
+    assert rows == [("1", "x", None), ("1", "x", None), ("2", "y", "d")]

@@ -145,3 +145,17 @@ def write_master_csv(master: DataFrame, landing_root: str, relative_path: str) -
 
 def read_master_csv(spark: SparkSession, landing_root: str, relative_path: str, schema: str) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(f"{landing_root.rstrip('/')}/{relative_path}")
+
+
+def union_days(frames: list[DataFrame]) -> DataFrame:
+    """Stacks frames of landed lines by column name, keeping every row.
+
+    A column missing from one frame is null there. For files in one landing
+    folder, ``read_landed_days`` reads them all in a single scan instead.
+    """
+    if not frames:
+        raise ValueError("union_days needs at least one frame")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
