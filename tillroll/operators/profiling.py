@@ -54,14 +54,21 @@ def _long(df: DataFrame, columns: tuple[str, ...], value: dict[str, Column] | No
 
 
 def dataset_overview(raw: DataFrame, data_columns: int = len(RAW_COLUMNS)) -> DataFrame:
-    """Files, rows, data columns and the earliest and latest parsed invoice time."""
+    """Files, rows, data columns and the earliest and latest parsed invoice time.
+
+    Rows are first aggregated per source file (files are few), so the
+    distinct-file count needs no second distinct pass over the lines.
+    """
     ts = parse_invoice_time(null_if_missing("InvoiceDate"))
-    return raw.agg(
-        F.count_distinct("source_file").cast("bigint").alias("n_files"),
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+    per_file = raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")
+    )
+    return per_file.agg(
+        F.count("source_file").cast("bigint").alias("n_files"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.lit(data_columns).cast("int").alias("n_columns"),
-        F.min(ts).alias("first_ts"),
-        F.max(ts).alias("last_ts"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
 
 
@@ -422,22 +429,39 @@ def top_values_approx(raw: DataFrame, columns: tuple[str, ...] = CATEGORICAL_COL
 
 
 def fact_quality_summary(facts: DataFrame) -> DataFrame:
-    """One row of data-quality figures for the fact table itself."""
-    day = F.col("invoice_date")
-    weekend = F.dayofweek(day).isin(1, 7)
-    n = F.count(F.lit(1))
-    return facts.agg(
-        F.to_date(F.min("InvoiceDate")).alias("first_date"),
-        F.to_date(F.max("InvoiceDate")).alias("last_date"),
-        F.count_distinct(day).cast("bigint").alias("n_days"),
-        F.count_distinct(F.when(weekend, day)).cast("bigint").alias("n_weekend_days"),
-        n.cast("bigint").alias("n_rows"),
-        F.try_divide(F.count_if(F.col("CustomerID").isNull()), n).alias("customer_missing_rate"),
-        F.try_divide(F.count_if(F.col("Description").isNull()), n).alias("description_missing_rate"),
-        F.count_if(F.col("Quantity") < 0).cast("bigint").alias("n_quantity_negative"),
-        F.count_if(F.col("UnitPrice") <= 0).cast("bigint").alias("n_price_nonpositive"),
-        F.count_if(F.col("sales_amount") <= 0).cast("bigint").alias("n_sales_nonpositive"),
-        F.count_if(~F.coalesce(F.col("InvoiceNo").rlike("^[0-9]"), F.lit(False))).cast("bigint").alias("n_prefixed"),
+    """One row of data-quality figures for the fact table itself.
+
+    Rows are first aggregated per partition date (days are few), then the
+    day-level figures are combined, so counting days needs no distinct pass.
+    """
+    per_day = facts.groupBy("invoice_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("InvoiceDate").alias("first_ts"),
+        F.max("InvoiceDate").alias("last_ts"),
+        F.count_if(F.col("CustomerID").isNull()).alias("no_customer"),
+        F.count_if(F.col("Description").isNull()).alias("no_description"),
+        F.count_if(F.col("Quantity") < 0).alias("neg_qty"),
+        F.count_if(F.col("UnitPrice") <= 0).alias("nonpos_price"),
+        F.count_if(F.col("sales_amount") <= 0).alias("nonpos_sales"),
+        F.count_if(~F.coalesce(F.col("InvoiceNo").rlike("^[0-9]"), F.lit(False))).alias("prefixed"),
+    )
+    n = F.sum("n")
+
+    def total(c: str):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    return per_day.agg(
+        F.to_date(F.min("first_ts")).alias("first_date"),
+        F.to_date(F.max("last_ts")).alias("last_date"),
+        F.count("invoice_date").cast("bigint").alias("n_days"),
+        F.count_if(F.dayofweek("invoice_date").isin(1, 7)).cast("bigint").alias("n_weekend_days"),
+        F.coalesce(n, F.lit(0)).cast("bigint").alias("n_rows"),
+        F.try_divide(F.sum("no_customer"), n).alias("customer_missing_rate"),
+        F.try_divide(F.sum("no_description"), n).alias("description_missing_rate"),
+        total("neg_qty").alias("n_quantity_negative"),
+        total("nonpos_price").alias("n_price_nonpositive"),
+        total("nonpos_sales").alias("n_sales_nonpositive"),
+        total("prefixed").alias("n_prefixed"),
     )
 
 
@@ -445,28 +469,38 @@ def quality_summary(raw: DataFrame, columns: tuple[str, ...] = RAW_COLUMNS) -> D
     """One report row on landed lines: period, days, weekend days, size, missing rates and anomalies.
 
     Weekend days and the missing rate of the columns other than CustomerID
-    are computed from the data rather than assumed.
+    are computed from the data rather than assumed. Lines are first
+    aggregated per invoice date (days are few), then combined.
     """
-    ts = parse_invoice_time(null_if_missing("InvoiceDate"))
-    day = F.to_date(ts)
-    n = F.count(F.lit(1))
+    day = F.to_date(parse_invoice_time(null_if_missing("InvoiceDate")))
     qty = parse_decimal(null_if_missing("Quantity"))
     price = parse_decimal(null_if_missing("UnitPrice"))
+    per_day = raw.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(is_missing(c)).alias(f"missing_{c}") for c in columns],
+        F.count_if(qty < 0).alias("neg_qty"),
+        F.count_if(price <= 0).alias("nonpos_price"),
+        F.count_if(is_cancellation("InvoiceNo")).alias("cancel"),
+    )
+    n = F.sum("n")
     others = [c for c in columns if c != "CustomerID"]
-    stats = raw.agg(
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
-        F.count_distinct(day).cast("bigint").alias("n_days"),
-        F.count_distinct(F.when(F.dayofweek(day).isin(1, 7), day)).cast("bigint").alias("n_weekend_days"),
-        n.cast("bigint").alias("n_rows"),
+
+    def total(c: str):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    return per_day.agg(
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+        F.count("day").cast("bigint").alias("n_days"),
+        F.count_if(F.dayofweek("day").isin(1, 7)).cast("bigint").alias("n_weekend_days"),
+        F.coalesce(n, F.lit(0)).cast("bigint").alias("n_rows"),
         F.lit(len(columns)).cast("int").alias("n_columns"),
-        F.try_divide(F.count_if(is_missing("CustomerID")), n).alias("customer_missing_rate"),
-        F.greatest(*[F.try_divide(F.count_if(is_missing(c)), n) for c in others]).alias("max_other_missing_rate"),
-        F.count_if(qty < 0).cast("bigint").alias("n_quantity_negative"),
-        F.count_if(price <= 0).cast("bigint").alias("n_price_nonpositive"),
-        F.count_if(is_cancellation("InvoiceNo")).cast("bigint").alias("n_cancellations"),
+        F.try_divide(F.sum("missing_CustomerID"), n).alias("customer_missing_rate"),
+        F.greatest(*[F.try_divide(F.sum(f"missing_{c}"), n) for c in others]).alias("max_other_missing_rate"),
+        total("neg_qty").alias("n_quantity_negative"),
+        total("nonpos_price").alias("n_price_nonpositive"),
+        total("cancel").alias("n_cancellations"),
     )
-    return stats
 
 
 def calendar_parts(raw: DataFrame) -> DataFrame:
