@@ -179,3 +179,16 @@ def test_both_marts_total_the_same_sales(spark, data_root):
     daily = marts.daily_summary(facts, ordered=False).agg({"total_sales_amount": "sum"}).first()[0]
     weekly = marts.weekday_pattern(facts).agg({"total_sales_amount": "sum"}).first()[0]
     assert daily == pytest.approx(weekly, rel=1e-12)
+
+
+def test_reload_after_a_stop_between_append_and_ledger_does_not_double(spark, workdir):
+    from tillroll.plans.loading import _record
+
+    seed = [fact_row("8", 1, 1.0, f"{DAY1} 07:00:00")]
+    wh = _warehouse(spark, workdir, seed)
+    once = sorted(tuple(r) for r in loading.reload_day(wh, _lines(spark), _listing(spark), DAY2).collect())
+    # Pretend the earlier run stopped after appending but before marking the ledger done.
+    before = {r.invoice_date: (r.before, r.late) for r in spark.read.parquet(wh.ledger_path).where("status = 'pending'").collect()}
+    _record(spark, wh.ledger_path, daily_file(DAY2), "pending", before)
+    again = sorted(tuple(r) for r in loading.reload_day(wh, _lines(spark), _listing(spark), DAY2).collect())
+    assert again == once

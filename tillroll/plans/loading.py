@@ -17,6 +17,7 @@ by collecting fact rows.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,22 +174,66 @@ def restart_backfill(warehouse: Warehouse, lines: DataFrame, listing: DataFrame)
     return facts.read()
 
 
-def _ledger_has(spark: SparkSession, ledger_path: str, source_file: str) -> bool:
+LEDGER_SCHEMA = "source_file string, status string, invoice_date date, before bigint, late bigint, recorded_ns bigint"
+
+
+def _ledger_state(spark: SparkSession, ledger_path: str, source_file: str) -> tuple[str | None, dict]:
+    """The latest ledger status for a file's late lines and its recorded partition counts."""
     try:
-        ledger = spark.read.parquet(ledger_path)
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.col("source_file") == source_file)
+        rows = ledger.collect()
     except Exception:
-        return False
-    return ledger.where(F.col("source_file") == source_file).limit(1).count() > 0
+        return None, {}
+    if not rows:
+        return None, {}
+    latest = max(r.recorded_ns for r in rows)
+    current = [r for r in rows if r.recorded_ns == latest]
+    return current[0].status, {r.invoice_date: (r.before, r.late) for r in current}
+
+
+def _record(spark: SparkSession, ledger_path: str, source_file: str, status: str, counts: dict) -> None:
+    stamp = time.time_ns()
+    rows = [(source_file, status, d, before, late, stamp) for d, (before, late) in counts.items()]
+    spark.createDataFrame(rows, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
+
+
+def _append_late_lines_once(warehouse: Warehouse, late: DataFrame, source_file: str) -> None:
+    """Appends a file's late lines to their own dates exactly once, even across reruns.
+
+    A ledger beside the table records, before the append, each affected
+    date's row count ('pending') and, after it, 'done'. A rerun that finds
+    'pending' checks the dates' counts: before + late means the append
+    committed, before means it did not; anything else is reported.
+    """
+    spark = late.sparkSession
+    facts = warehouse.facts
+    late_counts = {r["invoice_date"]: r["count"] for r in late.groupBy("invoice_date").count().collect()}
+    if not late_counts:
+        return
+    status, recorded = _ledger_state(spark, warehouse.ledger_path, source_file)
+    if status == "done":
+        return
+    dates = [F.lit(d) for d in late_counts]
+    now = {r["invoice_date"]: r["count"] for r in facts.read().where(F.col("invoice_date").isin(*dates)).groupBy("invoice_date").count().collect()}
+    if status == "pending":
+        if all(now.get(d, 0) == before + k for d, (before, k) in recorded.items()):
+            _record(spark, warehouse.ledger_path, source_file, "done", recorded)
+            return
+        if not all(now.get(d, 0) == before for d, (before, _) in recorded.items()):
+            raise RuntimeError(f"late lines of {source_file}: partition counts match neither before nor after the recorded append")
+    counts = {d: (now.get(d, 0), k) for d, k in late_counts.items()}
+    _record(spark, warehouse.ledger_path, source_file, "pending", counts)
+    facts.append(late)
+    _record(spark, warehouse.ledger_path, source_file, "done", counts)
 
 
 def reload_day(warehouse: Warehouse, lines: DataFrame, listing: DataFrame, load_date: str) -> DataFrame:
     """Replaces one date's partition with the cleaned lines of that date's file.
 
     Rows of other dates stay. The file's late lines (dated earlier) are
-    appended to their own dates once: a ledger beside the table records that
-    they were, so running the reload again leaves the table unchanged.
+    appended to their own dates once (see ``_append_late_lines_once``), so
+    running the reload again leaves the table unchanged.
     """
-    spark = lines.sparkSession
     path = daily_path(load_date)
     if listing.where(F.col("path") == path).limit(1).count() == 0:
         raise FileNotFoundError(f"no landed file {path}")
@@ -199,9 +244,7 @@ def reload_day(warehouse: Warehouse, lines: DataFrame, listing: DataFrame, load_
     rows = fact_rows(day_lines)
     day = F.lit(load_date).cast("date")
     facts.replace_partition(load_date, rows.where(F.col("invoice_date") == day))
-    if not _ledger_has(spark, warehouse.ledger_path, path):
-        facts.append(rows.where(F.col("invoice_date") != day))
-        spark.createDataFrame([(path, load_date)], "source_file string, load_date string").write.mode("append").parquet(warehouse.ledger_path)
+    _append_late_lines_once(warehouse, rows.where(F.col("invoice_date") != day), path)
     return facts.read()
 
 
