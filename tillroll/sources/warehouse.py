@@ -62,19 +62,19 @@ class PartitionedTable:
         self.columns = tuple(f.name for f in schema.fields)
 
     def create_if_absent(self) -> "PartitionedTable":
-        """Creates the table (or re-attaches existing files) and registers its partitions."""
+        """Creates the table (or re-attaches existing files) and registers its partitions.
+
+        An empty append of the table's schema first makes sure the folder
+        exists; it adds no rows to an existing table.
+        """
+        self.spark.createDataFrame([], self.schema).write.mode("append").partitionBy("invoice_date").parquet(self.location)
         data = [f for f in self.schema.fields if f.name != "invoice_date"]
         ddl = _ddl(T.StructType(data + [T.StructField("invoice_date", T.DateType(), True)]))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet "
             f"PARTITIONED BY (invoice_date) LOCATION '{self.location}'"
         )
-        try:
-            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        except Exception as err:
-            # A new table's folder does not exist until the first insert: nothing to recover.
-            if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
-                raise
+        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         return self
 
     def read(self) -> DataFrame:
