@@ -84,3 +84,9 @@ def test_union_days_matches_columns_by_name(spark):
     b = spark.createDataFrame([("y", "2", "d")], "Country string, InvoiceNo string, Description string")
     rows = sorted(tuple(r) for r in landing.union_days([a, b]).collect())
     assert rows == [("1", "x", None), ("1", "x", None), ("2", "y", "d")]
+
+
+def test_split_and_land_with_persisted_period(spark, workdir):
+    summary = split_and_land(sheet_frame(spark, _sheet_rows()), workdir, persist=True).first()
+    assert summary.rows_in_period == 4
+    assert len(landing.read_landed_days(spark, workdir).collect()) == 4
