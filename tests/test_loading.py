@@ -15,6 +15,7 @@ DAY1, DAY2, DAY3 = "2010-12-01", "2010-12-02", "2010-12-03"
 
 
 def _lines(spark):
+    # Invoice lines made up for these tests.
     rows = [
         ("1", "10", "MUG", "2", f"{DAY1} 09:00:00", "1.5", "10001.0", "Norvale", daily_file(DAY1)),
         ("1", "10", "MUG", "2", f"{DAY1} 09:00:00", "1.5", "10001.0", "Norvale", daily_file(DAY1)),
@@ -112,6 +113,7 @@ def test_reload_day_replaces_the_partition_and_is_repeatable(spark, workdir):
 
 def test_requests_are_answered_and_repeated_dates_loaded_twice(spark, workdir):
     wh = _warehouse(spark, workdir)
+    # Request bodies made up for the test, including malformed ones.
     bodies = [
         (1, f'{{"date": "{DAY1}"}}'),
         (2, ""),

@@ -12,6 +12,7 @@ DAYS = ["2010-12-01", "2010-12-02", "2010-12-03", "2010-12-05"]
 
 
 def _day_lines(spark, day, late_from=None):
+    # Lines made up for the test: five sales, a cancellation, a bad quantity, a repeat.
     rows = [
         (f"{day[-2:]}{i}", "31470", "MUG", str(i + 1), f"{day} 0{i}:00:00", "2.5", f"{10000 + i}.0" if i % 2 else None, "Norvale", daily_file(day))
         for i in range(5)
