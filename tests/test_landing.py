@@ -90,3 +90,27 @@ def test_split_and_land_with_persisted_period(spark, workdir):
     summary = split_and_land(sheet_frame(spark, _sheet_rows()), workdir, persist=True).first()
     assert summary.rows_in_period == 4
     assert len(landing.read_landed_days(spark, workdir).collect()) == 4
+
+
+def test_edge_lines_read_from_csv_text_clean_as_expected(spark, workdir):
+    import os
+
+    from tillroll.operators import cleaning
+
+    # Invented lines written as landed CSV text, with a doubled quote and an embedded comma.
+    text = """InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country
+900001,10001,RED MUG,6,2010-12-01 08:26:00,2.5,12001.0,United Kingdom
+900001,10002A,"7"" FRAME, OAK",2,2010-12-01 08:26:00,4.25,12001.0,United Kingdom
+900002,10001,RED MUG,4,2010-12-01 09:00:00,2.5,,France
+C900003,10001,RED MUG,-1,2010-12-01 10:00:00,2.5,12001.0,United Kingdom
+900005,10001,MUG RED ,oops,2010-12-02 09:00:00,2.5,12002.0,Germany
+"""
+    day = os.path.join(workdir, "raw", "transactions", "invoice_date=2010-12-01")
+    os.makedirs(day)
+    with open(os.path.join(day, "part-0.csv"), "w") as fh:
+        fh.write(text)
+    raw = landing.read_landed_day(spark, workdir, "2010-12-01")
+    assert [r.Description for r in raw.collect()][1] == '7" FRAME, OAK'
+    clean = cleaning.clean_transactions(raw).collect()
+    assert sorted((r.InvoiceNo, r.StockCode, r.Quantity) for r in clean) == [("900001", "10001", 6), ("900001", "10002A", 2), ("900002", "10001", 4)]
+    assert [r.CustomerID for r in clean if r.InvoiceNo == "900002"] == [None]

@@ -109,3 +109,12 @@ def test_fact_duplicate_rows_match_brute_force(spark):
         day_rows = [r for r in rows if str(r[-1]) == day]
         want[day] = (len(day_rows), len(set(day_rows)), len(day_rows) - len(set(day_rows)))
     assert got == want
+
+
+def test_every_landed_line_is_cancelled_invalid_or_loaded(spark, data_root):
+    from tillroll.sources import tables
+
+    sf = f"{data_root}/sf0.01"
+    rows = quality.load_reconciliation(tables.invoice_lines(spark, sf), tables.landing_listing(spark, sf)).collect()
+    assert rows and all(r.rows_raw == r.rows_cancelled + r.rows_invalid + r.rows_loaded for r in rows)
+    assert all(0 <= r.rows_late <= r.rows_loaded for r in rows)
