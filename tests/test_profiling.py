@@ -79,7 +79,7 @@ def test_daily_summary_approx_within_bounds(spark):
     rows = [fact_row(str(rng.randint(0, 3000)), 1, 2.0, f"2010-12-0{rng.randint(1, 3)} 10:00:00", rng.choice(["Norvale", "Estmark"]), str(rng.randint(0, 500)) if rng.random() < 0.7 else None) for _ in range(20000)]
     facts = facts_frame(spark, rows)
     exact = {(r.invoice_date, r.Country): r for r in marts.daily_summary(facts).collect()}
-    approx = {(r.invoice_date, r.Country): r for r in marts.daily_summary(facts, approximate=0.01).collect()}
+    approx = {(r.invoice_date, r.Country): r for r in marts.daily_summary(facts, approximate=marts.APPROX_DISTINCT_RSD).collect()}
     assert exact.keys() == approx.keys()
     for k, e in exact.items():
         a = approx[k]
@@ -118,3 +118,15 @@ def test_every_landed_line_is_cancelled_invalid_or_loaded(spark, data_root):
     rows = quality.load_reconciliation(tables.invoice_lines(spark, sf), tables.landing_listing(spark, sf)).collect()
     assert rows and all(r.rows_raw == r.rows_cancelled + r.rows_invalid + r.rows_loaded for r in rows)
     assert all(0 <= r.rows_late <= r.rows_loaded for r in rows)
+
+
+def test_daily_summary_approx_within_bounds_on_real_tables(spark, data_root):
+    from tillroll import run
+
+    exact = {(r.invoice_date, r.Country): r for r in run.daily_summary(spark, f"{data_root}/sf0.1").collect()}
+    approx = {(r.invoice_date, r.Country): r for r in run.daily_summary_approx(spark, f"{data_root}/sf0.1").collect()}
+    assert exact.keys() == approx.keys()
+    for k, e in exact.items():
+        for col in ("transaction_count", "unique_customers"):
+            x, y = getattr(e, col), getattr(approx[k], col)
+            assert abs(x - y) <= (1 if x < 20 else round(0.05 * x)), (k, col, x, y)

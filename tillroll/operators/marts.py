@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import round_half_away, weekday_name, weekday_number
 
+# Relative standard deviation of the sketched distinct counts: 8192 HyperLogLog++ registers,
+# so a 5% error is more than four standard deviations away.
+APPROX_DISTINCT_RSD = 0.015
+
 DAILY_SUMMARY_COLUMNS = (
     "invoice_date",
     "Country",
