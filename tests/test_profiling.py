@@ -79,7 +79,7 @@ def test_daily_summary_approx_within_bounds(spark):
     rows = [fact_row(str(rng.randint(0, 3000)), 1, 2.0, f"2010-12-0{rng.randint(1, 3)} 10:00:00", rng.choice(["Norvale", "Estmark"]), str(rng.randint(0, 500)) if rng.random() < 0.7 else None) for _ in range(20000)]
     facts = facts_frame(spark, rows)
     exact = {(r.invoice_date, r.Country): r for r in marts.daily_summary(facts).collect()}
-    approx = {(r.invoice_date, r.Country): r for r in marts.daily_summary(facts, approximate=marts.APPROX_DISTINCT_RSD).collect()}
+    approx = {(r.invoice_date, r.Country): r for r in marts.daily_summary(facts, sketch_lg_k=marts.APPROX_SKETCH_LG_K).collect()}
     assert exact.keys() == approx.keys()
     for k, e in exact.items():
         a = approx[k]

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import round_half_away, weekday_name, weekday_number
 
-# Relative standard deviation of the sketched distinct counts: 8192 HyperLogLog++ registers,
-# so a 5% error is more than four standard deviations away.
-APPROX_DISTINCT_RSD = 0.015
+# Size (log2 of K) of the HLL sketches behind approximate distinct counts. Small groups are
+# counted near exactly (list and set modes); large ones with about 0.8% relative error.
+APPROX_SKETCH_LG_K = 14
 
 DAILY_SUMMARY_COLUMNS = (
     "invoice_date",
@@ -37,16 +37,17 @@ def positive_sales(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("sales_amount") > 0)
 
 
-def daily_summary(facts: DataFrame, ordered: bool = True, approximate: float | None = None) -> DataFrame:
+def daily_summary(facts: DataFrame, ordered: bool = True, sketch_lg_k: int | None = None) -> DataFrame:
     """Per invoice date and country: sales, quantity, distinct invoices and known customers.
 
-    ``approximate`` switches both distinct counts to HyperLogLog++ with that
-    relative standard deviation, for dashboards over very large tables.
+    ``sketch_lg_k`` switches both distinct counts to mergeable HLL sketches
+    of that size, for dashboards over very large tables: each task ships one
+    small sketch per group instead of its distinct keys, and sums stay exact.
     """
     def distinct(c: str):
-        if approximate is None:
+        if sketch_lg_k is None:
             return F.count_distinct(F.col(c))
-        return F.approx_count_distinct(F.col(c), approximate)
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), sketch_lg_k))
 
     out = (
         positive_sales(facts)

@@ -227,7 +227,7 @@ def daily_summary_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart with sketched distinct counts."""
-    return marts.daily_summary(_facts(spark, data_dir), approximate=marts.APPROX_DISTINCT_RSD)
+    return marts.daily_summary(_facts(spark, data_dir), sketch_lg_k=marts.APPROX_SKETCH_LG_K)
 
 
 def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
