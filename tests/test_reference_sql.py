@@ -54,6 +54,8 @@ CASES = {
     "coerce_timestamp": "operators/coerce_times.sql",
     "normalize_customer_id": "operators/normalize_customer_ids.sql",
     "workbook_to_marts": "plans/workbook_to_marts.sql",
+    "split_summary": "operators/split_summary.sql",
+    "chart_series": "operators/chart_series.sql",
 }
 
 

@@ -279,6 +279,18 @@ def normalize_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.normalize_customer_ids(_lines(spark, data_dir))
 
 
+
+
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook rows loaded, rows in the working period, its first and last date, days, products and countries."""
+    return masters.split_summary(_sheet(spark, data_dir))
+
+
+def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data behind the three sales charts: by date, by weekday and for the top ten countries."""
+    return marts.chart_series(_facts(spark, data_dir))
+
+
 JOBS = {
     name: fn
     for name, fn in dict(globals()).items()
