@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import is_cancellation, null_if_missing, parse_decimal, parse_invoice_time
-from tillroll.operators.cleaning import clean_transactions, enforce_fact_schema, with_partition_date
+from tillroll.operators.cleaning import clean_transactions, enforce_fact_schema, rejected_lines, with_partition_date
 from tillroll.sources.landing import daily_files, daily_path
 from tillroll.sources.warehouse import Warehouse
 
@@ -96,6 +96,16 @@ def landed_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
     return lines.join(files, "source_file", "left_semi")
 
 
+def quarantine_rejected(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Appends the lines cleaning drops, with their first reason, to the warehouse's quarantine table.
+
+    The quarantine is partitioned by reason; the returned frame reads it back.
+    """
+    rejected = rejected_lines(lines)
+    rejected.write.mode("append").partitionBy("reason").parquet(warehouse.quarantine_path)
+    return lines.sparkSession.read.parquet(warehouse.quarantine_path).select(*rejected.columns)
+
+
 def _work_path(warehouse: Warehouse, purpose: str) -> str:
     return f"{warehouse.root}/_work/{purpose}-{uuid.uuid4().hex[:12]}"
 

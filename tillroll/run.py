@@ -56,11 +56,11 @@ def cancellation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines cleaning drops, with their first reason, written to a quarantine table and read back."""
-    rejected = cleaning.rejected_lines(_lines(spark, data_dir))
-    path = f"{new_work_folder(spark, 'quarantine')}/rejected_lines"
-    rejected.write.partitionBy("reason").parquet(path)
-    cols = [c for c in rejected.columns]
-    return spark.read.parquet(path).select(*cols)
+    from tillroll.plans.loading import quarantine_rejected
+    from tillroll.sources.warehouse import Warehouse
+
+    warehouse = Warehouse(spark, new_work_folder(spark, "quarantine"))
+    return quarantine_rejected(warehouse, _lines(spark, data_dir))
 
 
 # Workbook period and masters -------------------------------------------------
