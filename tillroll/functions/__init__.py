@@ -12,8 +12,11 @@ from tillroll.functions.parse import (
     matches_invoice_time,
 )
 from tillroll.functions.calendar import (
+    MONEY_SCALE,
     WEEKDAYS_MONDAY_FIRST,
     daily_file_date,
+    money,
+    money_sum,
     round_half_away,
     weekday_name,
     weekday_number,
@@ -32,6 +35,9 @@ __all__ = [
     "parse_decimal",
     "parse_invoice_time",
     "matches_invoice_time",
+    "MONEY_SCALE",
+    "money",
+    "money_sum",
     "WEEKDAYS_MONDAY_FIRST",
     "daily_file_date",
     "round_half_away",

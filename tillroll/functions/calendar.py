@@ -40,6 +40,21 @@ def weekday_number(ts: Column | str) -> Column:
     return F.dayofweek(_col(ts)).cast("bigint")
 
 
+# Money is summed as DECIMAL with this many decimals: exact for cent prices times whole
+# quantities, and the same whichever way the rows are partitioned.
+MONEY_SCALE = 4
+
+
+def money(c: Column | str) -> Column:
+    """An amount as DECIMAL(18, MONEY_SCALE)."""
+    return _col(c).cast(f"decimal(18,{MONEY_SCALE})")
+
+
+def money_sum(c: Column | str) -> Column:
+    """The exact DECIMAL sum of an amount column."""
+    return F.sum(money(c))
+
+
 def round_half_away(c: Column | str, places: int = 2) -> Column:
     """Round to ``places`` decimals, halves away from zero (Spark's HALF_UP)."""
     return F.round(_col(c), places)

@@ -1,7 +1,8 @@
 """Sales marts and the reports built on them.
 
 Both marts read the fact table and keep only rows with a positive sales
-amount: zero and negative amounts are out, while a negative quantity times a
+amount; money is summed as an exact DECIMAL, so totals and their rounding do
+not depend on how rows are partitioned: zero and negative amounts are out, while a negative quantity times a
 negative price stays. Sums count repeated rows each time; distinct counts
 count them once. Spark plans the two distinct counts of the daily mart as an
 ``Expand`` with map-side partial aggregation on (date, country, value), so a
@@ -16,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import round_half_away, weekday_name, weekday_number
+from tillroll.functions import money, money_sum, round_half_away, weekday_name, weekday_number
 
 # Size (log2 of K) of the HLL sketches behind approximate distinct counts. Small groups are
 # counted near exactly (list and set modes); large ones with about 0.8% relative error.
@@ -53,7 +54,7 @@ def daily_summary(facts: DataFrame, ordered: bool = True, sketch_lg_k: int | Non
         positive_sales(facts)
         .groupBy(F.to_date("InvoiceDate").alias("invoice_date"), F.col("Country"))
         .agg(
-            F.sum("sales_amount").alias("total_sales_amount"),
+            money_sum("sales_amount").cast("double").alias("total_sales_amount"),
             F.sum("Quantity").cast("bigint").alias("total_quantity"),
             distinct("InvoiceNo").cast("bigint").alias("transaction_count"),
             distinct("CustomerID").cast("bigint").alias("unique_customers"),
@@ -80,7 +81,7 @@ def weekday_pattern(facts: DataFrame) -> DataFrame:
         positive_sales(facts)
         .groupBy(weekday_name("InvoiceDate").alias("day_of_week"), weekday_number("InvoiceDate").alias("day_num"))
         .agg(
-            F.sum("sales_amount").alias("total_sales_amount"),
+            money_sum("sales_amount").cast("double").alias("total_sales_amount"),
             F.count_distinct("InvoiceNo").cast("bigint").alias("transaction_count"),
         )
         .orderBy("day_num")
@@ -93,7 +94,7 @@ def daily_totals(summary: DataFrame) -> DataFrame:
         summary.groupBy("invoice_date")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("country_count"),
-            round_half_away(F.sum("total_sales_amount"), 2).alias("daily_total"),
+            round_half_away(money_sum("total_sales_amount"), 2).cast("double").alias("daily_total"),
         )
         .orderBy("invoice_date")
     )
@@ -106,7 +107,7 @@ def top_countries(summary: DataFrame, n: int = 10) -> DataFrame:
     ``TakeOrderedAndProject``: each task keeps only its best ``n`` rows.
     """
     totals = summary.groupBy("Country").agg(
-        round_half_away(F.sum("total_sales_amount"), 2).alias("country_total"),
+        round_half_away(money_sum("total_sales_amount"), 2).cast("double").alias("country_total"),
         F.sum("transaction_count").cast("bigint").alias("transactions"),
     )
     top = totals.orderBy(F.desc("country_total"), F.asc("Country")).limit(n)
@@ -119,7 +120,7 @@ def weekday_report(pattern: DataFrame) -> DataFrame:
     return pattern.select(
         "day_of_week",
         "day_num",
-        round_half_away("total_sales_amount", 2).alias("sales"),
+        round_half_away(money("total_sales_amount"), 2).cast("double").alias("sales"),
         "transaction_count",
     ).orderBy("day_num")
 
@@ -133,25 +134,25 @@ def chart_series(facts: DataFrame, top_n: int = 10) -> DataFrame:
     pos = positive_sales(facts)
     daily = (
         pos.groupBy(F.to_date("InvoiceDate").alias("d"))
-        .agg(F.sum("sales_amount").alias("v"))
+        .agg(money_sum("sales_amount").alias("v"))
         .select(
             F.lit("daily").alias("chart"),
             F.row_number().over(Window.orderBy("d")).cast("int").alias("position"),
             F.date_format("d", "yyyy-MM-dd").alias("label"),
-            round_half_away("v", 2).alias("value"),
+            round_half_away("v", 2).cast("double").alias("value"),
         )
     )
     weekday = (
         pos.groupBy(weekday_number("InvoiceDate").alias("n"), weekday_name("InvoiceDate").alias("name"))
-        .agg(F.sum("sales_amount").alias("v"))
+        .agg(money_sum("sales_amount").alias("v"))
         .select(
             F.lit("weekday").alias("chart"),
             F.col("n").cast("int").alias("position"),
             F.col("name").alias("label"),
-            round_half_away("v", 2).alias("value"),
+            round_half_away("v", 2).cast("double").alias("value"),
         )
     )
-    country_totals = pos.groupBy("Country").agg(round_half_away(F.sum("sales_amount"), 2).alias("value"))
+    country_totals = pos.groupBy("Country").agg(round_half_away(money_sum("sales_amount"), 2).cast("double").alias("value"))
     top = country_totals.orderBy(F.desc("value"), F.asc("Country")).limit(top_n)
     country = top.select(
         F.lit("country").alias("chart"),

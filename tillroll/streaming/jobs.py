@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions import is_cancellation, null_if_missing, parse_decimal
+from tillroll.functions import is_cancellation, money_sum, null_if_missing, parse_decimal
 from tillroll.operators.cleaning import clean_transactions, enforce_fact_schema, with_partition_date, with_reject_reason
 from tillroll.plans.loading import check_lines, fact_rows, request_answers, served_files
 from tillroll.sources.tables import FACT_SCHEMA, LANDED_SCHEMA
@@ -68,19 +68,19 @@ def _daily_sales_batch(state_root: str):
             F.to_date("InvoiceDate").alias("invoice_date"), "Country", "InvoiceNo", "CustomerID", "sales_amount", "Quantity"
         )
         day_country = ["invoice_date", "Country"]
-        sums = rows.groupBy(*day_country).agg(F.sum("sales_amount").alias("sales"), F.sum("Quantity").alias("quantity"))
+        sums = rows.groupBy(*day_country).agg(money_sum("sales_amount").alias("sales"), F.sum("Quantity").alias("quantity"))
         partials = (
             sums.select(*day_country, F.lit("sum").alias("kind"), F.lit(None).cast("string").alias("key"), "sales", "quantity")
             .unionByName(
                 rows.select(*day_country, F.lit("invoice").alias("kind"), F.col("InvoiceNo").alias("key"))
                 .distinct()
-                .select("*", F.lit(None).cast("double").alias("sales"), F.lit(None).cast("bigint").alias("quantity"))
+                .select("*", F.lit(None).cast("decimal(28,4)").alias("sales"), F.lit(None).cast("bigint").alias("quantity"))
             )
             .unionByName(
                 rows.where(F.col("CustomerID").isNotNull())
                 .select(*day_country, F.lit("customer").alias("kind"), F.col("CustomerID").alias("key"))
                 .distinct()
-                .select("*", F.lit(None).cast("double").alias("sales"), F.lit(None).cast("bigint").alias("quantity"))
+                .select("*", F.lit(None).cast("decimal(28,4)").alias("sales"), F.lit(None).cast("bigint").alias("quantity"))
             )
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
@@ -90,7 +90,7 @@ def _daily_sales_batch(state_root: str):
         touched = state.where(F.col("batch_id") == batch_id).select("invoice_date").distinct()
         current = state.join(touched, "invoice_date", "left_semi")
         mart = current.groupBy(*day_country).agg(
-            F.sum("sales").alias("total_sales_amount"),
+            F.sum("sales").cast("double").alias("total_sales_amount"),
             F.sum("quantity").cast("bigint").alias("total_quantity"),
             F.count_distinct(F.when(F.col("kind") == "invoice", F.col("key"))).cast("bigint").alias("transaction_count"),
             F.count_distinct(F.when(F.col("kind") == "customer", F.col("key"))).cast("bigint").alias("unique_customers"),
