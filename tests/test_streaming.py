@@ -105,3 +105,15 @@ def test_requests_stream_answers_once_across_restarts(spark, workdir):
     answers = sorted(tuple(r) for r in spark.read.parquet(f"{workdir}/answers").collect())
     assert answers == [(1, "2010-12-01", 200, 8, 6), (2, None, 400, None, None), (3, "2010-12-01", 200, 8, 6), (4, "2010-12-04", 500, None, None)]
     assert spark.read.parquet(f"{workdir}/rows").count() == 12
+
+
+def test_anomaly_counts_resume_across_restarts(spark, workdir):
+    src, out, ckpt = f"{workdir}/incoming", f"{workdir}/counts", f"{workdir}/ckpt"
+    for day in DAYS[:2]:
+        _arrive(spark, src, day)
+    jobs.anomaly_counts(jobs.landed_line_stream(spark, src, files_per_trigger=1), out, ckpt).awaitTermination()
+    for day in DAYS[2:]:
+        _arrive(spark, src, day)
+    jobs.anomaly_counts(jobs.landed_line_stream(spark, src, files_per_trigger=1), out, ckpt).awaitTermination()
+    got = {r.source_file: tuple(r)[1:] for r in spark.read.parquet(out).collect()}
+    assert got == {daily_file(d): (8, 1, 0, 1, 2) for d in DAYS}
