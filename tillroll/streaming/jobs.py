@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,8 +65,11 @@ def _daily_sales_batch(state_root: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col("sales_amount") > 0).select(
-            F.to_date("InvoiceDate").alias("invoice_date"), "Country", "InvoiceNo", "CustomerID", "sales_amount", "Quantity"
+        # The batch feeds three aggregates; keep it rather than reading and cleaning it three times.
+        rows = (
+            batch.where(F.col("sales_amount") > 0)
+            .select(F.to_date("InvoiceDate").alias("invoice_date"), "Country", "InvoiceNo", "CustomerID", "sales_amount", "Quantity")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         day_country = ["invoice_date", "Country"]
         sums = rows.groupBy(*day_country).agg(money_sum("sales_amount").alias("sales"), F.sum("Quantity").alias("quantity"))
@@ -84,8 +88,11 @@ def _daily_sales_batch(state_root: str):
             )
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        with dynamic_partition_overwrite(spark):
-            partials.write.mode("overwrite").partitionBy("invoice_date", "batch_id").parquet(state_path)
+        try:
+            with dynamic_partition_overwrite(spark):
+                partials.write.mode("overwrite").partitionBy("invoice_date", "batch_id").parquet(state_path)
+        finally:
+            rows.unpersist()
         state = spark.read.parquet(state_path)
         touched = state.where(F.col("batch_id") == batch_id).select("invoice_date").distinct()
         current = state.join(touched, "invoice_date", "left_semi")
