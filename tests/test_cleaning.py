@@ -174,3 +174,11 @@ def test_observation_counts_lines_read_and_kept(spark, edge):
     seen = Observation("edge_cleaning")
     assert cleaning.clean_transactions(edge, observation=seen).count() == 10
     assert seen.get == {"lines": 14, "kept": 10}
+
+
+def test_top_countries_keeps_only_the_best_rows_per_task(spark, data_root):
+    from tillroll.sources import tables
+
+    summary = marts.daily_summary(tables.loaded_lines(spark, f"{data_root}/sf0.001"), ordered=False)
+    plan = marts.top_countries(summary)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
