@@ -65,13 +65,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _check_table(lines: DataFrame, work_path: str) -> DataFrame:
+def store_checks(lines: DataFrame, work_path: str) -> DataFrame:
     """The check pass, stored as a small table so reports and validation read it, not the lines."""
     check_lines(lines).write.parquet(work_path)
     return lines.sparkSession.read.parquet(work_path)
 
 
-def _fail_on_violations(checks: DataFrame, what: str) -> None:
+def fail_on_violations(checks: DataFrame, what: str) -> None:
     total = checks.agg(F.sum("violations").alias("v")).first()["v"] or 0
     if total:
         raise LoadRejected(f"{what}: {total} cleaned row(s) break fact-table rules; nothing was written")
@@ -106,7 +106,7 @@ def quarantine_rejected(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return lines.sparkSession.read.parquet(warehouse.quarantine_path).select(*rejected.columns)
 
 
-def _work_path(warehouse: Warehouse, purpose: str) -> str:
+def work_path_for(warehouse: Warehouse, purpose: str) -> str:
     return f"{warehouse.root}/_work/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
@@ -118,8 +118,8 @@ def backfill(warehouse: Warehouse, lines: DataFrame, listing: DataFrame) -> Data
     """
     facts = warehouse.facts.create_if_absent()
     landed = landed_lines(lines, listing)
-    checks = _check_table(landed, _work_path(warehouse, "backfill-checks"))
-    _fail_on_violations(checks, "backfill")
+    checks = store_checks(landed, work_path_for(warehouse, "backfill-checks"))
+    fail_on_violations(checks, "backfill")
     facts.append(fact_rows(landed))
     files = daily_files(listing).select(F.col("path").alias("source_file"), F.col("file_date").alias("load_date"))
     report = files.join(_per_file(checks), "source_file", "left")
@@ -144,8 +144,8 @@ def load_day(warehouse: Warehouse, lines: DataFrame, listing: DataFrame, load_da
         raise FileNotFoundError(f"no landed file {path}")
     facts = warehouse.facts.create_if_absent()
     day_lines = lines.where(F.col("source_file") == path)
-    checks = _check_table(day_lines, _work_path(warehouse, f"load-{load_date}"))
-    _fail_on_violations(checks, f"load of {load_date}")
+    checks = store_checks(day_lines, work_path_for(warehouse, f"load-{load_date}"))
+    fail_on_violations(checks, f"load of {load_date}")
     facts.append(fact_rows(day_lines))
     totals = checks.agg(F.sum("rows_raw").alias("r"), F.sum("rows_loaded").alias("l")).first()
     return spark.createDataFrame(
@@ -162,8 +162,8 @@ def full_refresh(warehouse: Warehouse, lines: DataFrame, listing: DataFrame) ->
     """
     facts = warehouse.facts.create_if_absent()
     landed = landed_lines(lines, listing)
-    checks = _check_table(landed, _work_path(warehouse, "refresh-checks"))
-    _fail_on_violations(checks, "full refresh")
+    checks = store_checks(landed, work_path_for(warehouse, "refresh-checks"))
+    fail_on_violations(checks, "full refresh")
     facts.overwrite_all(fact_rows(landed))
     return facts.read()
 
@@ -178,8 +178,8 @@ def restart_backfill(warehouse: Warehouse, lines: DataFrame, listing: DataFrame)
     done = facts.read().select(F.col("invoice_date").alias("file_date")).distinct()
     pending = daily_files(listing).join(done, "file_date", "left_anti").select(F.col("path").alias("source_file"))
     todo = lines.join(pending, "source_file", "left_semi")
-    checks = _check_table(todo, _work_path(warehouse, "restart-checks"))
-    _fail_on_violations(checks, "restarted backfill")
+    checks = store_checks(todo, work_path_for(warehouse, "restart-checks"))
+    fail_on_violations(checks, "restarted backfill")
     facts.append(fact_rows(todo))
     return facts.read()
 
@@ -249,8 +249,8 @@ def reload_day(warehouse: Warehouse, lines: DataFrame, listing: DataFrame, load_
         raise FileNotFoundError(f"no landed file {path}")
     facts = warehouse.facts.create_if_absent()
     day_lines = lines.where(F.col("source_file") == path)
-    checks = _check_table(day_lines, _work_path(warehouse, f"reload-{load_date}"))
-    _fail_on_violations(checks, f"reload of {load_date}")
+    checks = store_checks(day_lines, work_path_for(warehouse, f"reload-{load_date}"))
+    fail_on_violations(checks, f"reload of {load_date}")
     rows = fact_rows(day_lines)
     day = F.lit(load_date).cast("date")
     facts.replace_partition(load_date, rows.where(F.col("invoice_date") == day))
@@ -317,8 +317,8 @@ def serve_load_requests(warehouse: Warehouse, requests: DataFrame, lines: DataFr
         .select(F.concat(F.lit("raw/transactions/transactions_"), F.col("d"), F.lit(".csv")).alias("source_file"))
         .distinct()
     )
-    checks = _per_file(_check_table(lines.join(wanted, "source_file", "left_semi"), _work_path(warehouse, "request-checks")))
-    answers_path = _work_path(warehouse, "answers")
+    checks = _per_file(store_checks(lines.join(wanted, "source_file", "left_semi"), work_path_for(warehouse, "request-checks")))
+    answers_path = work_path_for(warehouse, "answers")
     request_answers(requests, listing, checks).write.parquet(answers_path)
     answers = spark.read.parquet(answers_path)
     served = served_files(answers)
@@ -346,8 +346,8 @@ def materialize_daily_summary(warehouse: Warehouse, lines: DataFrame, listing: D
     facts = warehouse.facts.create_if_absent()
     mart = warehouse.daily_mart.create_if_absent()
     landed = landed_lines(lines, listing)
-    checks = _check_table(landed, _work_path(warehouse, "mart-checks"))
-    _fail_on_violations(checks, "load before mart refresh")
+    checks = store_checks(landed, work_path_for(warehouse, "mart-checks"))
+    fail_on_violations(checks, "load before mart refresh")
     facts.append(fact_rows(landed))
     touched = _touched_dates(checks)
     if touched:
