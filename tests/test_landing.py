@@ -114,3 +114,15 @@ C900003,10001,RED MUG,-1,2010-12-01 10:00:00,2.5,12001.0,United Kingdom
     clean = cleaning.clean_transactions(raw).collect()
     assert sorted((r.InvoiceNo, r.StockCode, r.Quantity) for r in clean) == [("900001", "10001", 6), ("900001", "10002A", 2), ("900002", "10001", 4)]
     assert [r.CustomerID for r in clean if r.InvoiceNo == "900002"] == [None]
+
+
+def test_master_lists_are_single_csv_files_with_a_header(spark, workdir):
+    import glob
+    import os
+
+    split_and_land(sheet_frame(spark, _sheet_rows()), workdir)
+    for rel in (landing.PRODUCTS_PATH, landing.COUNTRIES_PATH):
+        parts = glob.glob(os.path.join(workdir, rel, "part-*.csv"))
+        assert len(parts) == 1
+        with open(parts[0]) as fh:
+            assert fh.readline().strip() in ("StockCode,Description", "Country")
