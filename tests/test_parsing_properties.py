@@ -56,3 +56,14 @@ def test_time_parser(spark, texts):
     rows = spark.createDataFrame([(t,) for t in texts], "s string").select("s", parse_invoice_time("s").alias("v")).collect()
     for r in rows:
         assert r.v == python_time(r.s), r.s
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.floats(min_value=-1e12, max_value=1e12, allow_nan=False), min_size=1, max_size=100))
+def test_customer_numbers_truncate_like_python(spark, numbers):
+    from tillroll.functions import customer_id_text
+
+    texts = [repr(x) for x in numbers]
+    rows = spark.createDataFrame([(t,) for t in texts], "s string").select("s", customer_id_text("s").alias("v")).collect()
+    for r in rows:
+        assert r.v == str(int(float(r.s))), r.s

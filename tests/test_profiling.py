@@ -130,3 +130,23 @@ def test_daily_summary_approx_within_bounds_on_real_tables(spark, data_root):
         for col in ("transaction_count", "unique_customers"):
             x, y = getattr(e, col), getattr(approx[k], col)
             assert abs(x - y) <= (1 if x < 20 else round(0.05 * x)), (k, col, x, y)
+
+
+def test_top_values_bounds_on_real_tables(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tillroll.functions import null_if_missing
+    from tillroll.sources import tables
+
+    lines = tables.invoice_lines(spark, f"{data_root}/sf0.1")
+    got = {(r.column_name, r.value): r.est_count for r in profiling.top_values_approx(lines).collect()}
+    for col in profiling.CATEGORICAL_COLUMNS:
+        values = lines.select(null_if_missing(col).alias("v")).where(F.col("v").isNotNull())
+        n = values.count()
+        exact = {r.v: r["count"] for r in values.groupBy("v").count().where(F.col("count") >= 0.005 * n).collect()}
+        for value, count in exact.items():
+            if count >= 0.01 * n:
+                assert (col, value) in got
+        for (c, value), est in got.items():
+            if c == col:
+                assert value in exact and abs(est - exact[value]) <= 0.005 * n
