@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontamination, language, simhash, substrings
+from tillroll.llm import bpe, decontamination, language, licenses, nearest, quality, simhash, substrings
 from tillroll.llm.frames import map_batches, table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -73,3 +73,24 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     return map_batches(table(spark, data_dir, "documents").select("doc_id", "text"), change, schema)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others, in steps of 1/1024."""
+    vectors = table(spark, data_dir, "embeddings").where(
+        F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    )
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector")
+    vectors = vectors.select("vec_id", whole)
+    return nearest.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences each document names, and where."""
+    return licenses.license_labels(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each document reads, and whether to keep it."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.score(documents, quality.fit(documents)).drop("text")

@@ -196,15 +196,15 @@ def remove_repeated_passages(documents: DataFrame, keep_layout: bool = True) ->
 
 
 def _held_by_several(hashes: DataFrame) -> DataFrame:
-    """(hash, first_doc) of the hashes of more than one document.
+    """(hash, first_doc) of the hashes that stand in several rows, mostly of several documents.
 
     Rebalanced, so that the join that follows deals out both sides anew and can
     split a hash that very many documents share.
     """
     return (
         hashes.groupBy("hash")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where(F.col("first_doc") < F.col("last_doc"))
+        .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("rows"))
+        .where(F.col("rows") > 1)
         .select("hash", "first_doc")
         .hint("rebalance")
     )
