@@ -31,7 +31,8 @@ OVERLAP = 0.8
 SHINGLE_WORDS = 5
 # Items one index holds; a larger benchmark takes more than one pass over the documents.
 ITEMS_PER_INDEX = 50_000
-BLOCK_ITEMS = 16
+# Blocks of items whose maxima are known; they grow with the benchmark.
+BLOCKS = 64
 K1, B = 1.2, 0.75
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 _END = 1 << 60
@@ -72,6 +73,7 @@ class ItemIndex:
         self.ids = [items[i][0] for i in filled]
         lengths = words.counts()[filled]
         self.longest = int(lengths.max(initial=1))
+        self.block_items = max(4, -(-len(filled) // BLOCKS))
         self.vocabulary = np.unique(words.hashes)
         weights: list[dict[int, float]] = []
         terms = np.searchsorted(self.vocabulary, words.hashes)
@@ -88,10 +90,11 @@ class ItemIndex:
                 postings.items.append(number)
                 postings.weights.append(weight)
                 postings.most = max(postings.most, weight)
-                block = number // BLOCK_ITEMS
+                block = number // self.block_items
                 postings.blocks[block] = max(postings.blocks.get(block, 0.0), weight)
-        # The last entry stands for words that no item has.
-        self.most = np.array([*(p.most for p in self.postings), 0.0])
+        self.block_most = np.zeros((len(self.vocabulary), BLOCKS), dtype=np.float32)
+        for term, postings in enumerate(self.postings):
+            self.block_most[term, list(postings.blocks)] = list(postings.blocks.values())
         parts = [question_and_answer(items[i][1]) for i in filled]
         self.parts = []
         for side in zip(*parts, strict=True):
@@ -121,12 +124,12 @@ class ItemIndex:
                     break
             if pivot is None:
                 break
-            block = pivot // BLOCK_ITEMS
+            block = pivot // self.block_items
             meeting = [c for c in cursors if c[0] <= pivot]
             if sum(c[1].blocks.get(block, 0.0) for c in meeting) < least:
                 # No item before the next block, or before the next cursor, can do.
                 beyond = min((c[0] for c in cursors if c[0] > pivot), default=_END)
-                target = min((block + 1) * BLOCK_ITEMS, beyond)
+                target = min((block + 1) * self.block_items, beyond)
             else:
                 target = pivot
                 if cursors[0][0] == pivot:
@@ -163,15 +166,21 @@ def _passages(words: Words, longest: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _matches(index: ItemIndex, words: Words, score: float, overlap: float) -> Iterator[tuple]:
     text, first, last = _passages(words, index.longest)
-    terms = index.terms(words.hashes)
-    bounds = np.concatenate([[0.0], np.cumsum(index.most[terms])])
-    likely = np.flatnonzero(bounds[last] - bounds[first] >= score - 1e-9)
-    for i in likely.tolist():
-        own = np.unique(terms[first[i] : last[i]])
-        own = own[own < len(index.vocabulary)]
-        if index.most[own].sum() < score:
-            continue
-        for item, reached in index.search(own.tolist(), score):
+    sizes = last - first
+    passage = np.repeat(np.arange(len(text)), sizes)
+    places = np.arange(len(passage)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    terms, vocabulary = index.terms(words.hashes)[places], len(index.vocabulary)
+    known = terms < vocabulary
+    passage, terms = np.divmod(np.unique(passage[known] * vocabulary + terms[known]), max(vocabulary, 1))
+    if not len(passage):
+        return
+    # Of all passages at once, those are left of which some block of items can reach the score.
+    starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
+    bounds = np.add.reduceat(index.block_most[terms], starts, axis=0).max(axis=1)
+    stops = np.r_[starts[1:], len(passage)]
+    for at in np.flatnonzero(bounds >= score - 1e-4).tolist():
+        i = passage[starts[at]]
+        for item, reached in index.search(terms[starts[at] : stops[at]].tolist(), score):
             question, answer = index.overlaps(item, words, first[i], last[i])
             if min(question, answer) >= overlap:
                 yield int(text[i]), index.ids[item], reached, question, answer
