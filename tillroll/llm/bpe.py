@@ -23,6 +23,7 @@ single digits and runs of other marks.
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
 from pathlib import Path
 
@@ -33,8 +34,11 @@ from pyspark.sql import DataFrame
 
 from tillroll.llm.frames import map_batches, with_columns
 
-# Words the encoder remembers; beyond this the memory is emptied and starts anew.
+# The encoder remembers the words it saw last, from this many to twice as many.
 REMEMBERED_WORDS = 400_000
+# Stands for the end of a word; no byte letter is written like this.
+_END = "\0"
+_PREFIX = 3
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _CHUNKS = regex.compile(r"\P{White_Space}+")
 # Separators to str.split() that are no white space in the vocabulary's patterns.
@@ -54,14 +58,16 @@ class WordBpe:
     def __init__(
         self, vocabulary: dict[str, int], merges: list[tuple[str, str]], suffix: str, special: dict[str, int]
     ) -> None:
-        self.inner: dict[str, int] = {}
-        self.final: dict[str, int] = {}
+        self.tokens: dict[str, int] = {}
+        # The longest token with each beginning of three letters; other tokens are shorter.
+        self.reach: dict[str, int] = {}
         for token, number in vocabulary.items():
             if token.endswith(suffix):
-                self.final[token.removesuffix(suffix)] = number
-            else:
-                self.inner[token] = number
-        self.longest = max(map(len, [*self.inner, *self.final]), default=0)
+                token = token.removesuffix(suffix) + _END
+            self.tokens[token] = number
+            if len(token) >= _PREFIX:
+                start = token[:_PREFIX]
+                self.reach[start] = max(self.reach.get(start, 0), len(token))
         self.size = max([*vocabulary.values(), *special.values()], default=0) + 1
         self.left = [-1] * self.size
         self.right = [-1] * self.size
@@ -76,7 +82,8 @@ class WordBpe:
         self.special_pattern = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.letters = {b: c for b, c in enumerate(_byte_letters())}
         self.table: dict[int, bool] = {}
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str) -> WordBpe:
@@ -115,39 +122,51 @@ class WordBpe:
 
     def encode_word(self, word: str) -> list[int]:
         """The one accepted path over a pre-split word, given in byte letters."""
+        word += _END
+        tokens, reach, follows = self.tokens, self.reach, self.follows
         path: list[tuple[int, int, int]] = []
         dead: set[tuple[int, int]] = set()
-        at, before, size, end = 0, -1, self.longest, len(word)
+        at, before, end = 0, -1, len(word)
+        size = reach.get(word[:_PREFIX], _PREFIX - 1)
         while at < end:
             size = min(size, end - at)
             while size:
-                stop = at + size
-                token = self.inner.get(word[at:stop]) if stop < end else self.final.get(word[at:])
+                token = tokens.get(word[at : at + size])
                 if (
                     token is not None
-                    and (before < 0 or self.follows(before, token))
-                    and (stop, token) not in dead
+                    and (before < 0 or follows(before, token))
+                    and (not dead or (at + size, token) not in dead)
                 ):
                     break
                 size -= 1
             if size:
                 path.append((at, before, size))
-                at, before, size = stop, token, self.longest
+                at, before = at + size, token
+                size = reach.get(word[at : at + _PREFIX], _PREFIX - 1)
             elif path:
                 dead.add((at, before))
                 at, before, size = path.pop()
                 size -= 1
             else:
                 raise ValueError("the vocabulary lacks a base symbol")
-        return [*[before for _, before, _ in path[1:]], before] if path else []
+        return [*[before for _, before, _ in path[1:]], before]
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Tokens of a text without white space."""
-        text = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        tokens: list[int] = []
-        for piece in _PIECES.findall(text):
-            tokens += self.encode_word("".join(map(self.letters.__getitem__, piece.encode())))
-        return np.array(tokens, dtype="<u4").tobytes()
+        if chunk.isascii():
+            # Visible ASCII characters are their own byte letters, and most chunks are one word.
+            text = chunk.lower()
+            pieces = [text] if text.isalpha() else _PIECES.findall(text)
+            if not text.isprintable():
+                pieces = map(self._in_byte_letters, pieces)
+        else:
+            text = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+            pieces = map(self._in_byte_letters, _PIECES.findall(text))
+        tokens = [token for piece in pieces for token in self.encode_word(piece)]
+        return struct.pack(f"<{len(tokens)}I", *tokens)
+
+    def _in_byte_letters(self, piece: str) -> str:
+        return "".join(map(self.letters.__getitem__, piece.encode()))
 
     def _encode_plain(self, text: str) -> bytes:
         known = self.known
@@ -156,10 +175,11 @@ class WordBpe:
         for chunk in _CHUNKS.findall(text) if odd else text.split():
             tokens = known.get(chunk)
             if tokens is None:
-                tokens = self._encode_chunk(chunk)
+                tokens = self.known_before.get(chunk) or self._encode_chunk(chunk)
                 if len(chunk) <= 64:
                     if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
+                        self.known_before, self.known = known, {}
+                        known = self.known
                     known[chunk] = tokens
             out.append(tokens)
         return b"".join(out)
