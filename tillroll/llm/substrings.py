@@ -37,11 +37,7 @@ _WHOLE_TEXT = np.uint64(0xA0761D6478BD642F)
 
 def _whole_texts(words: Words, texts: np.ndarray) -> np.ndarray:
     """Hashes of the full word sequences of some texts, apart from those of windows."""
-    counts = words.counts()[texts]
-    return np.array(
-        [words.window_hashes(int(n), words.firsts[t : t + 1])[0] for t, n in zip(texts, counts, strict=True)],
-        dtype=np.uint64,
-    ) ^ _WHOLE_TEXT
+    return words.window_hashes(words.counts()[texts], words.firsts[texts]) ^ _WHOLE_TEXT
 
 
 def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -87,14 +87,17 @@ class Words:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.firsts) - 1), self.counts())
 
-    def window_hashes(self, length: int, at: np.ndarray) -> np.ndarray:
-        """Hashes of the ``length`` words from each position in ``at``."""
-        if not len(at):
-            return np.zeros(0, dtype=np.uint64)
-        power, inverse = _sized_powers(_WORD_BASE, len(self.hashes))
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        power, _ = _sized_powers(_WORD_BASE, len(self.hashes))
         sums = np.zeros(len(self.hashes) + 1, dtype=np.uint64)
         np.cumsum(self.hashes * power[: len(self.hashes)], out=sums[1:])
-        return mixed((sums[at + length] - sums[at]) * inverse[at])
+        return sums
+
+    def window_hashes(self, length: int | np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Hashes of the ``length`` words from each position in ``at``."""
+        _, inverse = _sized_powers(_WORD_BASE, len(self.hashes))
+        return mixed((self._sums[at + length] - self._sums[at]) * inverse[at])
 
     def window_starts(self, length: int) -> np.ndarray:
         """Positions from which ``length`` words of one text follow."""
