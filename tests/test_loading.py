@@ -183,14 +183,78 @@ def test_both_marts_total_the_same_sales(spark, data_root):
     assert daily == pytest.approx(weekly, rel=1e-12)
 
 
-def test_reload_after_a_stop_between_append_and_ledger_does_not_double(spark, workdir):
-    from tillroll.plans.loading import _record
+def test_reload_after_a_stop_half_way_does_not_double(spark, workdir):
+    wh = _warehouse(spark, workdir, [fact_row("8", 1, 1.0, f"{DAY1} 07:00:00")])
+    # The earlier run stopped after it had replaced the day and before it added the late line.
+    lines = _lines(spark)
+    on_time = lines.where("InvoiceNo <> '5'")
+    loading.reload_day(wh, on_time, _listing(spark), DAY2)
+    once = sorted(map(tuple, loading.reload_day(wh, lines, _listing(spark), DAY2).collect()))
+    assert [r[0] for r in once] == ["4", "5", "8"]
+    assert sorted(map(tuple, loading.reload_day(wh, lines, _listing(spark), DAY2).collect())) == once
+
+
+def test_reload_of_a_corrected_file_replaces_its_late_lines(spark, workdir):
+    wh = _warehouse(spark, workdir, [fact_row("8", 1, 1.0, f"{DAY1} 07:00:00")])
+    loading.reload_day(wh, _lines(spark), _listing(spark), DAY2)
+    late = [(n, "13", "CUP", "1", f"{day} 22:00:00", "2.0", None, "Estmark", daily_file(DAY2)) for n, day in (("51", DAY1), ("52", "2010-11-30"))]
+    corrected = _lines(spark).where("InvoiceNo <> '5'").unionByName(lines_frame(spark, late))
+    got = loading.reload_day(wh, corrected, _listing(spark), DAY2).collect()
+    assert sorted(r.InvoiceNo for r in got) == ["4", "51", "52", "8"]
+    got = loading.reload_day(wh, _lines(spark).where("InvoiceNo <> '5'"), _listing(spark), DAY2).collect()
+    assert sorted(r.InvoiceNo for r in got) == ["4", "8"]
+
+
+def test_restart_loads_a_file_with_only_late_lines_once(spark, workdir):
+    wh = _warehouse(spark, workdir, [fact_row("8", 1, 1.0, f"{DAY1} 07:00:00")])
+    lines = _lines(spark).where("InvoiceNo = '5'")
+    once = sorted(map(tuple, loading.restart_backfill(wh, lines, _listing(spark)).collect()))
+    assert [r[0] for r in once] == ["5", "8"]
+    assert sorted(map(tuple, loading.restart_backfill(wh, lines, _listing(spark)).collect())) == once
+
+
+def test_full_refresh_empties_old_dates_whatever_the_session_overwrites(spark, workdir):
+    wh = _warehouse(spark, workdir, [fact_row("8", 1, 1.0, "2010-11-01 07:00:00")])
+    key = "spark.sql.sources.partitionOverwriteMode"
+    spark.conf.set(key, "dynamic")
+    try:
+        got = loading.full_refresh(wh, _lines(spark), _listing(spark)).collect()
+    finally:
+        spark.conf.unset(key)
+    assert sorted(r.InvoiceNo for r in got) == ["1", "1", "4", "5", "6"]
+
+
+def test_a_new_mart_covers_dates_loaded_before_it(spark, workdir):
+    wh = _warehouse(spark, workdir, [fact_row("8", 1, 1.0, "2010-11-01 07:00:00")])
+    got = loading.materialize_daily_summary(wh, _lines(spark), _listing(spark)).collect()
+    assert {str(r.invoice_date) for r in got} == {"2010-11-01", DAY1, DAY2, DAY3}
+
+
+def test_quarantine_without_rejected_lines_is_empty(spark, workdir):
+    wh = _warehouse(spark, workdir)
+    assert loading.quarantine_rejected(wh, _lines(spark).where("InvoiceNo = '1'")).collect() == []
 
-    seed = [fact_row("8", 1, 1.0, f"{DAY1} 07:00:00")]
-    wh = _warehouse(spark, workdir, seed)
-    once = sorted(tuple(r) for r in loading.reload_day(wh, _lines(spark), _listing(spark), DAY2).collect())
-    # Pretend the earlier run stopped after appending but before marking the ledger done.
-    before = {r.invoice_date: (r.before, r.late) for r in spark.read.parquet(wh.ledger_path).where("status = 'pending'").collect()}
-    _record(spark, wh.ledger_path, daily_file(DAY2), "pending", before)
-    again = sorted(tuple(r) for r in loading.reload_day(wh, _lines(spark), _listing(spark), DAY2).collect())
-    assert again == once
+
+def test_requests_must_be_one_json_object(spark):
+    # Made-up request bodies.
+    bodies = ['{"date": "2010-12-01"}', ' {"a": 1, "date": null} ', "{'date': '2010-12-01'}", '{"date": "2010-12-01"} junk', '{"date": "x"}, {}', "[]", "", None]
+    frame = spark.createDataFrame([(b,) for b in bodies], "body string")
+    parsed = loading.parse_request()
+    got = frame.select(parsed["has_date"].alias("h"), parsed["requested_date"].alias("d")).collect()
+    assert [tuple(r) for r in got] == [(True, "2010-12-01"), (True, None)] + [(False, None)] * 6
+
+
+def test_marts_sum_tiny_and_very_large_amounts(spark):
+    rows = [fact_row(str(i), 1, 0.00004, f"{DAY1} 08:00:00") for i in range(4)] + [fact_row("9", 1, 2e14, f"{DAY2} 08:00:00")]
+    got = {str(r.invoice_date): r.total_sales_amount for r in marts.daily_summary(facts_frame(spark, rows)).collect()}
+    assert got == {DAY1: pytest.approx(0.00016), DAY2: 2e14}
+
+
+def test_workbook_country_named_like_a_missing_value_survives(spark, workdir):
+    import datetime as dt
+
+    from tests.builders import sheet_frame
+    from tillroll.plans.landing import workbook_to_marts
+
+    row = ("1", "10", "MUG", 2, dt.datetime(2010, 12, 1, 9), 1.5, 10001.0, "NA")
+    assert [r.Country for r in workbook_to_marts(sheet_frame(spark, [row]), workdir).collect()] == ["NA"]

@@ -6,7 +6,8 @@ import pytest
 
 from tillroll.operators import cleaning, marts
 from tillroll.streaming import jobs
-from tests.builders import daily_file, lines_frame, listing_frame
+from tillroll.sources.warehouse import Warehouse
+from tests.builders import daily_file, fact_row, facts_frame, lines_frame, listing_frame
 
 DAYS = ["2010-12-01", "2010-12-02", "2010-12-03", "2010-12-05"]
 
@@ -92,19 +93,25 @@ def test_requests_stream_answers_once_across_restarts(spark, workdir):
     def arrive(rows):
         spark.createDataFrame([(i, None, b) for i, b in rows], "request_id bigint, received_at timestamp_ntz, body string").coalesce(1).write.mode("append").parquet(req_dir)
 
-    def run():
-        qa, qr = jobs.serve_requests(spark, req_dir, lines, listing, f"{workdir}/answers", f"{workdir}/rows", f"{workdir}/ckpt", f"{workdir}/checks")
-        qa.awaitTermination()
-        qr.awaitTermination()
+    # A file that nobody may load: its quantity is fractional. Made up, as are all lines here.
+    bad = lines_frame(spark, [("1", "10", "MUG", "1.5", "2010-12-05 09:00:00", "1.0", None, "Norvale", daily_file("2010-12-05"))])
+    lines = lines.unionByName(bad)
+    listing = listing.unionByName(listing_frame(spark, [daily_file("2010-12-05")]))
+    warehouse = Warehouse(spark, f"{workdir}/warehouse")
+    warehouse.facts.create_if_absent().append(facts_frame(spark, [fact_row("9", 1, 1.0, "2010-12-01 08:00:00")]))
+
+    def run(checkpoint="ckpt"):
+        stream = jobs.request_stream(spark, req_dir)
+        jobs.serve_requests(warehouse, stream, lines, listing, f"{workdir}/answers", f"{workdir}/{checkpoint}").awaitTermination()
 
     arrive([(1, '{"date": "2010-12-01"}'), (2, "{}")])
     run()
-    arrive([(3, '{"date": "2010-12-01"}'), (4, '{"date": "2010-12-04"}')])
+    arrive([(3, '{"date": "2010-12-01"}'), (4, '{"date": "2010-12-04"}'), (5, '{"date": "2010-12-05"}')])
     run()
     run()
-    answers = sorted(tuple(r) for r in spark.read.parquet(f"{workdir}/answers").collect())
-    assert answers == [(1, "2010-12-01", 200, 8, 6), (2, None, 400, None, None), (3, "2010-12-01", 200, 8, 6), (4, "2010-12-04", 500, None, None)]
-    assert spark.read.parquet(f"{workdir}/rows").count() == 12
+    answers = sorted(tuple(r) for r in jobs.read_answers(spark, f"{workdir}/answers").collect())
+    assert answers == [(1, "2010-12-01", 200, 8, 6), (2, None, 400, None, None), (3, "2010-12-01", 200, 8, 6), (4, "2010-12-04", 500, None, None), (5, "2010-12-05", 500, None, None)]
+    assert warehouse.facts.read().count() == 13
 
 
 def test_anomaly_counts_resume_across_restarts(spark, workdir):

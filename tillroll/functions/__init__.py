@@ -1,6 +1,6 @@
 """Column expressions shared by every job."""
 
-from tillroll.functions.text import MISSING_TOKENS, is_missing, null_if_missing
+from tillroll.functions.text import MISSING_TOKENS, OWN_MISSING_TOKENS, is_missing, null_if_missing
 from tillroll.functions.parse import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
@@ -10,9 +10,11 @@ from tillroll.functions.parse import (
     parse_decimal,
     parse_invoice_time,
     matches_invoice_time,
+    whole_quantity,
 )
 from tillroll.functions.calendar import (
-    MONEY_SCALE,
+    MONEY_SUM_TYPE,
+    MONEY_TYPE,
     WEEKDAYS_MONDAY_FIRST,
     daily_file_date,
     money,
@@ -35,7 +37,10 @@ __all__ = [
     "parse_decimal",
     "parse_invoice_time",
     "matches_invoice_time",
-    "MONEY_SCALE",
+    "MONEY_SUM_TYPE",
+    "MONEY_TYPE",
+    "OWN_MISSING_TOKENS",
+    "whole_quantity",
     "money",
     "money_sum",
     "WEEKDAYS_MONDAY_FIRST",

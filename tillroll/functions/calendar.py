@@ -11,9 +11,9 @@ from tillroll.functions.text import _col
 WEEKDAYS_MONDAY_FIRST = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # A landed daily file: raw/transactions/transactions_YYYY-MM-DD.csv, matched on the whole path.
-DAILY_FILE_PATTERN = r"^raw/transactions/transactions_([0-9]{4})-([0-9]{2})-([0-9]{2})\.csv$"
+DAILY_FILE_PATTERN = r"^raw/transactions/transactions_([0-9]{4})-([0-9]{2})-([0-9]{2})\.csv\z"
 # The date inside a daily file's name, wherever the file sits.
-FILE_NAME_DATE_PATTERN = r"transactions_([0-9]{4})-([0-9]{2})-([0-9]{2})\.csv$"
+FILE_NAME_DATE_PATTERN = r"(^|/)transactions_([0-9]{4})-([0-9]{2})-([0-9]{2})\.csv\z"
 
 
 def _date_from(c: Column, pattern: str) -> Column:
@@ -40,14 +40,15 @@ def weekday_number(ts: Column | str) -> Column:
     return F.dayofweek(_col(ts)).cast("bigint")
 
 
-# Money is summed as DECIMAL with this many decimals: exact for cent prices times whole
-# quantities, and the same whichever way the rows are partitioned.
-MONEY_SCALE = 4
+# Money is summed as a wide DECIMAL: exact for cent prices times whole quantities, room for
+# tiny and very large amounts, and the same whichever way the rows are partitioned.
+MONEY_TYPE = "decimal(28,10)"
+MONEY_SUM_TYPE = "decimal(38,10)"
 
 
 def money(c: Column | str) -> Column:
-    """An amount as DECIMAL(18, MONEY_SCALE)."""
-    return _col(c).cast(f"decimal(18,{MONEY_SCALE})")
+    """An amount in the type that money is summed in."""
+    return _col(c).cast(MONEY_TYPE)
 
 
 def money_sum(c: Column | str) -> Column:

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import _col, null_if_missing
+from tillroll.functions.text import MISSING_TOKENS, _col, null_if_missing
 
 # Decimal number: optional sign, digits with optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Whole number: optional sign and a run of ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Invoice time: 'yyyy-MM-dd HH:mm:ss' or the date alone, meaning midnight.
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
 
 
 def parse_decimal(c: Column | str) -> Column:
@@ -53,17 +53,29 @@ def is_cancellation(c: Column | str, prefix: str = "C") -> Column:
     return F.coalesce(_col(c).startswith(prefix), F.lit(False))
 
 
-def customer_id_text(c: Column | str) -> Column:
+def customer_id_text(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """Customer number as integer text, truncated toward zero ('10023.0' -> '10023').
 
-    Missing values stay null. Text that is not a number raises, so a bad
-    identifier never turns into a guest silently.
+    Missing values stay null. Text that is not a number, or one of more than 38
+    digits, raises, so a bad identifier never turns into a guest or into another
+    customer silently.
     """
-    c = null_if_missing(_col(c))
-    number = parse_decimal(c)
-    truncated = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number))
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(number.isNull(), F.raise_error(F.concat(F.lit("CustomerID is not a number: "), c)))
-        .otherwise(truncated.cast("bigint").cast("string"))
+    c = null_if_missing(_col(c), tokens)
+    digits = F.substring_index(c, ".", 1)
+    whole = F.when(digits.isin("", "+", "-"), F.lit("0")).otherwise(digits).try_cast("decimal(38,0)")
+    scaled = c.try_cast("decimal(38,16)")
+    truncated = F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled)).cast("decimal(38,0)")
+    number = F.when(c.rlike("[eE]"), truncated).otherwise(whole)
+    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
+        F.coalesce(
+            F.when(c.rlike(DECIMAL_PATTERN), number).cast("string"),
+            F.raise_error(F.concat(F.lit("CustomerID is not a number: "), c)).cast("string"),
+        )
+    )
+
+
+def whole_quantity(qty: Column) -> Column:
+    """BIGINT quantity; a fractional value fails the job."""
+    return F.when(qty == F.floor(qty), qty.cast("bigint")).otherwise(
+        F.raise_error(F.concat(F.lit("Quantity is not whole: "), qty.cast("string")))
     )

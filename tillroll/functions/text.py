@@ -35,6 +35,10 @@ MISSING_TOKENS: tuple[str, ...] = (
 )
 
 
+# Files that this library wrote itself spell a missing value only as an empty field.
+OWN_MISSING_TOKENS: tuple[str, ...] = ("",)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -45,7 +49,7 @@ def is_missing(c: Column | str) -> Column:
     return c.isNull() | F.coalesce(c.isin(*MISSING_TOKENS), F.lit(False))
 
 
-def null_if_missing(c: Column | str) -> Column:
+def null_if_missing(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """The text itself, or null when it is missing."""
     c = _col(c)
-    return F.when(~c.isin(*MISSING_TOKENS), c)
+    return F.when(~c.isin(*tokens), c)

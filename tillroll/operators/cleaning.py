@@ -24,11 +24,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
+    MISSING_TOKENS,
     customer_id_text,
     is_cancellation,
     null_if_missing,
     parse_decimal,
     parse_invoice_time,
+    whole_quantity,
 )
 from tillroll.sources.tables import FACT_DATA_SCHEMA, RAW_COLUMNS
 
@@ -38,9 +40,9 @@ REJECT_REASONS = ("cancellation", "bad_quantity", "bad_price", "bad_date")
 VIOLATION_REASONS = ("null_InvoiceNo", "null_StockCode", "null_Country", "fractional_Quantity")
 
 
-def _parsed(raw: DataFrame) -> DataFrame:
+def _parsed(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """Landed lines with missing tokens nulled and the three typed values parsed."""
-    nulled = [null_if_missing(F.col(c)).alias(c) for c in RAW_COLUMNS]
+    nulled = [null_if_missing(F.col(c), tokens).alias(c) for c in RAW_COLUMNS]
     extra = [F.col(c) for c in raw.columns if c not in RAW_COLUMNS]
     df = raw.select(*nulled, *extra)
     return df.withColumns(
@@ -90,7 +92,12 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     return with_reject_reason(raw).where(F.col("reason").isNotNull())
 
 
-def _kept(raw: DataFrame, cancel_prefix: str = "C", observation: Observation | str | None = None) -> DataFrame:
+def _kept(
+    raw: DataFrame,
+    cancel_prefix: str = "C",
+    observation: Observation | str | None = None,
+    tokens: tuple[str, ...] = MISSING_TOKENS,
+) -> DataFrame:
     """Parsed lines that cleaning keeps, counting lines read and kept on the way.
 
     The counts are an observation (pass an ``Observation`` to read them after
@@ -98,7 +105,7 @@ def _kept(raw: DataFrame, cancel_prefix: str = "C", observation: Observation | s
     values are parsed once, in the projection, instead of a second time in
     a filter pushed below it.
     """
-    parsed = _parsed(raw).withColumn("_reason", reject_reason(cancel_prefix))
+    parsed = _parsed(raw, tokens).withColumn("_reason", reject_reason(cancel_prefix))
     name = observation if observation is not None else f"cleaning_{uuid.uuid4().hex[:12]}"
     observed = parsed.observe(
         name,
@@ -108,7 +115,7 @@ def _kept(raw: DataFrame, cancel_prefix: str = "C", observation: Observation | s
     return observed.where(F.col("_reason").isNull())
 
 
-def _fact_columns(quantity: Column) -> list[Column]:
+def _fact_columns(quantity: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> list[Column]:
     return [
         F.col("InvoiceNo"),
         F.col("StockCode"),
@@ -116,29 +123,26 @@ def _fact_columns(quantity: Column) -> list[Column]:
         quantity.alias("Quantity"),
         F.col("_ts").alias("InvoiceDate"),
         F.col("_price").alias("UnitPrice"),
-        customer_id_text("CustomerID").alias("CustomerID"),
+        customer_id_text("CustomerID", tokens).alias("CustomerID"),
         F.col("Country"),
         (F.col("_qty") * F.col("_price")).alias("sales_amount"),
     ]
 
 
-def whole_quantity(qty: Column) -> Column:
-    """BIGINT quantity; a fractional value fails the job."""
-    return F.when(qty == F.floor(qty), qty.cast("bigint")).otherwise(
-        F.raise_error(F.concat(F.lit("Quantity is not whole: "), qty.cast("string")))
-    )
-
-
 def clean_transactions(
-    raw: DataFrame, keep: tuple[str, ...] = (), cancel_prefix: str = "C", observation: Observation | str | None = None
+    raw: DataFrame,
+    keep: tuple[str, ...] = (),
+    cancel_prefix: str = "C",
+    observation: Observation | str | None = None,
+    tokens: tuple[str, ...] = MISSING_TOKENS,
 ) -> DataFrame:
     """Typed fact rows from landed lines (nine columns; ``keep`` adds raw columns such as source_file).
 
     ``observation`` receives the number of lines read (``lines``) and kept
-    (``kept``) once an action has run.
+    (``kept``) once an action has run. ``tokens`` are the texts that mean a missing value.
     """
-    kept = _kept(raw, cancel_prefix, observation)
-    return kept.select(*_fact_columns(whole_quantity(F.col("_qty"))), *[F.col(k) for k in keep])
+    kept = _kept(raw, cancel_prefix, observation, tokens)
+    return kept.select(*_fact_columns(whole_quantity(F.col("_qty")), tokens), *[F.col(k) for k in keep])
 
 
 def clean_lenient(raw: DataFrame, keep: tuple[str, ...] = (), cancel_prefix: str = "C") -> DataFrame:

@@ -15,43 +15,18 @@ from tillroll.operators.cleaning import with_reject_reason
 from tillroll.sources.landing import daily_files
 
 
-def row_fingerprint(cols: list[str]) -> list:
-    """Two independently seeded 64-bit hashes of a row (nulls hash as nulls), 128 bits together."""
-    values = [F.col(c) for c in cols]
-    return [F.xxhash64(F.lit("a"), *values).alias("_h1"), F.xxhash64(F.lit("b"), *values).alias("_h2")]
+def _copies(rows: DataFrame) -> DataFrame:
+    """Each different row (null equal to null) with its number of copies.
 
-
-def _repeated_rows(df: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:
-    """Rows whose fingerprint occurs at least twice within ``keys`` (a superset of all repeated rows).
-
-    Only (keys, fingerprint, count) is shuffled to find them, not the rows.
+    Copies are counted in each task before the shuffle, so a row that is repeated very
+    often never meets in one task.
     """
-    hashed = df.select(*cols, *row_fingerprint(cols))
-    repeated = (
-        hashed.groupBy(*keys, "_h1", "_h2")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select(*keys, "_h1", "_h2")
-    )
-    return hashed.join(repeated, [*keys, "_h1", "_h2"], "left_semi").drop("_h1", "_h2")
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
 
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:
-    """Distinct lines occurring at least twice (all columns equal, null equal to null), with their copies.
-
-    A first pass shuffles only a 128-bit fingerprint and a count per row;
-    only rows whose fingerprint repeats are grouped exactly, so a hash
-    collision can add a candidate but never lose or merge a line. Copies
-    are pre-counted on the map side, so even a line repeated very often
-    never meets in one task.
-    """
-    cols = raw.columns
-    return (
-        _repeated_rows(raw, cols, [])
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    """Distinct lines occurring at least twice (all columns equal, null equal to null), with their copies."""
+    return _copies(raw).where(F.col("copies") >= 2)
 
 
 def product_code_variants(raw: DataFrame) -> DataFrame:
@@ -140,30 +115,8 @@ def landing_vs_sheet_counts(period_rows: DataFrame, raw: DataFrame) -> DataFrame
 
 
 def fact_duplicate_rows(facts: DataFrame) -> DataFrame:
-    """Per partition date: rows, distinct rows and surplus copies (double loads show here).
-
-    Rows are fingerprinted per date: a fingerprint seen once is a distinct
-    row for certain; only rows whose fingerprint repeats are grouped
-    exactly, so the counts are exact while the shuffle carries hashes
-    rather than rows.
-    """
-    cols = facts.columns
-    hashed = facts.select("invoice_date", *row_fingerprint(cols))
-    per_hash = hashed.groupBy("invoice_date", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-    singles = per_hash.groupBy("invoice_date").agg(
-        F.sum("_n").alias("n_rows"),
-        F.count_if(F.col("_n") == 1).alias("n_single"),
-    )
-    repeated_groups = (
-        _repeated_rows(facts, cols, ["invoice_date"])
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .groupBy("invoice_date")
-        .agg(F.count(F.lit(1)).alias("n_multi"))
-    )
-    out = singles.join(repeated_groups, "invoice_date", "left").select(
-        "invoice_date",
-        F.col("n_rows").cast("bigint").alias("n_rows"),
-        (F.col("n_single") + F.coalesce("n_multi", F.lit(0))).cast("bigint").alias("n_distinct"),
+    """Per partition date: rows, distinct rows and surplus copies (double loads show here)."""
+    totals = _copies(facts).groupBy("invoice_date").agg(
+        F.sum("copies").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_distinct")
     )
-    return out.withColumn("n_surplus", F.col("n_rows") - F.col("n_distinct")).orderBy("invoice_date")
+    return totals.withColumn("n_surplus", F.col("n_rows") - F.col("n_distinct")).orderBy("invoice_date")

@@ -17,13 +17,19 @@ by collecting fact rows.
 
 from __future__ import annotations
 
-import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import is_cancellation, null_if_missing, parse_decimal, parse_invoice_time
+from tillroll.functions import (
+    MISSING_TOKENS,
+    daily_file_date,
+    is_cancellation,
+    null_if_missing,
+    parse_decimal,
+    parse_invoice_time,
+)
 from tillroll.operators.cleaning import clean_transactions, enforce_fact_schema, rejected_lines, with_partition_date
 from tillroll.sources.landing import daily_files, daily_path
 from tillroll.sources.warehouse import Warehouse
@@ -33,17 +39,17 @@ class LoadRejected(ValueError):
     """A load found cleaned rows that the fact table must reject; nothing was written."""
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """Per (source_file, line_date): raw, kept and violating lines, in one aggregation pass.
 
     ``line_date`` is the date of a kept line (null for dropped lines), so the
     rows of one file sum to its raw count. Violations are fact-table rule
     breaks plus customer numbers that are not numbers; either fails a load.
     """
-    nulled = {c: null_if_missing(c) for c in ("InvoiceNo", "StockCode", "Country", "CustomerID")}
-    qty = parse_decimal(null_if_missing("Quantity"))
-    price = parse_decimal(null_if_missing("UnitPrice"))
-    ts = parse_invoice_time(null_if_missing("InvoiceDate"))
+    nulled = {c: null_if_missing(c, tokens) for c in ("InvoiceNo", "StockCode", "Country", "CustomerID")}
+    qty = parse_decimal(null_if_missing("Quantity", tokens))
+    price = parse_decimal(null_if_missing("UnitPrice", tokens))
+    ts = parse_invoice_time(null_if_missing("InvoiceDate", tokens))
     kept = ~is_cancellation(nulled["InvoiceNo"]) & qty.isNotNull() & price.isNotNull() & ts.isNotNull()
     breaks = (
         nulled["InvoiceNo"].isNull()
@@ -65,9 +71,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def store_checks(lines: DataFrame, work_path: str) -> DataFrame:
+def store_checks(lines: DataFrame, work_path: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """The check pass, stored as a small table so reports and validation read it, not the lines."""
-    check_lines(lines).write.parquet(work_path)
+    check_lines(lines, tokens).write.parquet(work_path)
     return lines.sparkSession.read.parquet(work_path)
 
 
@@ -85,9 +91,9 @@ def _per_file(checks: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(lines: DataFrame) -> DataFrame:
+def fact_rows(lines: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """Cleaned lines in fact-table shape, with their partition date, failing on a rule violation."""
-    return with_partition_date(enforce_fact_schema(clean_transactions(lines)))
+    return with_partition_date(enforce_fact_schema(clean_transactions(lines, tokens=tokens)))
 
 
 def landed_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def quarantine_rejected(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     rejected = rejected_lines(lines)
     rejected.write.mode("append").partitionBy("reason").parquet(warehouse.quarantine_path)
-    return lines.sparkSession.read.parquet(warehouse.quarantine_path).select(*rejected.columns)
+    return lines.sparkSession.read.schema(rejected.schema).parquet(warehouse.quarantine_path).select(*rejected.columns)
 
 
 def work_path_for(warehouse: Warehouse, purpose: str) -> str:
@@ -171,78 +177,29 @@ def full_refresh(warehouse: Warehouse, lines: DataFrame, listing: DataFrame) ->
 def restart_backfill(warehouse: Warehouse, lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Loads only landed files whose date has no rows in the fact table yet; existing rows stay.
 
-    Done dates come from the fact table's own partition column, read without
-    touching any data column.
+    What is done comes from the fact table's partitions, read without touching any
+    data column: dates with rows, and files that an earlier run loaded, which may
+    have left rows on earlier dates only.
     """
     facts = warehouse.facts.create_if_absent()
-    done = facts.read().select(F.col("invoice_date").alias("file_date")).distinct()
+    loads, prefix = facts.loads(), "resumed-"
+    loaded = loads.where(F.col("load_id").startswith(prefix)).select(F.substring("load_id", len(prefix) + 1, 10).cast("date"))
+    done = loads.select(F.col("invoice_date").alias("file_date")).union(loaded).distinct()
     pending = daily_files(listing).join(done, "file_date", "left_anti").select(F.col("path").alias("source_file"))
     todo = lines.join(pending, "source_file", "left_semi")
     checks = store_checks(todo, work_path_for(warehouse, "restart-checks"))
     fail_on_violations(checks, "restarted backfill")
-    facts.append(fact_rows(todo))
+    rows = with_partition_date(enforce_fact_schema(clean_transactions(todo, keep=("source_file",))))
+    facts.append(rows.withColumn("load_id", F.concat(F.lit(prefix), daily_file_date("source_file").cast("string"))))
     return facts.read()
 
 
-LEDGER_SCHEMA = "source_file string, status string, invoice_date date, before bigint, late bigint, recorded_ns bigint"
-
-
-def _ledger_state(spark: SparkSession, ledger_path: str, source_file: str) -> tuple[str | None, dict]:
-    """The latest ledger status for a file's late lines and its recorded partition counts."""
-    try:
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.col("source_file") == source_file)
-        rows = ledger.collect()
-    except Exception:
-        return None, {}
-    if not rows:
-        return None, {}
-    latest = max(r.recorded_ns for r in rows)
-    current = [r for r in rows if r.recorded_ns == latest]
-    return current[0].status, {r.invoice_date: (r.before, r.late) for r in current}
-
-
-def _record(spark: SparkSession, ledger_path: str, source_file: str, status: str, counts: dict) -> None:
-    stamp = time.time_ns()
-    rows = [(source_file, status, d, before, late, stamp) for d, (before, late) in counts.items()]
-    spark.createDataFrame(rows, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
-
-
-def _append_late_lines_once(warehouse: Warehouse, late: DataFrame, source_file: str) -> None:
-    """Appends a file's late lines to their own dates exactly once, even across reruns.
-
-    A ledger beside the table records, before the append, each affected
-    date's row count ('pending') and, after it, 'done'. A rerun that finds
-    'pending' checks the dates' counts: before + late means the append
-    committed, before means it did not; anything else is reported.
-    """
-    spark = late.sparkSession
-    facts = warehouse.facts
-    late_counts = {r["invoice_date"]: r["count"] for r in late.groupBy("invoice_date").count().collect()}
-    if not late_counts:
-        return
-    status, recorded = _ledger_state(spark, warehouse.ledger_path, source_file)
-    if status == "done":
-        return
-    dates = [F.lit(d) for d in late_counts]
-    now = {r["invoice_date"]: r["count"] for r in facts.read().where(F.col("invoice_date").isin(*dates)).groupBy("invoice_date").count().collect()}
-    if status == "pending":
-        if all(now.get(d, 0) == before + k for d, (before, k) in recorded.items()):
-            _record(spark, warehouse.ledger_path, source_file, "done", recorded)
-            return
-        if not all(now.get(d, 0) == before for d, (before, _) in recorded.items()):
-            raise RuntimeError(f"late lines of {source_file}: partition counts match neither before nor after the recorded append")
-    counts = {d: (now.get(d, 0), k) for d, k in late_counts.items()}
-    _record(spark, warehouse.ledger_path, source_file, "pending", counts)
-    facts.append(late)
-    _record(spark, warehouse.ledger_path, source_file, "done", counts)
-
-
 def reload_day(warehouse: Warehouse, lines: DataFrame, listing: DataFrame, load_date: str) -> DataFrame:
     """Replaces one date's partition with the cleaned lines of that date's file.
 
-    Rows of other dates stay. The file's late lines (dated earlier) are
-    appended to their own dates once (see ``_append_late_lines_once``), so
-    running the reload again leaves the table unchanged.
+    Rows of other dates stay. The file's late lines (dated earlier) go to their own
+    dates, where they take the place of those that an earlier reload of this date
+    added; running the reload again leaves the table unchanged.
     """
     path = daily_path(load_date)
     if listing.where(F.col("path") == path).limit(1).count() == 0:
@@ -251,16 +208,16 @@ def reload_day(warehouse: Warehouse, lines: DataFrame, listing: DataFrame, load_
     day_lines = lines.where(F.col("source_file") == path)
     checks = store_checks(day_lines, work_path_for(warehouse, f"reload-{load_date}"))
     fail_on_violations(checks, f"reload of {load_date}")
-    rows = fact_rows(day_lines)
-    day = F.lit(load_date).cast("date")
-    facts.replace_partition(load_date, rows.where(F.col("invoice_date") == day))
-    _append_late_lines_once(warehouse, rows.where(F.col("invoice_date") != day), path)
+    facts.replace_day(load_date, fact_rows(day_lines), f"reload-{load_date}")
     return facts.read()
 
 
 def parse_request(body_col: str = "body") -> dict:
     """Columns describing a loader request body: whether it names a date, and the date text."""
-    body = F.from_json(F.col(body_col), "map<string,string>")
+    # In brackets, a body with anything before or after its object is no valid array of one object.
+    listed = F.concat(F.lit("["), F.col(body_col), F.lit("]"))
+    bodies = F.from_json(listed, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    body = F.when(F.size(bodies) == 1, F.get(bodies, F.lit(0)))
     has_date = F.coalesce(F.map_contains_key(body, "date"), F.lit(False))
     return {"has_date": has_date, "requested_date": F.when(has_date, body["date"])}
 
@@ -299,14 +256,17 @@ def served_files(answers: DataFrame) -> DataFrame:
     )
 
 
-def serve_load_requests(warehouse: Warehouse, requests: DataFrame, lines: DataFrame, listing: DataFrame) -> DataFrame:
+def serve_load_requests(
+    warehouse: Warehouse, requests: DataFrame, lines: DataFrame, listing: DataFrame, load_id: str | None = None
+) -> DataFrame:
     """Replays the loader's request log: one answer per request and one append per successful request.
 
     The whole log is served by one check pass over the requested files and
     one insert: each file's cleaned rows are joined to the successful
     requests for it, so a date requested twice is appended twice. Appends
     commute, so the table equals the one a request-by-request replay in
-    ``request_id`` order gives.
+    ``request_id`` order gives. With a ``load_id``, serving the same requests again
+    replaces what they loaded.
     """
     spark = lines.sparkSession
     facts = warehouse.facts.create_if_absent()
@@ -324,7 +284,11 @@ def serve_load_requests(warehouse: Warehouse, requests: DataFrame, lines: DataFr
     served = served_files(answers)
     cleaned = clean_transactions(lines.join(served.select("source_file").distinct(), "source_file", "left_semi"), keep=("source_file",))
     repeated = cleaned.join(served, "source_file").drop("request_id", "source_file")
-    facts.append(with_partition_date(enforce_fact_schema(repeated)))
+    rows = with_partition_date(enforce_fact_schema(repeated))
+    if load_id:
+        facts.overwrite_partitions(rows.withColumn("load_id", F.lit(load_id)))
+    else:
+        facts.append(rows)
     return answers.orderBy("request_id")
 
 
@@ -339,7 +303,8 @@ def materialize_daily_summary(warehouse: Warehouse, lines: DataFrame, listing: D
 
     The mart is recomputed only for touched dates: the fact table is read
     with a partition filter on those dates, and the mart's partitions for
-    them are overwritten; other dates keep their stored rows.
+    them are overwritten; other dates keep their stored rows. A mart without
+    rows is built for all dates.
     """
     from tillroll.operators.marts import daily_summary
 
@@ -350,7 +315,9 @@ def materialize_daily_summary(warehouse: Warehouse, lines: DataFrame, listing: D
     fail_on_violations(checks, "load before mart refresh")
     facts.append(fact_rows(landed))
     touched = _touched_dates(checks)
-    if touched:
+    if mart.read().isEmpty():
+        mart.overwrite_all(daily_summary(facts.read(), ordered=False))
+    elif touched:
         fresh = facts.read().where(F.col("invoice_date").isin(*[F.lit(d).cast("date") for d in touched]))
         mart.overwrite_partitions(daily_summary(fresh, ordered=False))
     return mart.read()

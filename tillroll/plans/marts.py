@@ -12,7 +12,7 @@ from tillroll.sources.warehouse import FactTable
 DAILY_SUMMARY_VIEW = """
 SELECT CAST(InvoiceDate AS DATE)            AS invoice_date,
        Country,
-       CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS total_sales_amount,
+       CAST(SUM(CAST(sales_amount AS DECIMAL(28,10))) AS DOUBLE) AS total_sales_amount,
        CAST(SUM(Quantity) AS BIGINT)        AS total_quantity,
        COUNT(DISTINCT InvoiceNo)            AS transaction_count,
        COUNT(DISTINCT CustomerID)           AS unique_customers
@@ -25,7 +25,7 @@ ORDER BY invoice_date, total_sales_amount DESC
 WEEKDAY_PATTERN_VIEW = """
 SELECT date_format(InvoiceDate, 'EEEE')     AS day_of_week,
        CAST(dayofweek(InvoiceDate) AS BIGINT) AS day_num,
-       CAST(SUM(CAST(sales_amount AS DECIMAL(18,4))) AS DOUBLE) AS total_sales_amount,
+       CAST(SUM(CAST(sales_amount AS DECIMAL(28,10))) AS DOUBLE) AS total_sales_amount,
        COUNT(DISTINCT InvoiceNo)            AS transaction_count
 FROM {facts}
 WHERE sales_amount > 0

@@ -6,6 +6,9 @@ location, partitioned by ``invoice_date``. Writes go through the catalog
 in step with the files, and views defined over the table by SQL text see rows
 appended later. Opening a table whose files already exist re-registers its
 partitions, so a new session (or a restarted job) sees the data.
+
+Below each date the fact table keeps one partition per load. A job that has to be
+repeatable names its load, and a repeat then replaces that load's rows and no others.
 """
 
 from __future__ import annotations
@@ -37,21 +40,31 @@ def _ddl(schema: T.StructType) -> str:
 
 
 @contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Within the block, an overwriting insert replaces only the partitions it writes."""
+def _partition_overwrite(spark: SparkSession, mode: str):
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, "STATIC")
-    spark.conf.set(key, "DYNAMIC")
+    spark.conf.set(key, mode)
     try:
         yield
     finally:
         spark.conf.set(key, previous)
 
 
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwriting insert replaces only the partitions it writes."""
+    return _partition_overwrite(spark, "DYNAMIC")
+
+
+def static_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwriting insert replaces all partitions it names, whatever it writes."""
+    return _partition_overwrite(spark, "STATIC")
+
+
 class PartitionedTable:
     """A Parquet table partitioned by ``invoice_date`` at a fixed location."""
 
     kind = "table"
+    levels = (T.StructField("invoice_date", T.DateType(), True),)
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType, name: str | None = None):
         self.spark = spark
@@ -60,6 +73,9 @@ class PartitionedTable:
         digest = hashlib.sha1(self.location.encode()).hexdigest()[:12]
         self.name = name or f"tillroll_{self.kind}_{digest}"
         self.columns = tuple(f.name for f in schema.fields)
+        self.level_names = tuple(f.name for f in self.levels)
+        # Columns as stored: partition columns last.
+        self.stored = T.StructType([f for f in schema.fields if f.name not in self.level_names] + list(self.levels))
 
     def create_if_absent(self) -> "PartitionedTable":
         """Creates the table (or re-attaches existing files) and registers its partitions.
@@ -67,19 +83,18 @@ class PartitionedTable:
         An empty append of the table's schema first makes sure the folder
         exists; it adds no rows to an existing table.
         """
-        self.spark.createDataFrame([], self.schema).write.mode("append").partitionBy("invoice_date").parquet(self.location)
-        data = [f for f in self.schema.fields if f.name != "invoice_date"]
-        ddl = _ddl(T.StructType(data + [T.StructField("invoice_date", T.DateType(), True)]))
+        empty = self.spark.createDataFrame([], self.stored)
+        empty.write.mode("append").partitionBy(*self.level_names).parquet(self.location)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet "
-            f"PARTITIONED BY (invoice_date) LOCATION '{self.location}'"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(self.stored)}) USING parquet "
+            f"PARTITIONED BY ({', '.join(self.level_names)}) LOCATION '{self.location}'"
         )
         self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         return self
 
     def read(self) -> DataFrame:
         """The table's rows, as of the time the returned DataFrame is evaluated."""
-        return self.spark.table(self.name)
+        return self.spark.table(self.name).select(*self.columns)
 
     def _ordered(self, rows: DataFrame) -> DataFrame:
         """Rows in table column order, rebalanced on the partition column before writing.
@@ -89,7 +104,7 @@ class PartitionedTable:
         and adaptive execution splits a busy date over several tasks and
         packs quiet dates together.
         """
-        ordered = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        ordered = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.stored.fields])
         return ordered.hint("rebalance", "invoice_date")
 
     def append(self, rows: DataFrame) -> None:
@@ -98,36 +113,61 @@ class PartitionedTable:
 
     def overwrite_all(self, rows: DataFrame) -> None:
         """Replaces every partition with ``rows`` (no rows leaves the table empty, schema kept)."""
-        self._ordered(rows).write.insertInto(self.name, overwrite=True)
+        with static_partition_overwrite(self.spark):
+            self._ordered(rows).write.insertInto(self.name, overwrite=True)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replaces only the partitions present in ``rows``; others stay."""
         with dynamic_partition_overwrite(self.spark):
             self._ordered(rows).write.insertInto(self.name, overwrite=True)
 
-    def replace_partition(self, day: str, rows: DataFrame) -> None:
-        """Replaces one date's partition with ``rows`` (all of which must be of that date)."""
-        view = f"tillroll_stage_{uuid.uuid4().hex[:12]}"
-        data = [f.name for f in self.schema.fields if f.name != "invoice_date"]
-        self._ordered(rows).createOrReplaceTempView(view)
-        try:
-            cols = ", ".join(f"`{c}`" for c in data)
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name} PARTITION (invoice_date = DATE'{day}') "
-                f"SELECT {cols} FROM {view}"
-            )
-        finally:
-            self.spark.catalog.dropTempView(view)
-
 
 class FactTable(PartitionedTable):
-    """The fact table: nine data columns and the ``invoice_date`` partition."""
+    """The fact table: nine data columns, the ``invoice_date`` partition and, unseen by readers, the load."""
 
     kind = "facts"
+    levels = (*PartitionedTable.levels, T.StructField("load_id", T.StringType(), True))
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         super().__init__(spark, location, FACT_SCHEMA, name)
 
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        """As for any table; rows that name no load belong to a new one."""
+        if "load_id" not in rows.columns:
+            rows = rows.withColumn("load_id", F.lit(f"load-{uuid.uuid4().hex[:12]}"))
+        return super()._ordered(rows)
+
+    def loads(self) -> DataFrame:
+        """(invoice_date, load_id) of every partition with rows."""
+        return self.spark.table(self.name).select(*self.level_names).distinct()
+
+    def _overwrite(self, partition: str, rows: DataFrame) -> None:
+        """Replaces all that ``partition`` names, a date or one load of a date, with ``rows``."""
+        view = f"tillroll_stage_{uuid.uuid4().hex[:12]}"
+        self._ordered(rows).createOrReplaceTempView(view)
+        columns = [f"`{f.name}`" for f in self.stored.fields if f"{f.name} =" not in partition]
+        try:
+            with static_partition_overwrite(self.spark):
+                self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({partition}) SELECT {', '.join(columns)} FROM {view}")
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+    def replace_day(self, day: str, rows: DataFrame, load_id: str) -> None:
+        """Replaces all rows of a date by those of ``rows`` dated so, and this load's rows of other dates by the rest.
+
+        Repeating the call with the same ``load_id`` leaves the table as it is, also after a
+        stop half-way.
+        """
+        rows = rows.withColumn("load_id", F.lit(load_id))
+        own = F.col("invoice_date") == F.lit(day).cast("date")
+        self._overwrite(f"invoice_date = DATE'{day}', load_id", rows.where(own))
+        others = rows.where(~own)
+        before = self.loads().where((F.col("load_id") == load_id) & ~own).select("invoice_date")
+        # A load touches few dates, so they are handled as control values.
+        for gone in before.join(others, "invoice_date", "left_anti").collect():
+            self._overwrite(f"invoice_date = DATE'{gone[0]}', load_id = '{load_id}'", others.limit(0))
+        self.overwrite_partitions(others)
+
 
 class DailyMartTable(PartitionedTable):
     """The stored daily sales mart, partitioned by ``invoice_date``."""
@@ -154,4 +194,3 @@ class Warehouse:
         self.facts = FactTable(spark, f"{self.root}/transactions")
         self.daily_mart = DailyMartTable(spark, f"{self.root}/daily_summary")
         self.quarantine_path = f"{self.root}/rejected_lines"
-        self.ledger_path = f"{self.root}/load_ledger"

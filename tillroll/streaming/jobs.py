@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions import is_cancellation, money_sum, null_if_missing, parse_decimal
-from tillroll.operators.cleaning import clean_transactions, enforce_fact_schema, with_partition_date, with_reject_reason
-from tillroll.plans.loading import check_lines, fact_rows, request_answers, served_files
+from tillroll.functions import MONEY_SUM_TYPE, is_cancellation, money_sum, null_if_missing, parse_decimal
+from tillroll.operators.cleaning import clean_transactions, with_reject_reason
+from tillroll.plans.loading import fact_rows, serve_load_requests
 from tillroll.sources.tables import FACT_SCHEMA, LANDED_SCHEMA
-from tillroll.sources.warehouse import DAILY_MART_SCHEMA, dynamic_partition_overwrite
+from tillroll.sources.warehouse import DAILY_MART_SCHEMA, Warehouse, dynamic_partition_overwrite
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -23,6 +21,7 @@ REQUEST_SCHEMA = T.StructType(
         T.StructField("body", T.StringType(), True),
     ]
 )
+ANSWER_SCHEMA = "request_id bigint, requested_date string, status int, rows_raw bigint, rows_loaded bigint"
 
 
 def landed_line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -78,13 +77,13 @@ def _daily_sales_batch(state_root: str):
             .unionByName(
                 rows.select(*day_country, F.lit("invoice").alias("kind"), F.col("InvoiceNo").alias("key"))
                 .distinct()
-                .select("*", F.lit(None).cast("decimal(28,4)").alias("sales"), F.lit(None).cast("bigint").alias("quantity"))
+                .select("*", F.lit(None).cast(MONEY_SUM_TYPE).alias("sales"), F.lit(None).cast("bigint").alias("quantity"))
             )
             .unionByName(
                 rows.where(F.col("CustomerID").isNotNull())
                 .select(*day_country, F.lit("customer").alias("kind"), F.col("CustomerID").alias("key"))
                 .distinct()
-                .select("*", F.lit(None).cast("decimal(28,4)").alias("sales"), F.lit(None).cast("bigint").alias("quantity"))
+                .select("*", F.lit(None).cast(MONEY_SUM_TYPE).alias("sales"), F.lit(None).cast("bigint").alias("quantity"))
             )
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
@@ -93,7 +92,7 @@ def _daily_sales_batch(state_root: str):
                 partials.write.mode("overwrite").partitionBy("invoice_date", "batch_id").parquet(state_path)
         finally:
             rows.unpersist()
-        state = spark.read.parquet(state_path)
+        state = spark.read.schema(partials.schema).parquet(state_path)
         touched = state.where(F.col("batch_id") == batch_id).select("invoice_date").distinct()
         current = state.join(touched, "invoice_date", "left_semi")
         mart = current.groupBy(*day_country).agg(
@@ -170,46 +169,36 @@ def anomaly_counts(stream: DataFrame, output_path: str, checkpoint: str, availab
 
 
 def serve_requests(
-    spark: SparkSession,
-    requests_dir: str,
+    warehouse: Warehouse,
+    requests: DataFrame,
     lines: DataFrame,
     listing: DataFrame,
     answers_path: str,
-    fact_path: str,
-    checkpoint_root: str,
-    work_path: str,
+    checkpoint: str,
     available_now: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Answers arriving load requests and appends each successful request's rows, exactly once.
-
-    Two queries read the same request files. One writes the answers, the
-    other joins successful requests to the cleaned lines of their file and
-    appends those rows; both go to file sinks, whose logs make each request
-    answered and loaded once across restarts. Per-file counts and checks are
-    computed once, as a small static table, and joined to each micro-batch.
+    name: str = "requests",
+) -> StreamingQuery:
+    """Answers arriving load requests and appends each successful request's rows to the fact table.
+
+    Each micro-batch reads and checks only the files it asks for. Its answers and its rows
+    are kept under its number, so a batch that is replayed after a stop replaces them and
+    nothing is answered or loaded twice. A file that breaks a rule gets status 500 and does
+    not stop the others. ``name`` tells apart streams that load into one table.
     """
-    root = checkpoint_root.rstrip("/")
-    checks_path = f"{work_path.rstrip('/')}/checks-{uuid.uuid4().hex[:12]}"
-    check_lines(lines).write.parquet(checks_path)
-    checks = spark.read.parquet(checks_path)
-    per_file = checks.groupBy("source_file").agg(
-        F.sum("rows_raw").alias("rows_raw"), F.sum("rows_loaded").alias("rows_loaded"), F.sum("violations").alias("violations")
-    )
-    requests = spark.readStream.schema(REQUEST_SCHEMA).parquet(requests_dir)
-    answers = request_answers(requests, listing, per_file)
-    q_answers = _start(
-        answers.writeStream.format("parquet").outputMode("append").option("path", answers_path), f"{root}/answers", available_now
-    )
-    served = served_files(answers)
-    cleaned = clean_transactions(lines, keep=("source_file",))
-    rows = served.join(cleaned, "source_file").drop("request_id", "source_file")
-    q_rows = _start(
-        with_partition_date(enforce_fact_schema(rows))
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", fact_path)
-        .partitionBy("invoice_date"),
-        f"{root}/rows",
-        available_now,
-    )
-    return q_answers, q_rows
+
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        answers = serve_load_requests(warehouse, batch, lines, listing, load_id=f"{name}-{batch_id}")
+        with dynamic_partition_overwrite(warehouse.spark):
+            answers.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(answers_path)
+
+    return _start(requests.writeStream.foreachBatch(serve), checkpoint, available_now)
+
+
+def request_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Load requests as they arrive as Parquet files in ``folder``."""
+    return spark.readStream.schema(REQUEST_SCHEMA).parquet(folder)
+
+
+def read_answers(spark: SparkSession, answers_path: str) -> DataFrame:
+    """All answers given so far."""
+    return spark.read.schema(ANSWER_SCHEMA).parquet(answers_path).drop("batch_id")
