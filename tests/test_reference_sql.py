@@ -56,6 +56,10 @@ CASES = {
     "workbook_to_marts": "plans/workbook_to_marts.sql",
     "split_summary": "operators/split_summary.sql",
     "chart_series": "operators/chart_series.sql",
+    "customer_rfm": "operators/customer_rfm.sql",
+    "customer_retention": "operators/customer_retention.sql",
+    "product_sales_ranking": "operators/product_sales_ranking.sql",
+    "trace_cancellations": "operators/trace_cancellations.sql",
 }
 
 

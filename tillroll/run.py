@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, marts, masters, profiling, quality
+from tillroll.operators import cleaning, marts, masters, profiling, quality, shopping
 from tillroll.plans import landing as landing_plans
 from tillroll.session import new_work_folder, use_utc
 from tillroll.sources import landing as landing_io
@@ -252,6 +252,29 @@ def weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.weekday_report(marts.weekday_pattern(_facts(spark, data_dir)))
 
 
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recently, how often and for how much each known customer buys, scored from 1 to 5."""
+    return shopping.customer_rfm(_facts(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first purchase, how many of its customers buy again in each later month."""
+    return shopping.customer_retention(_sheet(spark, data_dir))
+
+
+def product_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes under their usual names, with sales, rank and cumulative share."""
+    return shopping.product_sales_ranking(_facts(spark, data_dir))
+
+
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products are bought together, as association rules over all invoices."""
+    return shopping.basket_rules(_facts(spark, data_dir))
+
+
+def trace_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancelled item with the customer's latest earlier purchase of that product."""
+    return shopping.trace_cancellations(_lines(spark, data_dir))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
