@@ -30,7 +30,7 @@ def test_exact_quartiles_match_numpy(spark, seed):
         "spread": [rng.gauss(0, 100) for _ in range(2500)],
         "single": [7.0],
     }
-    got = {r.column_name: (r.q25, r.q50, r.q75) for r in profiling.exact_quantiles(_values(spark, data), buckets=16).collect()}
+    got = {r.column_name: (r.q25, r.q50, r.q75) for r in profiling.exact_quantiles(_values(spark, data)).collect()}
     for name, vals in data.items():
         want = tuple(np.quantile(np.array(vals), [0.25, 0.5, 0.75], method="linear"))
         assert got[name] == pytest.approx(want, rel=1e-12, abs=1e-12)

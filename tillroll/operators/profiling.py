@@ -9,9 +9,10 @@ so absent values appear as nulls instead of missing rows.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.functions import (
     DECIMAL_PATTERN,
@@ -24,6 +25,7 @@ from tillroll.functions import (
     parse_invoice_time,
     percent_text,
 )
+from tillroll.operators.running import with_running_totals
 from tillroll.sources.tables import RAW_COLUMNS
 
 # Text and identifier columns described as categories.
@@ -31,8 +33,6 @@ CATEGORICAL_COLUMNS = ("InvoiceNo", "StockCode", "Description", "CustomerID", "C
 # Numeric columns described with moments and quartiles.
 NUMERIC_COLUMNS = ("Quantity", "UnitPrice")
 QUARTILES = (0.25, 0.5, 0.75)
-# Distinct values one ranking task handles when exact quantiles are computed.
-DISTINCT_VALUES_PER_BUCKET = 1_000_000
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -209,16 +209,6 @@ def _numeric_long(raw: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return _long(raw, columns, {c: parse_decimal(null_if_missing(c)) for c in columns}).where(F.col("value").isNotNull())
 
 
-def _moments(values: DataFrame) -> DataFrame:
-    return values.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-
-
 def _describe_frame(raw: DataFrame, columns: tuple[str, ...], stats: DataFrame) -> DataFrame:
     labels = _labels(_spark(raw), columns)
     return (
@@ -245,68 +235,35 @@ def value_counts(values: DataFrame) -> DataFrame:
     return values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def exact_quantiles(values: DataFrame, probabilities: tuple[float, ...] = QUARTILES, buckets: int = 256) -> DataFrame:
+def exact_quantiles(values: DataFrame, probabilities: tuple[float, ...] = QUARTILES) -> DataFrame:
     """Exact quantiles of (column_name, value) rows; see ``quantiles_from_counts``."""
-    return quantiles_from_counts(value_counts(values), probabilities, buckets)
+    return quantiles_from_counts(value_counts(values), probabilities)
 
 
-def quantiles_from_counts(counts: DataFrame, probabilities: tuple[float, ...] = QUARTILES, buckets: int = 256) -> DataFrame:
-    """Exact interpolated quantiles per ``column_name`` of (column_name, value) rows.
+def quantiles_from_counts(counts: DataFrame, probabilities: tuple[float, ...] = QUARTILES) -> DataFrame:
+    """Exact interpolated quantiles per ``column_name`` from (column_name, value, cnt) rows.
 
-    The p-quantile sits at position p·(n − 1) of the ascending values,
-    interpolating linearly between neighbours. Nothing is gathered in one
-    task: values are first counted (map-side), then the distinct values are
-    split into ``buckets`` ranges by a quantile sketch over the distinct
-    values, so each range holds about the same number of them. Range totals
-    give each range's starting rank, a window inside each range gives every
-    distinct value its rank span, and the target ranks are found by a join.
-    Takes the (column_name, value, cnt) counts; returns column_name and
-    one ``q<percent>`` column per probability.
+    The p-quantile sits at position p·(n − 1) of the ascending values, interpolating
+    linearly between neighbours. Running totals give every distinct value the ranks it
+    spans. Returns column_name and one ``q<percent>`` column per probability.
     """
-    splits = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy("column_name").agg(
-        F.percentile_approx("value", splits, 10000).alias("bounds"),
-        F.sum("cnt").alias("n"),
-    )
-    bucketed = counts.join(F.broadcast(bounds.select("column_name", "bounds")), "column_name").withColumn(
-        "bucket", F.size(F.filter("bounds", lambda b: b < F.col("value")))
-    )
-    bucket_totals = bucketed.groupBy("column_name", "bucket").agg(F.sum("cnt").alias("bucket_cnt"))
-    offsets = bucket_totals.withColumn(
-        "offset",
-        F.sum("bucket_cnt").over(Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("column_name", "bucket", F.coalesce("offset", F.lit(0)).alias("offset"))
-    within = Window.partitionBy("column_name", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        bucketed.join(F.broadcast(offsets), ["column_name", "bucket"])
-        .withColumn("rank_end", F.col("offset") + F.sum("cnt").over(within))
-        .withColumn("rank_start", F.col("rank_end") - F.col("cnt"))
-        .select("column_name", "value", "rank_start", "rank_end")
-    )
-    probs = F.array(*[F.lit(p) for p in probabilities])
-    targets = (
-        bounds.select("column_name", "n", F.explode(probs).alias("p"))
-        .withColumn("pos", F.col("p") * (F.col("n") - 1))
-        .withColumn("lo", F.floor("pos"))
-        .withColumn("hi", F.least(F.col("lo") + 1, F.col("n") - 1))
-        .withColumn("frac", F.col("pos") - F.col("lo"))
-    )
-    # Each target rank falls in exactly one value's span; look both neighbours up in one join.
-    wanted = targets.select("column_name", "p", "frac", F.explode(F.array(
-        F.struct(F.lit("lo").alias("side"), F.col("lo").alias("rank")),
-        F.struct(F.lit("hi").alias("side"), F.col("hi").alias("rank")),
-    )).alias("t")).select("column_name", "p", "frac", "t.side", "t.rank")
-    w = wanted.alias("w")
-    r = ranked.alias("r")
-    cond = (F.col("w.column_name") == F.col("r.column_name")) & (F.col("r.rank_start") <= F.col("w.rank")) & (F.col("w.rank") < F.col("r.rank_end"))
-    found = r.join(F.broadcast(w), cond).select(F.col("w.column_name").alias("column_name"), "w.p", "w.frac", "w.side", F.col("r.value").alias("value"))
-    per_p = found.groupBy("column_name", "p", "frac").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("value"))).alias("v_hi"),
-    )
-    q = per_p.withColumn("q", F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac"))
-    pivots = [F.max(F.when(F.col("p") == p, F.col("q"))).alias(f"q{int(round(p * 100))}") for p in probabilities]
-    return q.groupBy("column_name").agg(*pivots)
+    ranked = with_running_totals(counts, [F.col("column_name"), F.col("value")], upto="cnt")
+    earlier = Window.orderBy("column_name").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = counts.groupBy("column_name").agg(F.sum("cnt").alias("n"))
+    sizes = sizes.withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    spans = ranked.join(F.broadcast(sizes), "column_name").withColumn("end", F.col("upto") - F.col("start"))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("end") - F.col("cnt") <= rank) & (rank < F.col("end")), F.col("value")))
+
+    found, quantiles = [], []
+    for p in probabilities:
+        name = f"q{round(p * 100)}"
+        place = p * (F.col("n") - 1)
+        found += [value_at(F.floor(place)).alias(f"low_{name}"), value_at(F.ceil(place)).alias(f"high_{name}")]
+        low, high = F.col(f"low_{name}"), F.col(f"high_{name}")
+        quantiles.append((low + (high - low) * (place - F.floor(place))).alias(name))
+    return spans.groupBy("column_name", "n").agg(*found).select("column_name", *quantiles)
 
 
 def moments_from_counts(counts: DataFrame) -> DataFrame:
@@ -342,9 +299,7 @@ def describe_numeric(raw: DataFrame, columns: tuple[str, ...] = NUMERIC_COLUMNS)
 
     checkpoint_root(raw.sparkSession)
     counts = value_counts(_numeric_long(raw, columns)).checkpoint()
-    distinct = counts.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
-    buckets = int(min(65536, max(256, -(-distinct // DISTINCT_VALUES_PER_BUCKET))))
-    stats = moments_from_counts(counts).join(quantiles_from_counts(counts, buckets=buckets), "column_name", "left")
+    stats = moments_from_counts(counts).join(quantiles_from_counts(counts), "column_name", "left")
     return _describe_frame(raw, columns, stats)
 
 
@@ -368,62 +323,25 @@ def describe_numeric_approx(raw: DataFrame, columns: tuple[str, ...] = NUMERIC_C
     return _describe_frame(raw, columns, stats)
 
 
-_SKETCH_SCHEMA = T.StructType(
-    [
-        T.StructField("column_name", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("cnt", T.LongType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-
-
-def _partition_heavy_hitters(columns: tuple[str, ...], tokens: tuple[str, ...], error: float):
-    """Per task: exact value counts, keeping only values above error·n_task."""
-
-    def run(batches):
-        import pandas as pd
-
-        totals: dict[str, pd.Series] = {}
-        sizes = {c: 0 for c in columns}
-        for pdf in batches:
-            for c in columns:
-                s = pdf[c]
-                s = s[s.notna() & ~s.isin(tokens)]
-                sizes[c] += len(s)
-                vc = s.value_counts()
-                totals[c] = vc if c not in totals else totals[c].add(vc, fill_value=0)
-        for c in columns:
-            n = sizes[c]
-            vc = totals.get(c)
-            rows = [(c, None, 0, n)]
-            if vc is not None and n:
-                kept = vc[vc > error * n]
-                rows += [(c, str(v), int(k), 0) for v, k in kept.items()]
-            yield pd.DataFrame(rows, columns=["column_name", "value", "cnt", "n"])
-
-    return run
-
-
 def top_values_approx(raw: DataFrame, columns: tuple[str, ...] = CATEGORICAL_COLUMNS, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Frequent values per text column, with counts under-estimated by at most error·n.
-
-    Each task counts its own rows with pandas and keeps only values above
-    ``error`` times its row count, so it emits at most 1/``error`` values per
-    column whatever the data size. Summing the kept counts across tasks
-    under-counts a value by at most ``error``·n in total. Values with an
-    estimate of at least (support − error)·n are returned, which includes
-    every value with a true share of ``support`` or more.
-    """
-    from tillroll.functions import MISSING_TOKENS
+    """Frequent values per text column, with counts off by at most ``error`` of the column's n values.
 
-    sketches = raw.select(*columns).mapInPandas(_partition_heavy_hitters(columns, MISSING_TOKENS, error), _SKETCH_SCHEMA)
-    merged = sketches.groupBy("column_name", "value").agg(F.sum("cnt").alias("est"), F.sum("n").alias("n_part"))
-    totals = merged.where(F.col("value").isNull()).select("column_name", F.col("n_part").alias("n"))
-    found = merged.where(F.col("value").isNotNull()).join(F.broadcast(totals), "column_name")
+    One pass with a mergeable frequent-items sketch per column. Every value with a share
+    of ``support`` or more is returned, and none below ``support`` − ``error``.
+    """
+    # The sketch is off by at most 3.5 / tracked; a missing value may take one place.
+    tracked, k = ceil(3.5 / error), ceil(1 / (support - error)) + 1
+    values = raw.select(*[null_if_missing(c).alias(c) for c in columns])
+    sketches = values.agg(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.count(c).alias("n"), F.expr(f"approx_top_k({c}, {k}, {tracked})").alias("top")).alias(c)
+            for c in columns
+        ]
+    )
+    each = sketches.select(F.explode(F.array(*columns)).alias("c")).select("c.column_name", "c.n", F.explode("c.top").alias("t"))
     return (
-        found.where(F.col("est") >= (support - error) * F.col("n"))
-        .select("column_name", "value", F.col("est").cast("bigint").alias("est_count"))
+        each.where(F.col("t.item").isNotNull() & (F.col("t.count") >= (support - error / 2) * F.col("n")))
+        .select("column_name", F.col("t.item").alias("value"), F.col("t.count").cast("bigint").alias("est_count"))
         .orderBy("column_name", F.desc("est_count"), "value")
     )
 
