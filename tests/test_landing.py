@@ -6,9 +6,10 @@ import datetime as dt
 
 import pytest
 
-from tillroll.plans.landing import split_and_land
+from tillroll.plans.landing import load_landing_folder, split_and_land
 from tillroll.sources import landing
-from tests.builders import listing_frame, sheet_frame
+from tillroll.sources.warehouse import Warehouse
+from tests.builders import daily_file, lines_frame, listing_frame, sheet_frame
 
 
 def _sheet_rows():
@@ -126,3 +127,47 @@ def test_master_lists_are_single_csv_files_with_a_header(spark, workdir):
         assert len(parts) == 1
         with open(parts[0]) as fh:
             assert fh.readline().strip() in ("StockCode,Description", "Country")
+
+
+def _land_both_ways(spark, root):
+    # Made-up lines: one flat day, one day folder, and a flat day with a fractional quantity.
+    def line(invoice, text, quantity, at):
+        return (invoice, "007", text, quantity, at, "1.5", "5.0", "Norvale")
+
+    flat = [line("1", 'a "b",\nc ', "2", "2010-12-01 09:00:00"), line("C2", "x", "-1", "2010-12-01 09:00:00")]
+    bad = [line("3", "x", "1.5", "2010-12-02 09:00:00"), line("4", "x", "1", "2010-12-02 09:00:00")]
+    folder = [line("5", " é", "1", "2011-01-04 09:00:00"), line("6", "late", "1", "2011-01-03 09:00:00")]
+    for rows, day in ((flat, "2010-12-01"), (bad, "2010-12-02")):
+        landing.write_flat_csv(lines_frame(spark, rows, "").drop("source_file"), root, daily_file(day))
+    landing.write_landed_lines(lines_frame(spark, folder, daily_file("2011-01-04")), root)
+
+
+def test_a_landing_folder_of_both_layouts_loads_without_its_bad_day(spark, workdir):
+    _land_both_ways(spark, workdir)
+    warehouse = Warehouse(spark, f"{workdir}/warehouse")
+    report = [(str(r.file_date), r.rows_raw, r.rows_loaded, r.rejected) for r in load_landing_folder(warehouse, workdir).collect()]
+    assert report == [("2010-12-01", 2, 1, False), ("2010-12-02", 2, 0, True), ("2011-01-04", 2, 2, False)]
+    got = {(r.InvoiceNo, r.StockCode, r.Description, str(r.invoice_date)) for r in warehouse.facts.read().collect()}
+    assert got == {("1", "007", 'a "b",\nc ', "2010-12-01"), ("5", "007", " é", "2011-01-04"), ("6", "007", "late", "2011-01-03")}
+
+
+def test_one_day_loads_from_its_own_file(spark, workdir):
+    _land_both_ways(spark, workdir)
+    warehouse = Warehouse(spark, f"{workdir}/warehouse")
+    for day, rows in (("2010-12-01", 1), ("2011-01-04", 2)):
+        assert all(day in path for path in landing.read_landed_day(spark, workdir, day).inputFiles())
+        assert load_landing_folder(warehouse, workdir, day).first().rows_loaded == rows
+    with pytest.raises(FileNotFoundError):
+        load_landing_folder(warehouse, workdir, "2010-12-03")
+
+
+def test_flat_files_are_replaced_and_listed_with_their_records(spark, workdir):
+    _land_both_ways(spark, workdir)
+    one = lines_frame(spark, [("9", "1", "two\nlines", "1", "2010-12-02", "1", None, "N")], "").drop("source_file")
+    landing.write_flat_csv(one, workdir, daily_file("2010-12-02"))
+    landing.write_flat_csv(one.select("Country"), workdir, landing.COUNTRIES_PATH)
+    counts = {r.path: r.n_lines for r in landing.line_counts(spark, workdir).collect()}
+    assert counts[daily_file("2010-12-01")] == 2 and counts[daily_file("2010-12-02")] == 1 and counts[landing.COUNTRIES_PATH] == 1
+    sizes = {r.path: r.size_bytes for r in landing.list_landing(spark, workdir).collect()}
+    assert sizes[landing.COUNTRIES_PATH] == len("Country\nN\n")
+    assert landing.read_landed_day(spark, workdir, "2010-12-02").first().Description == "two\nlines"

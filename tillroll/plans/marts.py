@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions import money_sum, weekday_number
 from tillroll.operators.marts import chart_series
 from tillroll.sources.warehouse import FactTable
 
@@ -45,6 +47,24 @@ def register_mart_views_over(spark, source: str, daily_view: str = "v_daily_summ
     spark.sql(f"CREATE OR REPLACE TEMP VIEW {weekday_view} AS {WEEKDAY_PATTERN_VIEW.format(facts=source)}")
 
 
+def store_mart_views(facts: FactTable) -> None:
+    """Stores both marts as lasting views over the fact table, for every session of the catalog."""
+    for name, text in (("v_daily_summary", DAILY_SUMMARY_VIEW), ("v_weekday_pattern", WEEKDAY_PATTERN_VIEW)):
+        facts.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text.format(facts=facts.name)}")
+
+
+def compare_mart_views(spark: SparkSession) -> DataFrame:
+    """Per weekday, the sales that the stored weekday view gives beside those of the daily view."""
+    daily = (
+        spark.table("v_daily_summary")
+        .groupBy(weekday_number("invoice_date").alias("day_num"))
+        .agg(F.count_distinct("invoice_date").alias("n_dates"), money_sum("total_sales_amount").cast("double").alias("daily_sales"))
+    )
+    weekdays = spark.table("v_weekday_pattern").withColumnRenamed("total_sales_amount", "weekday_sales")
+    columns = ("day_num", "day_of_week", "weekday_sales", "transaction_count", "n_dates", "daily_sales")
+    return weekdays.join(daily, "day_num", "left").select(*columns).orderBy("day_num")
+
+
 def publish_marts(facts: FactTable, top_n: int = 10) -> DataFrame:
     """Registers the mart views and returns the three chart series (daily, weekday, country)."""
     facts.create_if_absent()

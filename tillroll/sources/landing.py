@@ -7,9 +7,9 @@ Layout written by this library under a landing root::
     raw/countries.csv/part-*.csv                        country master
 
 A day is a folder of part files rather than one file so that a large day is
-written and read by many tasks. Listings of other landing stores (one
-``transactions_YYYY-MM-DD.csv`` object per day) are classified by
-``classify_listing``.
+written and read by many tasks. Readers also take flat days, one
+``raw/transactions/transactions_YYYY-MM-DD.csv`` each, and both kinds may lie in
+one landing folder; ``write_flat_csv`` writes such files for stores that need them.
 
 CSV options keep text exact both ways: doubled quotes as the escape, quoted
 fields may hold newlines, and white space is never trimmed.
@@ -17,9 +17,11 @@ fields may hold newlines, and white space is never trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.functions import daily_file_date
 from tillroll.sources.tables import RAW_SCHEMA
@@ -72,19 +74,92 @@ def landing_manifest(listing: DataFrame) -> DataFrame:
     return classify_listing(listing).orderBy("path")
 
 
+def _landed_date(path: Column) -> Column:
+    """The day of a landed file, from its own name or from its folder's; null for other files."""
+    flat = daily_file_date(path, whole_path=False)
+    folder = F.regexp_extract(path, r"/invoice_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\z", 1)
+    return F.coalesce(flat, F.when(folder != "", folder).try_cast("date"))
+
+
 def read_landed_days(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Every landed day as raw text lines plus ``source_file`` and the folder's ``file_date``."""
+    """Every landed day, flat or a folder, as raw text lines plus ``source_file`` and ``file_date``.
+
+    CSV files without a real date in their path are no landed days and are left out.
+    """
     root = f"{landing_root.rstrip('/')}/{TRANSACTIONS_DIR}"
-    schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("invoice_date", T.DateType(), True)])
-    df = spark.read.options(**READ_OPTIONS).schema(schema).csv(root)
-    return df.select(*RAW_SCHEMA.fieldNames()[:8], F.col("_metadata.file_path").alias("source_file"), F.col("invoice_date").alias("file_date"))
+    reader = spark.read.options(**READ_OPTIONS, recursiveFileLookup="true", pathGlobFilter="{part-,transactions_}*.csv")
+    df = reader.schema(RAW_SCHEMA).csv(root).withColumn("source_file", F.col("_metadata.file_path"))
+    return df.withColumn("file_date", _landed_date(F.col("source_file"))).where(F.col("file_date").isNotNull())
 
 
 def read_landed_day(spark: SparkSession, landing_root: str, load_date: str) -> DataFrame:
-    """One landed day's lines; a missing day is an error."""
-    path = f"{landing_root.rstrip('/')}/{TRANSACTIONS_DIR}/invoice_date={load_date}"
-    df = spark.read.options(**READ_OPTIONS).schema(RAW_SCHEMA).csv(path)
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+    """One landed day's lines, read from its own file or folder only; a missing day is an error."""
+    root = landing_root.rstrip("/")
+    for path in (f"{root}/{daily_path(load_date)}", f"{root}/{TRANSACTIONS_DIR}/invoice_date={load_date}"):
+        try:
+            df = spark.read.options(**READ_OPTIONS).schema(RAW_SCHEMA).csv(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            return df.withColumn("source_file", F.col("_metadata.file_path"))
+    raise FileNotFoundError(f"no landed day {load_date} below {root}")
+
+
+def list_landing(spark: SparkSession, landing_root: str) -> DataFrame:
+    """(path, size_bytes, modified_at) of every file of a landing folder, paths from ``raw/`` on.
+
+    Only the listing is read, no content.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{landing_root.rstrip('/')}/raw")
+    return files.select(
+        _below_root(F.col("path")).alias("path"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")
+    )
+
+
+def _below_root(path: Column) -> Column:
+    """A file's path from its last ``/raw/`` on."""
+    return F.concat(F.lit("raw/"), F.substring_index(path, "/raw/", -1))
+
+
+def line_counts(spark: SparkSession, landing_root: str) -> DataFrame:
+    """(path, n_lines) of every landed CSV file with records; a line break inside a text starts none."""
+    options = READ_OPTIONS | {"enforceSchema": "true", "mode": "PERMISSIVE"}
+    reader = spark.read.options(**options, recursiveFileLookup="true", pathGlobFilter="*.csv")
+    lines = reader.schema(RAW_SCHEMA).csv(f"{landing_root.rstrip('/')}/raw")
+    return lines.groupBy(_below_root(F.col("_metadata.file_path")).alias("path")).agg(F.count("*").alias("n_lines"))
+
+
+def write_flat_csv(rows: DataFrame, landing_root: str, path: Column | str, order: tuple[str, ...] = ()) -> None:
+    """Writes ``rows`` as flat CSV files with a header, each row to the file that ``path`` names.
+
+    A column called ``_file`` may hold the path; it is not written.
+    A file that is there already is replaced, others stay. Each file is written by one
+    task, as its format demands, sorted by ``order`` with nulls last. Files are written
+    apart first and then moved, so readers never see half a file.
+    """
+    spark, root = rows.sparkSession, landing_root.rstrip("/")
+    stage = f"{root}/_stage-{uuid.uuid4().hex[:12]}"
+    path = F.lit(path) if isinstance(path, str) else path
+    named = rows.withColumn("_file", path).repartition("_file")
+    named = named.sortWithinPartitions("_file", *[F.asc_nulls_last(c) for c in order])
+    named.write.options(**CSV_OPTIONS).partitionBy("_file").csv(stage)
+    jvm = spark.sparkContext._jvm
+    hadoop, settings = jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    files = hadoop.Path(stage).getFileSystem(settings)
+    for folder in files.listStatus(hadoop.Path(stage)):
+        if not folder.isDirectory():
+            continue
+        relative = jvm.java.net.URLDecoder.decode(folder.getPath().getName().removeprefix("_file="), "UTF-8")
+        target = hadoop.Path(f"{root}/{relative}")
+        files.mkdirs(target.getParent())
+        for part in files.listStatus(folder.getPath()):
+            if part.getPath().getName().startswith("part-"):
+                overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+                overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+                context = hadoop.FileContext.getFileContext(target.toUri(), settings)
+                context.rename(files.makeQualified(part.getPath()), files.makeQualified(target), overwrite)
+    files.delete(hadoop.Path(stage), True)
 
 
 def _spread_by_day(out: DataFrame, files_per_day: int | None) -> DataFrame:
