@@ -230,6 +230,19 @@ def test_licences_of_lines_and_phrases(spark):
     assert got[5]["labels"] == ""
 
 
+def test_notices_wrapped_over_lines(spark):
+    rows = [
+        (1, "Redistribution and use in source and binary forms, with or without\n"
+            "modification, are permitted provided that the following conditions are met:"),
+        (2, " * This program is free software; you can redistribute it and/or modify\n"
+            " * it under the terms of the GNU General Public License as published by\n"),
+        (3, "Redistribution and use in source and binary forms,"),
+        (4, "with or without modification, are permitted"),
+    ]
+    got = {r["doc_id"]: r for r in licenses.license_labels(_documents(spark, rows)).collect()}
+    assert {i: (r["labels"], r["score"]) for i, r in got.items()} == {1: ("bsd", 1.0), 2: ("gpl", 1.0), 3: ("", 0.0), 4: ("", 0.0)}
+
+
 def test_the_prefix_filter_loses_no_notice():
     rng = random.Random(4)
     words = [f"w{i}" for i in range(30)]

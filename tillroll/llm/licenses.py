@@ -1,12 +1,13 @@
 """Find licence notices in texts.
 
 Two things are looked for: short phrases whose words stand next to each other, and
-notices that a line of text contains nearly whole. The second is an exact
-set-similarity join of all lines with the notice templates. The words of a template
-are put in order of how many lines of the corpus have them, rarest first. A line
-that contains a share t of n words must have one of the first n - ceil(t n) + 1, so
-only lines with such a word are looked at; they must also be long enough, and
-after the first shared word enough words must be left in the template.
+notices that a text contains nearly whole. The second is an exact set-similarity
+join of the notice templates with all windows of words somewhat longer than the
+longest template. Windows run across line feeds, as notices are often wrapped. The
+words of a template are put in order of how many lines of the corpus have them, rarest
+first. A window that contains a share t of n words must have one of the first
+n - ceil(t n) + 1, so only windows with such a word are looked at; they must also be
+long enough, and after the first shared word enough words must be left in the template.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from tillroll.llm.words import ASCII_MARKS, Words, alphabet, hash_words, slices,
 
 LETTERS = alphabet(ASCII_MARKS, lower=True)
 CONTAINMENT = 0.8
+# Words a window has beyond the longest notice: room for links, markup and comment signs.
+ROOM = 16
 PHRASES = {
     "mit": "under the mit license",
     "apache-2": "apache license version 2",
@@ -109,16 +112,26 @@ class _Notices:
             for term in own[: len(own) - needed + 1]:
                 self.by_word.setdefault(term, []).append(len(self.templates))
             self.templates.append((label, own, needed))
+        self.window = max((len(terms.of(text)) for _, text in notices), default=0) + ROOM
         self.prefix = np.zeros(len(counts) + 1, dtype=bool)
         self.prefix[list(self.by_word)] = True
 
-    def matches(self, line: set[int]) -> Iterator[tuple[str, float]]:
-        """Label and containment of each template that a line's words contain."""
-        for number in {n for term in line for n in self.by_word.get(term, ())}:
+    def windows(self, found: np.ndarray, words: Words) -> Iterator[tuple[int, int, int]]:
+        """Text, first and last word of each window to look at; it starts with a template's word."""
+        starts = np.flatnonzero(found < len(self.rank))
+        rare = np.flatnonzero(self.prefix[found])
+        text = np.searchsorted(words.firsts, starts, side="right") - 1
+        stops = np.minimum(starts + self.window, words.firsts[text + 1])
+        near = np.searchsorted(rare, starts) < np.searchsorted(rare, stops)
+        return zip(text[near].tolist(), starts[near].tolist(), stops[near].tolist(), strict=True)
+
+    def matches(self, window: set[int]) -> Iterator[tuple[str, float]]:
+        """Label and containment of each template that a window's words contain."""
+        for number in {n for term in window for n in self.by_word.get(term, ())}:
             label, own, needed = self.templates[number]
-            first = next(i for i, term in enumerate(own) if term in line)
-            if len(line) >= needed and len(own) - first >= needed:
-                shared = sum(term in line for term in own[first:])
+            first = next(i for i, term in enumerate(own) if term in window)
+            if len(window) >= needed and len(own) - first >= needed:
+                shared = sum(term in window for term in own[first:])
                 if shared >= needed:
                     yield label, shared / len(own)
 
@@ -145,7 +158,7 @@ def license_labels(
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``, the number of phrases and
     the first and last word where one starts (null without any); ``base_labels`` of
     the phrases, ``labels`` of phrases and notices, each sorted and joined by commas; and
-    ``score``, the highest share of a notice on one line, 1 for a phrase, else 0. A null
+    ``score``, the highest share of a notice in one window, 1 for a phrase, else 0. A null
     text has no words. Columns of these names are replaced.
     """
     added = "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double"
@@ -163,7 +176,7 @@ def license_labels(
         scores = np.zeros(batch.num_rows)
         for start, stop in slices(offsets):
             words = split_words(data, offsets[start : stop + 1], LETTERS)
-            found, text, lines = terms.find(words.hashes), words.text_of_word(), _lines(words)
+            found, text = terms.find(words.hashes), words.text_of_word()
             counts += words.counts().tolist()
             for label, phrase in wanted:
                 for at in _phrase_places(found, text, phrase).tolist():
@@ -171,9 +184,8 @@ def license_labels(
                     places.setdefault(row, []).append(at - int(words.firsts[text[at]]))
                     base.setdefault(row, set()).add(label)
                     scores[row] = 1.0
-            for line in np.unique(lines[templates.prefix[found]]).tolist():
-                first, last = np.searchsorted(lines, [line, line + 1])
-                row = start + int(text[first])
+            for own, first, last in templates.windows(found, words):
+                row = start + own
                 for label, share in templates.matches(set(found[first:last].tolist()) - {len(terms.hashes)}):
                     every.setdefault(row, set()).add(label)
                     scores[row] = max(scores[row], share)
