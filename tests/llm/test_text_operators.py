@@ -243,6 +243,33 @@ def test_notices_wrapped_over_lines(spark):
     assert {i: (r["labels"], r["score"]) for i, r in got.items()} == {1: ("bsd", 1.0), 2: ("gpl", 1.0), 3: ("", 0.0), 4: ("", 0.0)}
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Licensed under CC BY-SA 4.0.", "cc-by-sa"),
+        ("Released under the BSD License.", "bsd"),
+        ("Licensed under the Mozilla Public License, Version 2.0", "mpl-2"),
+        ("This work is licensed under the GNU General Public License, version 2.", "gpl-2"),
+        ("This work is licensed under the GNU General Public License v3.0", "gpl-3"),
+        ("This work is licensed under the GNU General Public License, version 2 or 3.", "gpl-2,gpl-3"),
+        ("This work is licensed under the GNU General Public License, version 2.\nIts images: CC BY-SA 3.0", "cc-by-sa,gpl-2"),
+        ("You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", ""),
+        ("Licensed under the Apache 2.0 License", "apache-2"),
+        ("Licensed under the Apache License, Version 1.1", ""),
+        ("Released under the BSD License. MIT is a university.", "bsd"),
+        ("Released under the MIT.", "mit"),
+        ("Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License.", "cc-by-nc"),
+    ],
+)
+def test_notices_that_differ_in_telling_words(text, labels):
+    terms = licenses._Terms([text for _, text, *_ in licenses.NOTICES])
+    notices = licenses._Notices(licenses.NOTICES, terms, np.zeros(len(terms.hashes)), licenses.CONTAINMENT)
+    words = split_words(*text_buffers(pa.array([text])), licenses.LETTERS)
+    found = set(terms.find(words.hashes).tolist()) - {len(terms.hashes)}
+    got = notices.matches(found, lambda: licenses._text(words, 0, len(words.starts)))
+    assert ",".join(sorted({label for label, _ in got})) == labels
+
+
 def test_the_prefix_filter_loses_no_notice():
     rng = random.Random(4)
     words = [f"w{i}" for i in range(30)]

@@ -8,11 +8,15 @@ words of a template are put in order of how many lines of the corpus have them,
 first. A window that contains a share t of n words must have one of the first
 n - ceil(t n) + 1, so only windows with such a word are looked at; they must also be
 long enough, and after the first shared word enough words must be left in the template.
+Notices of different licences can differ in one word only, so a window must also have
+the words that tell a template's licence from others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -32,22 +36,57 @@ PHRASES = {
     "apache-2": "apache license version 2",
     "cc-by-nc": "cc by nc",
 }
-# Opening or key sentences of public licence notices, with the label each stands for.
+
+
+def _named(name: str) -> str:
+    """A licence called by its name: "the MIT license", "under the terms of the MIT"."""
+    return rf"\b{name}( \S+){{0,3}} licen[cs]e\b|\bunder( the| terms| of| licen[cs]e| an?)* {name}\b"
+
+
+def _numbered(name: str, number: int) -> str:
+    """The first number after the name, or one joined to it by "or" or "and"."""
+    return rf"{name}( (?!under )[^ \d]+)*( [^ \d]*\d+( \d+)?( any)?( or| and)( version)?)* ?[^ \d]*{number}\b"
+
+
+# Not the Lesser, Library or Affero one, which have the same words around them.
+_GPL = r"\b(gnu|(?<!lesser )(?<!library )(?<!affero )general) public"
+# Opening or key sentences of public licence notices, with the label each stands for and
+# a pattern of the words that tell it from other licences.
 NOTICES = [
-    ("mit", "Released under the MIT License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa", "Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("mit", "Released under the MIT License.", _named("mit")),
+    (
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        r"\bcopy of this\b|\bthis software\b",
+    ),
+    ("apache-2", "Licensed under the Apache License, Version 2.0", _numbered(r"\bapache", 2)),
+    ("mpl-2", "Licensed under the Mozilla Public License, Version 2.0", _numbered(r"\bmozilla", 2)),
+    ("gpl-2", "This work is licensed under the GNU General Public License, version 2.", _numbered(_GPL, 2)),
+    ("gpl-3", "This work is licensed under the GNU General Public License, version 3.", _numbered(_GPL, 3)),
+    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License", _GPL),
+    ("bsd", "Released under the BSD License.", _named("bsd")),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0.", r"\b(cc|by) nc\b"),
+    (
+        "cc-by-nc",
+        "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License.",
+        r"\battribution non ?commercial\b",
+    ),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0.", r"\b(cc|by) sa\b"),
+    (
+        "cc-by-sa",
+        "Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.",
+        r"\battribution share ?alike\b",
+    ),
 ]
 
 
 def _words(text: str) -> list[bytes]:
-    raw = text.encode().lower().translate(bytes(32 if b in ASCII_MARKS else b for b in range(256)))
-    return raw.split()
+    return _split(text.encode())
+
+
+def _split(text: bytes) -> list[bytes]:
+    return text.lower().translate(bytes(32 if b in ASCII_MARKS else b for b in range(256))).split()
 
 
 class _Terms:
@@ -102,17 +141,17 @@ def line_counts(documents: DataFrame, terms: _Terms) -> np.ndarray:
 class _Notices:
     """Templates as word sets in order of frequency, found by the words of their prefixes."""
 
-    def __init__(self, notices: list[tuple[str, str]], terms: _Terms, counts: np.ndarray, least: float) -> None:
+    def __init__(self, notices: list[tuple[str, ...]], terms: _Terms, counts: np.ndarray, least: float) -> None:
         self.rank = np.lexsort((np.arange(len(counts)), counts)).argsort()
         self.templates = []
         self.by_word: dict[int, list[int]] = {}
-        for label, text in notices:
+        for label, text, *telling in notices:
             own = sorted(set(terms.of(text)), key=lambda t: self.rank[t])
             needed = ceil(least * len(own) - 1e-9)
             for term in own[: len(own) - needed + 1]:
                 self.by_word.setdefault(term, []).append(len(self.templates))
-            self.templates.append((label, own, needed))
-        self.window = max((len(terms.of(text)) for _, text in notices), default=0) + ROOM
+            self.templates.append((label, own, needed, re.compile("".join(telling))))
+        self.window = max((len(terms.of(text)) for _, text, *_ in notices), default=0) + ROOM
         self.prefix = np.zeros(len(counts) + 1, dtype=bool)
         self.prefix[list(self.by_word)] = True
 
@@ -125,17 +164,24 @@ class _Notices:
         near = np.searchsorted(rare, starts) < np.searchsorted(rare, stops)
         return zip(text[near].tolist(), starts[near].tolist(), stops[near].tolist(), strict=True)
 
-    def matches(self, window: set[int]) -> Iterator[tuple[str, float]]:
-        """Label and containment of each template that a window's words contain."""
+    def matches(self, window: set[int], text: Callable[[], str] = str) -> Iterator[tuple[str, float]]:
+        """Label and containment of each template that a window's words contain.
+
+        ``text`` gives the words in their order, for the templates with telling words.
+        """
         for number in {n for term in window for n in self.by_word.get(term, ())}:
-            label, own, needed = self.templates[number]
+            label, own, needed, telling = self.templates[number]
             first = next(i for i, term in enumerate(own) if term in window)
             if len(window) >= needed and len(own) - first >= needed:
                 shared = sum(term in window for term in own[first:])
-                if shared >= needed:
+                if shared >= needed and (not telling.pattern or telling.search(text())):
                     yield label, shared / len(own)
 
 
+def _text(words: Words, first: int, last: int) -> str:
+    return b" ".join(_split(words.data[words.starts[first] : words.ends[last - 1]].tobytes())).decode(errors="replace")
+
+
 def _phrase_places(found: np.ndarray, text: np.ndarray, phrase: list[int]) -> np.ndarray:
     size = len(found) - len(phrase) + 1
     if size <= 0:
@@ -149,7 +195,7 @@ def _phrase_places(found: np.ndarray, text: np.ndarray, phrase: list[int]) -> np
 def license_labels(
     documents: DataFrame,
     phrases: dict[str, str] = PHRASES,
-    notices: list[tuple[str, str]] = NOTICES,
+    notices: list[tuple[str, ...]] = NOTICES,
     containment: float = CONTAINMENT,
 ) -> DataFrame:
     """``documents`` (with ``text``) and what licences each text names.
@@ -159,11 +205,13 @@ def license_labels(
     the first and last word where one starts (null without any); ``base_labels`` of
     the phrases, ``labels`` of phrases and notices, each sorted and joined by commas; and
     ``score``, the highest share of a notice in one window, 1 for a phrase, else 0. A null
-    text has no words. Columns of these names are replaced.
+    text has no words. Columns of these names are replaced. Each notice has a label, a
+    template and, if it needs one, a pattern that the window's words must match, in lower
+    case and with single spaces between them.
     """
     added = "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double"
     documents = documents.drop(*(part.split()[0] for part in added.split(", ")))
-    terms = _Terms([*phrases.values(), *(text for _, text in notices)])
+    terms = _Terms([*phrases.values(), *(text for _, text, *_ in notices)])
     templates = _Notices(notices, terms, line_counts(documents, terms), containment)
     wanted = [(label, terms.of(phrase)) for label, phrase in phrases.items()]
 
@@ -186,7 +234,8 @@ def license_labels(
                     scores[row] = 1.0
             for own, first, last in templates.windows(found, words):
                 row = start + own
-                for label, share in templates.matches(set(found[first:last].tolist()) - {len(terms.hashes)}):
+                window = set(found[first:last].tolist()) - {len(terms.hashes)}
+                for label, share in templates.matches(window, partial(_text, words, first, last)):
                     every.setdefault(row, set()).add(label)
                     scores[row] = max(scores[row], share)
         rows = range(batch.num_rows)
