@@ -174,6 +174,17 @@ def test_benchmark_items_are_found_in_passages(spark):
     assert decontamination.contaminated(documents, benchmark.limit(0)).count() == 0
 
 
+def test_items_with_one_changed_word_are_found(spark):
+    """Wherever the word is, in a short answer too; the item is made up for the test."""
+    words = [f"term{i}" for i in range(40)]
+    item = " ".join(words) + "? Yes."
+    rows = [(i, item.replace(word, "changed", 1)) for i, word in enumerate(["term5", "term20", "term39", "Yes"])]
+    rows.append((9, " ".join(words[:30])))
+    benchmark = spark.createDataFrame([(1, item), (2, "Another item. No.")], "item_id bigint, text string")
+    got = decontamination.contaminated(_documents(spark, rows), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(0, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def test_wand_finds_what_scoring_every_item_finds():
     rng = random.Random(1)
     words = [f"w{i}" for i in range(60)]

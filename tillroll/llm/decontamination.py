@@ -6,8 +6,9 @@ weight whose terms the passage contains, so 1 means all of it. Block-max WAND
 retrieves every item whose score reaches the threshold: postings are in item
 order and in blocks with a known maximum, and an item is scored only if the
 maxima of the terms that can still meet it reach the threshold. What is
-retrieved is kept if both the question and the answer of the item overlap the
-passage in their word shingles.
+retrieved is kept if the item as a whole, or both its question and its answer,
+overlap the passage in their word shingles. An answer is often so short that one
+changed word leaves none of its shingles; the whole item still tells such a copy.
 """
 
 from __future__ import annotations
@@ -95,7 +96,7 @@ class ItemIndex:
         self.block_most = np.zeros((len(self.vocabulary), BLOCKS), dtype=np.float32)
         for term, postings in enumerate(self.postings):
             self.block_most[term, list(postings.blocks)] = list(postings.blocks.values())
-        parts = [question_and_answer(items[i][1]) for i in filled]
+        parts = [(*question_and_answer(items[i][1]), items[i][1]) for i in filled]
         self.parts = []
         for side in zip(*parts, strict=True):
             told = _words_of(list(side))
@@ -144,14 +145,14 @@ class ItemIndex:
             cursors = [c for c in cursors if c[0] != _END]
         return found
 
-    def overlaps(self, item: int, words: Words, first: int, last: int) -> tuple[float, float]:
-        """Shares of the question's and of the answer's shingles that the passage has."""
+    def overlaps(self, item: int, words: Words, first: int, last: int) -> tuple[float, float, float]:
+        """Shares of the question's, the answer's and the whole item's shingles that the passage has."""
         shares = []
         for shingles, lengths in zip(self.parts, self.part_lengths, strict=True):
             own = shingles[item]
             there = _shingles(words, first, last, min(SHINGLE_WORDS, max(lengths[item], 1)))
             shares.append(float(np.isin(own, there).mean()) if len(own) else 1.0)
-        return shares[0], shares[1]
+        return shares[0], shares[1], shares[2]
 
 
 def _passages(words: Words, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,8 +182,8 @@ def _matches(index: ItemIndex, words: Words, score: float, overlap: float) -> It
     for at in np.flatnonzero(bounds >= score - 1e-4).tolist():
         i = passage[starts[at]]
         for item, reached in index.search(terms[starts[at] : stops[at]].tolist(), score):
-            question, answer = index.overlaps(item, words, first[i], last[i])
-            if min(question, answer) >= overlap:
+            question, answer, whole = index.overlaps(item, words, first[i], last[i])
+            if max(min(question, answer), whole) >= overlap:
                 yield int(text[i]), index.ids[item], reached, question, answer
 
 
