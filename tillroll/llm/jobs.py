@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontamination, language, licenses, nearest, quality, simhash, substrings
+from tillroll.llm import bpe, decontamination, filter_audit, language, licenses, nearest, quality, simhash, substrings
 from tillroll.llm.frames import map_batches, table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -94,3 +94,11 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each document reads, and whether to keep it."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
     return quality.score(documents, quality.fit(documents)).drop("text")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order of the filters."""
+    documents = table(spark, data_dir, "documents").select(F.col("lang").alias("part"), F.col("doc_id").alias("id"), "text")
+    labels = table(spark, data_dir, "labels")
+    marks = labels.select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit(documents, marks)
