@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontamination, filter_audit, language, licenses, nearest, quality, simhash, substrings
-from tillroll.llm.frames import map_batches, table
+from tillroll.llm import bpe, decontamination, filter_audit, language, licenses, nearest, quality, simhash, substrings, toxicity
+from tillroll.llm.frames import map_batches, stored, table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -102,3 +102,18 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels")
     marks = labels.select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
     return filter_audit.audit(documents, marks)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str, most_labelled: int = toxicity.MOST_TEXTS) -> DataFrame:
+    """How toxic every document is, learned from about ``most_labelled`` of two thirds of the labelled ones.
+
+    ``held_out`` marks the third, by checksum of the id, that nothing was learned from.
+    """
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isNotNull())
+    marks = toxicity.share(labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")), "doc_id", most_labelled)
+    labelled = stored(documents.join(F.broadcast(marks), "doc_id").select("text", "toxic"), "labelled-texts")
+    scored = toxicity.score(documents, toxicity.fit(labelled))
+    score = F.col("toxicity").alias("score")
+    return scored.select("doc_id", held_out.alias("held_out"), score, (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))

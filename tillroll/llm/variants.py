@@ -19,6 +19,7 @@ from tillroll.llm.frames import map_batches, stored
 from tillroll.llm.words import slices, text_buffers
 
 SYMBOLS = "012345"
+LONG_WORD = 64
 # Lower-case ASCII letters and U+00C0 to U+00FF, whose first byte in UTF-8 is 0xC3.
 LETTERS = "".join(map(chr, [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)]))
 _LATIN_LEAD = 0xC3
@@ -92,18 +93,38 @@ def _neighbourhood(reduced: str) -> Column:
     )
 
 
+def _halves(word: str) -> Column:
+    """Keys of a long word's halves: of two words one edit apart, one half is the same.
+
+    The halves are those of the shorter word of a pair, so each word has keys for its own
+    length and for one letter less.
+    """
+    keys = []
+    for length in (F.length(word), F.length(word) - 1):
+        half = F.floor(length / 2).cast("int")
+        keys += [F.concat_ws(" ", length, F.md5(F.left(word, half))), F.concat_ws(" ", length, half, F.md5(F.right(word, length - half)))]
+    return F.array(*keys)
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """(word, other, n, other_n): each pair of ``words`` (word, n) that is exactly one edit apart, once.
 
     An edit inserts, deletes or replaces one code point. Words are to be distinct and
-    made of ``LETTERS``.
+    made of ``LETTERS``. As a neighbourhood grows with the square of a word's length, words
+    of over ``LONG_WORD`` letters meet by their halves instead.
     """
-    known = words.select("word", "n", _reduced("word").alias("reduced"))
+    near = F.levenshtein("word", "other", 1) == 1
+    columns = ("word", "other", "n", "other_n")
+    known = words.where(F.length("word") <= LONG_WORD).select("word", "n", _reduced("word").alias("reduced"))
     sent = known.withColumn("form", F.explode(_neighbourhood("reduced")))
     met = known.select(F.col("reduced").alias("form"), F.col("word").alias("other"), F.col("n").alias("other_n"))
     once = (F.col("reduced") != F.col("form")) | (F.col("word") < F.col("other"))
-    near = F.levenshtein("word", "other", 1) == 1
-    return sent.join(met, "form").where(once & near).select("word", "other", "n", "other_n")
+    short = sent.join(met, "form").where(once & near).select(*columns)
+    halves = words.where(F.length("word") >= LONG_WORD).select("word", "n", F.explode(_halves("word")).alias("half"))
+    others = halves.select("half", F.col("word").alias("other"), F.col("n").alias("other_n"))
+    one_is_long = F.greatest(F.length("word"), F.length("other")) > LONG_WORD
+    long = halves.join(others, "half").where((F.col("word") < F.col("other")) & one_is_long & near)
+    return short.unionByName(long.select(*columns).distinct())
 
 
 def _with_roots(forms: DataFrame) -> DataFrame:
