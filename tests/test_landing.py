@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans.landing import load_landing_folder, split_and_land
 from tillroll.sources import landing
@@ -171,3 +173,55 @@ def test_flat_files_are_replaced_and_listed_with_their_records(spark, workdir):
     sizes = {r.path: r.size_bytes for r in landing.list_landing(spark, workdir).collect()}
     assert sizes[landing.COUNTRIES_PATH] == len("Country\nN\n")
     assert landing.read_landed_day(spark, workdir, "2010-12-02").first().Description == "two\nlines"
+
+
+def test_each_file_is_read_by_its_own_header_and_bad_ones_are_rejected_alone(spark, workdir):
+    # Made-up files; the customer number has 40 digits.
+    number = "1234567890" * 4
+    head = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+    good = "1,007,a,2,{day} 09:00:00,1.5,5.0,Norvale"
+    files = {
+        "2010-12-01": ["Country,CustomerID,UnitPrice,InvoiceDate,Quantity,Description,StockCode,InvoiceNo", f'"N, ""x""",{number}.7,1.5,2010-12-01 09:00:00,2,"two\nlines",007,1'],
+        "2010-12-02": ["InvoiceNo,StockCode,Quantity,InvoiceDate,UnitPrice,CustomerID,Country,Till", "1,007,2,2010-12-02 09:00:00,1.5,,Norvale,9"],
+        "2010-12-03": ["InvoiceNo,StockCode,Description,InvoiceDate,UnitPrice,CustomerID,Country", "1,007,a,2010-12-03 09:00:00,1.5,5.0,Norvale"],
+        "2010-12-04": [head, good.format(day="2010-12-04"), '1,"a,b",3,4,5,6,7,8,'],
+        "2010-12-05": [head, good.format(day="2010-12-05"), '1,"a,b,c,d","e ""f"" g",1,2010-12-05,2'],
+        "2010-12-06": [head, good.format(day="2010-12-06").replace("5.0", "none")],
+        "2010-12-07": [head],
+        "2010-12-08": [head.replace(",Quantity", "")],
+        "2010-12-09": ["\ufeff" + head.replace("Country", '"Country"') + "\r", good.format(day="2010-12-09")],
+    }
+    folder = Path(workdir, "raw", "transactions")
+    folder.mkdir(parents=True)
+    for day, lines in files.items():
+        (folder / f"transactions_{day}.csv").write_text("\n".join(lines) + "\n", encoding="utf-8", newline="")
+    warehouse = Warehouse(spark, f"{workdir}/warehouse")
+    report = {str(r.file_date)[-2:]: tuple(r)[1:] for r in load_landing_folder(warehouse, workdir).collect()}
+    assert report == {
+        "01": (1, 1, 3.0, False, None),
+        "02": (1, 1, 3.0, False, None),
+        "03": (1, 0, 0.0, True, "no_Quantity"),
+        "04": (2, 0, 0.0, True, "more_values_than_columns"),
+        # A record with too few values has no country.
+        "05": (2, 0, 0.0, True, "null_Country"),
+        "06": (1, 0, 0.0, True, "bad_CustomerID"),
+        "07": (0, 0, 0.0, False, None),
+        "08": (0, 0, 0.0, True, "no_Quantity"),
+        "09": (1, 1, 3.0, False, None),
+    }
+    got = {str(r.invoice_date)[-2:]: (r.StockCode, r.Description, r.CustomerID, r.Country) for r in warehouse.facts.read().collect()}
+    assert got == {"01": ("007", "two\nlines", number, 'N, "x"'), "02": ("007", None, None, "Norvale"), "09": ("007", "a", "5", "Norvale")}
+
+
+def test_flat_files_stay_whole_and_empty_lists_get_a_header(spark, workdir):
+    rows = spark.range(7).select(F.col("id").cast("string").alias("InvoiceNo"), F.lit("a/b c.csv").alias("_file"))
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    try:
+        landing.write_flat_csv(rows, workdir, F.col("_file"))
+        landing.write_flat_csv(rows.drop("_file"), workdir, "list.csv", ("InvoiceNo",))
+        landing.write_flat_csv(rows.drop("_file").where("false"), workdir, "none.csv", ("InvoiceNo",))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    texts = [Path(workdir, name).read_text() for name in ("a/b c.csv", "list.csv", "none.csv")]
+    assert sorted(texts[0].split()) == sorted(["InvoiceNo", *"0123456"])
+    assert texts[1:] == ["InvoiceNo\n0\n1\n2\n3\n4\n5\n6\n", "InvoiceNo\n"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tillroll.operators import marts
@@ -258,3 +260,32 @@ def test_workbook_country_named_like_a_missing_value_survives(spark, workdir):
 
     row = ("1", "10", "MUG", 2, dt.datetime(2010, 12, 1, 9), 1.5, 10001.0, "NA")
     assert [r.Country for r in workbook_to_marts(sheet_frame(spark, [row]), workdir).collect()] == ["NA"]
+
+
+def test_a_load_reads_its_lines_once_and_leaves_no_stage(spark, workdir):
+    wh = _warehouse(spark, workdir)
+    path = f"{workdir}/lines"
+    _lines(spark).write.parquet(path)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    lines = spark.read.parquet(path)
+    loading.backfill(wh, lines.mapInArrow(counted, lines.schema), _listing(spark)).collect()
+    assert reads.value == lines.count()
+    assert [p.name for p in Path(f"{workdir}/wh/transactions_staged").iterdir()] == []
+    assert Warehouse(spark, f"{workdir}/wh").facts.create_if_absent().read().count() == 5
+
+
+def test_a_rejected_load_changes_nothing(spark, workdir):
+    wh = _warehouse(spark, workdir, [fact_row("1", 1, 1.0, f"{DAY1} 08:00:00")])
+    before = _table(wh)
+    bad = lines_frame(spark, [("9", None, "MUG", "1", f"{DAY1} 09:00:00", "1.5", None, "Norvale", daily_file(DAY1))])
+    for load in (loading.backfill, loading.full_refresh):
+        with pytest.raises(loading.LoadRejected):
+            load(wh, _lines(spark).unionByName(bad), _listing(spark))
+    assert _table(wh) == before
+    assert [p.name for p in Path(f"{workdir}/wh/transactions_staged").iterdir()] == []

@@ -6,6 +6,7 @@ from tillroll.functions.parse import (
     INTEGER_PATTERN,
     TIMESTAMP_PATTERN,
     customer_id_text,
+    customer_number,
     is_cancellation,
     parse_decimal,
     parse_invoice_time,
@@ -33,6 +34,7 @@ __all__ = [
     "INTEGER_PATTERN",
     "TIMESTAMP_PATTERN",
     "customer_id_text",
+    "customer_number",
     "is_cancellation",
     "parse_decimal",
     "parse_invoice_time",

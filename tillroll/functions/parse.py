@@ -53,25 +53,33 @@ def is_cancellation(c: Column | str, prefix: str = "C") -> Column:
     return F.coalesce(_col(c).startswith(prefix), F.lit(False))
 
 
+def customer_number(c: Column | str) -> Column:
+    """The number a text holds, as integer text truncated toward zero; null when it is no number.
+
+    Digits are cut as text, so numbers of any length keep all of them.
+    """
+    c = _col(c)
+    before_point = F.ltrim(F.substring_index(c, ".", 1), F.lit("+-"))
+    # With an exponent, the point moves by so many places.
+    exponent = F.regexp_extract(c, r"[eE](.+)", 1).try_cast("int")
+    mantissa = F.ltrim(F.regexp_extract(c, r"^([^eE]+)", 1), F.lit("+-"))
+    places = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    moved = F.when(places > 0, F.rpad(F.replace(mantissa, F.lit(".")), places, F.lit("0"))).otherwise(F.lit(""))
+    finite = F.abs(c.try_cast("double")) < F.lit(float("inf"))
+    digits = F.ltrim(F.when(~c.rlike("[eE]"), before_point).when(finite, moved), F.lit("0"))
+    signed = F.when(digits == "", F.lit("0")).when(c.startswith("-"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    return F.when(c.rlike(DECIMAL_PATTERN), signed)
+
+
 def customer_id_text(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """Customer number as integer text, truncated toward zero ('10023.0' -> '10023').
 
-    Missing values stay null. Text that is not a number, or one of more than 38
-    digits, raises, so a bad identifier never turns into a guest or into another
-    customer silently.
+    Missing values stay null. Text that is not a number raises, so a bad identifier never
+    turns into a guest silently.
     """
     c = null_if_missing(_col(c), tokens)
-    digits = F.substring_index(c, ".", 1)
-    whole = F.when(digits.isin("", "+", "-"), F.lit("0")).otherwise(digits).try_cast("decimal(38,0)")
-    scaled = c.try_cast("decimal(38,16)")
-    truncated = F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled)).cast("decimal(38,0)")
-    number = F.when(c.rlike("[eE]"), truncated).otherwise(whole)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(
-            F.when(c.rlike(DECIMAL_PATTERN), number).cast("string"),
-            F.raise_error(F.concat(F.lit("CustomerID is not a number: "), c)).cast("string"),
-        )
-    )
+    wrong = F.raise_error(F.concat(F.lit("CustomerID is not a number: "), c)).cast("string")
+    return F.when(c.isNotNull(), F.coalesce(customer_number(c), wrong))
 
 
 def whole_quantity(qty: Column) -> Column:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import (
     MISSING_TOKENS,
     customer_id_text,
+    customer_number,
     is_cancellation,
     null_if_missing,
     parse_decimal,
@@ -161,6 +162,44 @@ def violation_reason() -> Column:
     )
 
 
+def outcomes(lines: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
+    """Every landed line in fact-table shape, with what becomes of it; nothing is dropped and nothing fails.
+
+    Beside the fact columns stand ``source_file``, ``dropped`` (the first cleaning rule the
+    line fails, null when it is kept) and ``violation`` (the ``fault`` that a line already
+    has, else the first fact-table rule a kept line breaks). Only kept lines have an
+    ``invoice_date``.
+    """
+    if "fault" not in lines.columns:
+        lines = lines.withColumn("fault", F.lit(None).cast("string"))
+    parsed = _parsed(lines, tokens).withColumn("dropped", reject_reason())
+    kept, number = F.col("dropped").isNull(), customer_number("CustomerID")
+    typed = parsed.select(
+        "InvoiceNo",
+        "StockCode",
+        "Description",
+        F.when(F.col("_qty") == F.floor("_qty"), F.col("_qty").cast("bigint")).alias("Quantity"),
+        F.col("_ts").alias("InvoiceDate"),
+        F.col("_price").alias("UnitPrice"),
+        number.alias("CustomerID"),
+        "Country",
+        (F.col("_qty") * F.col("_price")).alias("sales_amount"),
+        F.when(kept, F.to_date("_ts")).alias("invoice_date"),
+        "source_file",
+        "dropped",
+        "fault",
+        (F.col("CustomerID").isNotNull() & number.isNull()).alias("_no_number"),
+    )
+    broken = (
+        F.when(F.col("InvoiceNo").isNull(), F.lit("null_InvoiceNo"))
+        .when(F.col("StockCode").isNull(), F.lit("null_StockCode"))
+        .when(F.col("Country").isNull(), F.lit("null_Country"))
+        .when(F.col("Quantity").isNull(), F.lit("fractional_Quantity"))
+        .when(F.col("_no_number"), F.lit("bad_CustomerID"))
+    )
+    return typed.withColumn("violation", F.coalesce("fault", F.when(F.col("dropped").isNull(), broken))).drop("fault", "_no_number")
+
+
 def validate_fact_rows(raw: DataFrame) -> DataFrame:
     """Cleaned rows the fact table must reject, with the first rule each breaks."""
     lenient = clean_lenient(raw)

@@ -1,15 +1,13 @@
 """Loading landed lines into the day-partitioned fact table.
 
-Every load follows the same two-pass shape:
+A load reads and parses its lines once:
 
-1. **Check pass.** One aggregation over the lines to load, grouped by landed
-   file and line date, counts raw, kept and violating lines. Its result is a
-   small table (files × dates) written beside the warehouse; the job reads
-   the violation total from it and fails before writing anything when a
-   cleaned row breaks a fact-table rule.
-2. **Write pass.** The lines are cleaned again (a narrow projection, no
-   shuffle) and inserted, each row into the partition of its own date, so a
-   late line lands in an earlier day.
+1. **Stage.** All lines are cleaned and written beside the fact table, each with what
+   becomes of it: kept, dropped by a cleaning rule, or breaking a fact-table rule.
+2. **Check.** A small table (files x dates) is counted from the staged columns. The job
+   fails here, with the fact table untouched, when a kept line breaks a rule.
+3. **Publish.** The staged partitions are moved into the table, a late line's to its own,
+   earlier day. Loads that replace others write the staged rows instead.
 
 Reports (per file, per request) are built from the small check table, never
 by collecting fact rows.
@@ -19,20 +17,22 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
     MISSING_TOKENS,
+    customer_number,
     daily_file_date,
     is_cancellation,
+    money_sum,
     null_if_missing,
     parse_decimal,
     parse_invoice_time,
 )
-from tillroll.operators.cleaning import clean_transactions, enforce_fact_schema, rejected_lines, with_partition_date
+from tillroll.operators.cleaning import clean_transactions, enforce_fact_schema, outcomes, rejected_lines, with_partition_date
 from tillroll.sources.landing import daily_files, daily_path
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import StagedLoad, Warehouse
 
 
 class LoadRejected(ValueError):
@@ -56,7 +56,7 @@ def check_lines(lines: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> D
         | nulled["StockCode"].isNull()
         | nulled["Country"].isNull()
         | (qty != F.floor(qty))
-        | (nulled["CustomerID"].isNotNull() & parse_decimal(nulled["CustomerID"]).isNull())
+        | (nulled["CustomerID"].isNotNull() & customer_number(nulled["CustomerID"]).isNull())
     )
     marked = lines.select(
         "source_file",
@@ -71,6 +71,45 @@ def check_lines(lines: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> D
     )
 
 
+def stage_lines(
+    warehouse: Warehouse, lines: DataFrame, load_id: Column | None = None, tokens: tuple[str, ...] = MISSING_TOKENS
+) -> tuple[StagedLoad, DataFrame]:
+    """Cleans and stages lines, and counts them per (source_file, line_date) from the stage.
+
+    ``line_date`` is null for dropped lines. Lines may carry a ``fault`` found on reading
+    them, which counts as a violation. Without a ``load_id`` they make one new load.
+    """
+    facts = warehouse.facts.create_if_absent()
+    typed = outcomes(lines, tokens)
+    load = F.lit(f"load-{uuid.uuid4().hex[:12]}") if load_id is None else load_id
+    staged = facts.stage(typed.withColumn("load_id", load))
+    counts = staged.read().groupBy("source_file", F.col("invoice_date").alias("line_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows_raw"),
+        F.count_if(F.col("dropped").isNull()).cast("bigint").alias("rows_loaded"),
+        F.count("violation").cast("bigint").alias("violations"),
+        F.min("violation").alias("reason"),
+        money_sum(F.when(F.col("dropped").isNull(), F.col("sales_amount"))).alias("sales"),
+    )
+    path = work_path_for(warehouse, "load-checks")
+    counts.write.parquet(path)
+    return staged, warehouse.spark.read.schema(counts.schema).parquet(path)
+
+
+def check_whole(staged: StagedLoad, checks: DataFrame, what: str) -> None:
+    """Drops the stage and fails if any staged line breaks a fact-table rule."""
+    try:
+        fail_on_violations(checks, what)
+    except LoadRejected:
+        staged.drop()
+        raise
+
+
+def publish_whole(staged: StagedLoad, checks: DataFrame, what: str) -> None:
+    """Publishes a staged load, or fails with the table unchanged if a line breaks a fact-table rule."""
+    check_whole(staged, checks, what)
+    staged.publish()
+
+
 def store_checks(lines: DataFrame, work_path: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """The check pass, stored as a small table so reports and validation read it, not the lines."""
     check_lines(lines, tokens).write.parquet(work_path)
@@ -122,11 +161,8 @@ def backfill(warehouse: Warehouse, lines: DataFrame, listing: DataFrame) -> Data
     Existing rows stay, so dates loaded before are doubled. All files are
     validated before any row is appended.
     """
-    facts = warehouse.facts.create_if_absent()
-    landed = landed_lines(lines, listing)
-    checks = store_checks(landed, work_path_for(warehouse, "backfill-checks"))
-    fail_on_violations(checks, "backfill")
-    facts.append(fact_rows(landed))
+    staged, checks = stage_lines(warehouse, landed_lines(lines, listing))
+    publish_whole(staged, checks, "backfill")
     files = daily_files(listing).select(F.col("path").alias("source_file"), F.col("file_date").alias("load_date"))
     report = files.join(_per_file(checks), "source_file", "left")
     return report.select(
@@ -148,11 +184,8 @@ def load_day(warehouse: Warehouse, lines: DataFrame, listing: DataFrame, load_da
     path = daily_path(load_date)
     if listing.where(F.col("path") == path).limit(1).count() == 0:
         raise FileNotFoundError(f"no landed file {path}")
-    facts = warehouse.facts.create_if_absent()
-    day_lines = lines.where(F.col("source_file") == path)
-    checks = store_checks(day_lines, work_path_for(warehouse, f"load-{load_date}"))
-    fail_on_violations(checks, f"load of {load_date}")
-    facts.append(fact_rows(day_lines))
+    staged, checks = stage_lines(warehouse, lines.where(F.col("source_file") == path))
+    publish_whole(staged, checks, f"load of {load_date}")
     totals = checks.agg(F.sum("rows_raw").alias("r"), F.sum("rows_loaded").alias("l")).first()
     return spark.createDataFrame(
         [(load_date, int(totals["r"] or 0), int(totals["l"] or 0))],
@@ -166,12 +199,11 @@ def full_refresh(warehouse: Warehouse, lines: DataFrame, listing: DataFrame) ->
     Validation runs before anything is deleted. The overwrite is a single
     insert that replaces all partitions.
     """
-    facts = warehouse.facts.create_if_absent()
-    landed = landed_lines(lines, listing)
-    checks = store_checks(landed, work_path_for(warehouse, "refresh-checks"))
-    fail_on_violations(checks, "full refresh")
-    facts.overwrite_all(fact_rows(landed))
-    return facts.read()
+    staged, checks = stage_lines(warehouse, landed_lines(lines, listing))
+    check_whole(staged, checks, "full refresh")
+    warehouse.facts.overwrite_all(staged.rows())
+    staged.drop()
+    return warehouse.facts.read()
 
 
 def restart_backfill(warehouse: Warehouse, lines: DataFrame, listing: DataFrame) -> DataFrame:
@@ -187,10 +219,10 @@ def restart_backfill(warehouse: Warehouse, lines: DataFrame, listing: DataFrame)
     done = loads.select(F.col("invoice_date").alias("file_date")).union(loaded).distinct()
     pending = daily_files(listing).join(done, "file_date", "left_anti").select(F.col("path").alias("source_file"))
     todo = lines.join(pending, "source_file", "left_semi")
-    checks = store_checks(todo, work_path_for(warehouse, "restart-checks"))
-    fail_on_violations(checks, "restarted backfill")
-    rows = with_partition_date(enforce_fact_schema(clean_transactions(todo, keep=("source_file",))))
-    facts.append(rows.withColumn("load_id", F.concat(F.lit(prefix), daily_file_date("source_file").cast("string"))))
+    staged, checks = stage_lines(warehouse, todo, F.concat(F.lit(prefix), daily_file_date("source_file").cast("string")))
+    check_whole(staged, checks, "restarted backfill")
+    facts.append(staged.rows())
+    staged.drop()
     return facts.read()
 
 
@@ -204,12 +236,11 @@ def reload_day(warehouse: Warehouse, lines: DataFrame, listing: DataFrame, load_
     path = daily_path(load_date)
     if listing.where(F.col("path") == path).limit(1).count() == 0:
         raise FileNotFoundError(f"no landed file {path}")
-    facts = warehouse.facts.create_if_absent()
-    day_lines = lines.where(F.col("source_file") == path)
-    checks = store_checks(day_lines, work_path_for(warehouse, f"reload-{load_date}"))
-    fail_on_violations(checks, f"reload of {load_date}")
-    facts.replace_day(load_date, fact_rows(day_lines), f"reload-{load_date}")
-    return facts.read()
+    staged, checks = stage_lines(warehouse, lines.where(F.col("source_file") == path))
+    check_whole(staged, checks, f"reload of {load_date}")
+    warehouse.facts.replace_day(load_date, staged.rows(), f"reload-{load_date}")
+    staged.drop()
+    return warehouse.facts.read()
 
 
 def parse_request(body_col: str = "body") -> dict:
@@ -310,10 +341,8 @@ def materialize_daily_summary(warehouse: Warehouse, lines: DataFrame, listing: D
 
     facts = warehouse.facts.create_if_absent()
     mart = warehouse.daily_mart.create_if_absent()
-    landed = landed_lines(lines, listing)
-    checks = store_checks(landed, work_path_for(warehouse, "mart-checks"))
-    fail_on_violations(checks, "load before mart refresh")
-    facts.append(fact_rows(landed))
+    staged, checks = stage_lines(warehouse, landed_lines(lines, listing))
+    publish_whole(staged, checks, "load before mart refresh")
     touched = _touched_dates(checks)
     if mart.read().isEmpty():
         mart.overwrite_all(daily_summary(facts.read(), ordered=False))

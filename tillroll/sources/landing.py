@@ -18,18 +18,23 @@ fields may hold newlines, and white space is never trimmed.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions import daily_file_date
-from tillroll.sources.tables import RAW_SCHEMA
+from tillroll.sources.files import Files
+from tillroll.sources.tables import LANDED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 TRANSACTIONS_DIR = "raw/transactions"
 PRODUCTS_PATH = "raw/products.csv"
 COUNTRIES_PATH = "raw/countries.csv"
 MASTER_PATHS = (PRODUCTS_PATH, COUNTRIES_PATH)
+# Columns that a landed file may lack.
+OPTIONAL_COLUMNS = ("Description",)
 
 CSV_OPTIONS = {
     "header": "true",
@@ -106,6 +111,67 @@ def read_landed_day(spark: SparkSession, landing_root: str, load_date: str) -> D
     raise FileNotFoundError(f"no landed day {load_date} below {root}")
 
 
+def _headers(spark: SparkSession, *paths: str) -> DataFrame:
+    """(source_file, header) with the first line of every landed CSV file."""
+    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="{part-,transactions_}*.csv")
+    lines = reader.text(list(paths)).where(F.col("_metadata.file_block_start") == 0)
+    placed = lines.select(F.col("_metadata.file_path").alias("source_file"), "value", F.monotonically_increasing_id().alias("place"))
+    return placed.groupBy("source_file").agg(F.min_by("value", "place").alias("header"))
+
+
+def _lines_under(spark: SparkSession, names: list[str], paths: list[str]) -> DataFrame:
+    """The lines of files that share a header, with the first fault each file or line has."""
+    places = [f"_{i}" for i in range(len(names))]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*places, "_malformed")])
+    options = READ_OPTIONS | {"enforceSchema": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
+    lines = spark.read.options(**options).schema(schema).csv(paths)
+    # A record with too few values is malformed to Spark too; here its last columns are null.
+    values = 1 + F.regexp_count(F.regexp_replace("_malformed", '"[^"]*"', ""), F.lit(","))
+    fault = F.when(F.col("_malformed").isNotNull() & (values > len(names)), F.lit("more_values_than_columns"))
+    columns = [F.col(f"_{names.index(c)}") if c in names else F.lit(None).cast("string") for c in RAW_COLUMNS]
+    return lines.select(
+        *[column.alias(name) for column, name in zip(columns, RAW_COLUMNS, strict=True)],
+        F.col("_metadata.file_path").alias("source_file"),
+        fault.alias("fault"),
+    )
+
+
+def read_uneven_days(spark: SparkSession, landing_root: str, load_date: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The landed files and their lines, each file read by its own header; nothing here fails a read.
+
+    Files come as (source_file, file_date, fault), also those without lines; lines as raw
+    text with source_file, file_date and fault. Columns may stand in any order and others
+    may stand among them. Only ``OPTIONAL_COLUMNS`` may be absent, and are null then. Files
+    that share a header are read in one scan. A ``load_date`` reads that day alone and is an
+    error if it was not landed.
+    """
+    root = f"{landing_root.rstrip('/')}/{TRANSACTIONS_DIR}"
+    # One row for each file, like Spark's own listing of them.
+    found = (_headers(spark, *_day_paths(spark, landing_root, load_date)) if load_date else _headers(spark, root)).collect()
+    sharing: dict[str, list[str]] = {}
+    for row in found:
+        sharing.setdefault(row["header"].lstrip("\ufeff").rstrip("\r"), []).append(row["source_file"])
+    files, lines = [], [spark.createDataFrame([], T.StructType(LANDED_SCHEMA.fields + [T.StructField("fault", T.StringType())]))]
+    for header, paths in sharing.items():
+        names = [name.strip('"') for name in header.split(",")]
+        lacking = [c for c in RAW_COLUMNS if c not in names and c not in OPTIONAL_COLUMNS]
+        fault = f"no_{lacking[0]}" if lacking else None
+        files += [(path, fault) for path in paths]
+        lines.append(_lines_under(spark, names, paths).withColumn("fault", F.coalesce(F.lit(fault), "fault")))
+    listed = spark.createDataFrame(files, "source_file string, fault string")
+    dated = [frame.withColumn("file_date", _landed_date(F.col("source_file"))) for frame in (listed, union_days(lines))]
+    return dated[0].where(F.col("file_date").isNotNull()), dated[1].where(F.col("file_date").isNotNull())
+
+
+def _day_paths(spark: SparkSession, landing_root: str, load_date: str) -> list[str]:
+    root = landing_root.rstrip("/")
+    places = (f"{root}/{daily_path(load_date)}", f"{root}/{TRANSACTIONS_DIR}/invoice_date={load_date}")
+    files = Files(spark, root)
+    if found := [path for path in places if files.exists(path)]:
+        return found[:1]
+    raise FileNotFoundError(f"no landed day {load_date} below {root}")
+
+
 def list_landing(spark: SparkSession, landing_root: str) -> DataFrame:
     """(path, size_bytes, modified_at) of every file of a landing folder, paths from ``raw/`` on.
 
@@ -133,33 +199,30 @@ def line_counts(spark: SparkSession, landing_root: str) -> DataFrame:
 def write_flat_csv(rows: DataFrame, landing_root: str, path: Column | str, order: tuple[str, ...] = ()) -> None:
     """Writes ``rows`` as flat CSV files with a header, each row to the file that ``path`` names.
 
-    A column called ``_file`` may hold the path; it is not written.
+    A column called ``_file`` may hold the path; it is not written. A path given as text
+    gets a file even if there are no rows.
     A file that is there already is replaced, others stay. Each file is written by one
     task, as its format demands, sorted by ``order`` with nulls last. Files are written
     apart first and then moved, so readers never see half a file.
     """
     spark, root = rows.sparkSession, landing_root.rstrip("/")
     stage = f"{root}/_stage-{uuid.uuid4().hex[:12]}"
-    path = F.lit(path) if isinstance(path, str) else path
-    named = rows.withColumn("_file", path).repartition("_file")
-    named = named.sortWithinPartitions("_file", *[F.asc_nulls_last(c) for c in order])
-    named.write.options(**CSV_OPTIONS).partitionBy("_file").csv(stage)
-    jvm = spark.sparkContext._jvm
-    hadoop, settings = jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
-    files = hadoop.Path(stage).getFileSystem(settings)
-    for folder in files.listStatus(hadoop.Path(stage)):
-        if not folder.isDirectory():
-            continue
-        relative = jvm.java.net.URLDecoder.decode(folder.getPath().getName().removeprefix("_file="), "UTF-8")
-        target = hadoop.Path(f"{root}/{relative}")
-        files.mkdirs(target.getParent())
-        for part in files.listStatus(folder.getPath()):
-            if part.getPath().getName().startswith("part-"):
-                overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
-                overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
-                context = hadoop.FileContext.getFileContext(target.toUri(), settings)
-                context.rename(files.makeQualified(part.getPath()), files.makeQualified(target), overwrite)
-    files.delete(hadoop.Path(stage), True)
+    sorting = [F.asc_nulls_last(c) for c in order]
+    # A file must not be split, whatever the session says of large ones.
+    options = CSV_OPTIONS | {"maxRecordsPerFile": "0"}
+    files = Files(spark, root)
+    if isinstance(path, str):
+        one = rows.repartition(1)
+        (one.sortWithinPartitions(*sorting) if order else one).write.options(**options).csv(stage)
+        written = {path: stage}
+    else:
+        named = rows.withColumn("_file", path).repartition("_file").sortWithinPartitions("_file", *sorting)
+        named.write.options(**options).partitionBy("_file").csv(stage)
+        written = {unquote(folder.rpartition("/_file=")[2]): folder for folder in files.folders(stage)}
+    for name, folder in written.items():
+        (part,) = files.parts(folder)
+        files.replace(part, f"{root}/{name}")
+    files.delete(stage)
 
 
 def _spread_by_day(out: DataFrame, files_per_day: int | None) -> DataFrame:
@@ -213,7 +276,7 @@ def write_master_csv(master: DataFrame, landing_root: str, relative_path: str) -
     """Writes a sorted master list as one CSV with a header, replacing the old one.
 
     A master holds one row per distinct key, so a single ordered file is
-    kept; the sort itself is range-partitioned.
+    kept, which one task writes.
     """
     master.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{landing_root.rstrip('/')}/{relative_path}")
 

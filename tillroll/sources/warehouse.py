@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.sources.files import Files
 from tillroll.sources.tables import FACT_SCHEMA
 
 DAILY_MART_SCHEMA = T.StructType(
@@ -169,6 +170,58 @@ class FactTable(PartitionedTable):
         self.overwrite_partitions(others)
 
 
+    def stage(self, rows: DataFrame) -> "StagedLoad":
+        """Writes ``rows`` beside the table, laid out like it, where readers of the table don't see them.
+
+        Columns the table lacks are kept in the stage. Rows without an ``invoice_date`` are
+        staged too, but never get into the table.
+        """
+        folder = f"{self.location}_staged/{uuid.uuid4().hex[:12]}"
+        own = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.stored.fields]
+        extra = [c for c in rows.columns if c not in self.stored.fieldNames()]
+        staged = rows.select(*extra, *own).hint("rebalance", "invoice_date")
+        staged.write.partitionBy(*self.level_names).parquet(folder)
+        return StagedLoad(self, folder, T.StructType([rows.schema[c] for c in extra] + self.stored.fields))
+
+
+class StagedLoad:
+    """Rows written once and checked before they become part of the fact table."""
+
+    def __init__(self, table: FactTable, folder: str, schema: T.StructType):
+        self.table, self.folder, self.schema = table, folder, schema
+
+    def read(self) -> DataFrame:
+        """All staged rows, with the columns that the table lacks."""
+        return self.table.spark.read.schema(self.schema).parquet(self.folder)
+
+    def rows(self) -> DataFrame:
+        """The staged rows that belong in the table, with their load."""
+        return self.read().where(F.col("invoice_date").isNotNull()).select(*self.table.stored.fieldNames())
+
+    def publish(self, loads: set[str] | None = None) -> None:
+        """Moves the staged partitions into the table, those of ``loads`` only if given, and drops the rest.
+
+        Files are moved, not written again. The loads must be new to the table. Each
+        partition appears in the table as a whole.
+        """
+        files, added = Files(self.table.spark, self.folder), []
+        for day in files.folders(self.folder):
+            date = day.rpartition("=")[2]
+            for folder in files.folders(day) if date[0].isdigit() else ():
+                load = folder.rpartition("=")[2]
+                if loads is None or load in loads:
+                    files.move(folder, f"{self.table.location}/invoice_date={date}/load_id={load}")
+                    added.append(f"PARTITION (invoice_date = DATE'{date}', load_id = '{load}')")
+        if added:
+            self.table.spark.sql(f"ALTER TABLE {self.table.name} ADD IF NOT EXISTS {' '.join(added)}")
+            self.table.spark.catalog.refreshTable(self.table.name)
+        self.drop()
+
+    def drop(self) -> None:
+        """Deletes the stage; the table stays as it is."""
+        Files(self.table.spark, self.folder).delete(self.folder)
+
+
 class DailyMartTable(PartitionedTable):
     """The stored daily sales mart, partitioned by ``invoice_date``."""
 
