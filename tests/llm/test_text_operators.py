@@ -185,6 +185,33 @@ def test_items_with_one_changed_word_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(0, 1), (1, 1), (2, 1), (3, 1)]
 
 
+def test_results_do_not_depend_on_how_the_benchmark_is_split(spark):
+    """Made-up items with words in common, each edited in a few places."""
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(80)]
+    items = [(i, " ".join(rng.choices(words, k=rng.randint(12, 30))) + "? Yes it is.") for i in range(30)]
+    rows = [(i, text.replace(rng.choice(text.split()), "other").replace(text.split()[3], "changed")) for i, text in items]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = [decontamination.contaminated(_documents(spark, rows), benchmark, items_per_index=n).collect() for n in (50_000, 8)]
+    one, split = ({(r["doc_id"], r["item_id"]): round(r["score"], 9) for r in rows} for rows in found)
+    assert one == split and 0 < len(one) and min(one.values()) < 1
+
+
+def test_short_items_do_not_match_by_chance(spark):
+    """Made-up items; a short answer counts only after its question."""
+    items = [(1, "Paris."), (2, "Why? No."), (3, "Where does the long night train end? Rome."), (4, "What is it? The old red mill near town.")]
+    rows = [
+        (1, "They met in Paris, and no one knows why it rained."),
+        (2, "Where does the long night train end? The answer is Rome, as all know."),
+        (3, "Rome is far. " + "filler " * 30 + "Where does the long night train end?"),
+        (4, "What is it " + "filler " * 30 + "the old red mill near town"),
+        (5, "so what is it? The old red mill near town!"),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    got = decontamination.contaminated(_documents(spark, rows), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(2, 3), (5, 4)]
+
+
 def test_wand_finds_what_scoring_every_item_finds():
     rng = random.Random(1)
     words = [f"w{i}" for i in range(60)]
@@ -258,13 +285,21 @@ def test_notices_wrapped_over_lines(spark):
     ("text", "labels"),
     [
         ("Licensed under CC BY-SA 4.0.", "cc-by-sa"),
+        ("Licensed under CC BY 4.0.", "cc-by"),
+        ("// SPDX-License-Identifier: MIT", "mit"),
+        ("# SPDX-License-Identifier: Apache-2.0", "apache-2"),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "gpl-2"),
+        ("Licensed under the GPLv2", "gpl-2"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.", "mpl-2"),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted", "isc"),
+        ("you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense version 2.1", "lgpl"),
         ("Released under the BSD License.", "bsd"),
         ("Licensed under the Mozilla Public License, Version 2.0", "mpl-2"),
         ("This work is licensed under the GNU General Public License, version 2.", "gpl-2"),
         ("This work is licensed under the GNU General Public License v3.0", "gpl-3"),
         ("This work is licensed under the GNU General Public License, version 2 or 3.", "gpl-2,gpl-3"),
         ("This work is licensed under the GNU General Public License, version 2.\nIts images: CC BY-SA 3.0", "cc-by-sa,gpl-2"),
-        ("You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", ""),
+        ("You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", "lgpl"),
         ("Licensed under the Apache 2.0 License", "apache-2"),
         ("Licensed under the Apache License, Version 1.1", ""),
         ("Released under the BSD License. MIT is a university.", "bsd"),

@@ -9,12 +9,15 @@ maxima of the terms that can still meet it reach the threshold. What is
 retrieved is kept if the item as a whole, or both its question and its answer,
 overlap the passage in their word shingles. An answer is often so short that one
 changed word leaves none of its shingles; the whole item still tells such a copy.
+Words as few as those stand in many texts by chance, so a short question or answer counts
+only where the answer follows the question.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import map_batches
+from tillroll.llm.frames import map_batches, stored
 from tillroll.llm.words import ASCII_MARKS, Words, alphabet, slices, split_words, text_buffers
 
 LETTERS = alphabet(ASCII_MARKS, lower=True)
@@ -34,6 +37,8 @@ SHINGLE_WORDS = 5
 ITEMS_PER_INDEX = 50_000
 # Blocks of items whose maxima are known; they grow with the benchmark.
 BLOCKS = 64
+# Most words between a question and its short answer.
+ROOM = 16
 K1, B = 1.2, 0.75
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 _END = 1 << 60
@@ -65,24 +70,52 @@ class Postings:
     blocks: dict[int, float]
 
 
+@dataclass
+class Benchmark:
+    """Figures of a whole benchmark that the index of a part of it needs."""
+
+    items: int
+    mean_length: float
+    longest: int
+    holders: dict[int, int]
+
+
+def item_words(items: DataFrame) -> DataFrame:
+    """(part, terms, length) for ``items`` (part, text) long enough to tell: hashes of each one's different words."""
+
+    def change(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = split_words(*text_buffers(batch.column(1)), LETTERS)
+        rows = [np.unique(words.hashes[a:b]) for a, b in zip(words.firsts, words.firsts[1:], strict=False)]
+        told = np.flatnonzero(words.counts() >= SHINGLE_WORDS)
+        terms = pa.array([rows[row].view(np.int64) for row in told], pa.list_(pa.int64()))
+        columns = [batch.column(0).take(pa.array(told)), terms, pa.array(words.counts()[told], pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["part", "terms", "length"])
+
+    return map_batches(items.select("part", "text"), change, "part int, terms array<bigint>, length bigint")
+
+
 class ItemIndex:
-    """BM25 index of benchmark items (id, text)."""
+    """BM25 index of benchmark items (id, text) with at least ``SHINGLE_WORDS`` words."""
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    def __init__(self, items: list[tuple[int, str]], benchmark: Benchmark | None = None) -> None:
+        """``benchmark`` tells of the whole that ``items`` are a part of; by default they are all of it."""
         words = _words_of([text for _, text in items])
-        filled = np.flatnonzero(words.counts())
+        filled = np.flatnonzero(words.counts() >= SHINGLE_WORDS)
         self.ids = [items[i][0] for i in filled]
         lengths = words.counts()[filled]
-        self.longest = int(lengths.max(initial=1))
         self.block_items = max(4, -(-len(filled) // BLOCKS))
         self.vocabulary = np.unique(words.hashes)
         weights: list[dict[int, float]] = []
         terms = np.searchsorted(self.vocabulary, words.hashes)
         counted = [np.unique(terms[words.firsts[i] : words.firsts[i + 1]], return_counts=True) for i in filled]
-        holders = np.bincount(np.concatenate([t for t, _ in counted]) if counted else np.zeros(0, int), minlength=1)
-        rarity = np.log(1 + (len(filled) - holders + 0.5) / (holders + 0.5))
+        if benchmark is None:
+            held = Counter(term for own, _ in counted for term in self.vocabulary[own].view(np.int64).tolist())
+            benchmark = Benchmark(len(filled), lengths.mean() if len(filled) else 1.0, int(lengths.max(initial=1)), held)
+        self.longest = benchmark.longest
+        holders = np.array([benchmark.holders.get(term, 0) for term in self.vocabulary.view(np.int64).tolist()])
+        rarity = np.log(1 + (benchmark.items - holders + 0.5) / (holders + 0.5))
         for (own, times), length in zip(counted, lengths, strict=True):
-            weight = rarity[own] * times * (K1 + 1) / (times + K1 * (1 - B + B * length / lengths.mean()))
+            weight = rarity[own] * times * (K1 + 1) / (times + K1 * (1 - B + B * length / benchmark.mean_length))
             weights.append(dict(zip(own.tolist(), (weight / weight.sum()).tolist(), strict=True)))
         self.postings = [Postings([], [], 0.0, {}) for _ in self.vocabulary]
         for number, own in enumerate(weights):
@@ -101,7 +134,35 @@ class ItemIndex:
         for side in zip(*parts, strict=True):
             told = _words_of(list(side))
             self.parts.append([_shingles(told, told.firsts[i], told.firsts[i + 1]) for i in range(len(side))])
+        self.ends = [self._end_and_answer(question, answer) for question, answer, _ in parts]
         self.part_lengths = [_words_of(list(side)).counts().tolist() for side in zip(*parts, strict=True)]
+        self.short = [min(lengths) < SHINGLE_WORDS for lengths in zip(*self.part_lengths, strict=True)]
+
+    @staticmethod
+    def _end_and_answer(question: str, answer: str) -> tuple[tuple[int, np.uint64], ...]:
+        """Length and hash of the question's last words and of the answer's first ones."""
+        out = []
+        for text, at_end in ((question, True), (answer, False)):
+            words = _words_of([text])
+            length = min(SHINGLE_WORDS, len(words.hashes))
+            place = len(words.hashes) - length if at_end else 0
+            out.append((length, words.window_hashes(length, np.array([place]))[0] if length else np.uint64(0)))
+        return tuple(out)
+
+    def _in_order(self, item: int, words: Words, first: int, last: int) -> bool:
+        """Whether the answer begins within ``ROOM`` words after the question ends."""
+        ends = []
+        for length, own in self.ends[item]:
+            ends.append(np.flatnonzero(words.window_hashes(length, np.arange(first, last - length + 1)) == own))
+        stops = ends[0] + self.ends[item][0][0]
+        near = np.searchsorted(ends[1], stops)
+        return bool((near < np.searchsorted(ends[1], stops + ROOM, side="right")).any())
+
+    def holds(self, item: int, words: Words, first: int, last: int, least: float) -> tuple[float, float] | None:
+        """Overlaps of question and answer if the passage has the item, else nothing."""
+        question, answer, whole = self.overlaps(item, words, first, last)
+        both = min(question, answer) >= least and (not self.short[item] or self._in_order(item, words, first, last))
+        return (question, answer) if both or whole >= least else None
 
     def terms(self, hashes: np.ndarray) -> np.ndarray:
         """The term number of each word; one past the last for words of no item."""
@@ -182,9 +243,9 @@ def _matches(index: ItemIndex, words: Words, score: float, overlap: float) -> It
     for at in np.flatnonzero(bounds >= score - 1e-4).tolist():
         i = passage[starts[at]]
         for item, reached in index.search(terms[starts[at] : stops[at]].tolist(), score):
-            question, answer, whole = index.overlaps(item, words, first[i], last[i])
-            if max(min(question, answer), whole) >= overlap:
-                yield int(text[i]), index.ids[item], reached, question, answer
+            told = index.holds(item, words, first[i], last[i], overlap)
+            if told:
+                yield int(text[i]), index.ids[item], reached, *told
 
 
 def contaminated(
@@ -198,19 +259,26 @@ def contaminated(
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text. Of several
     passages with the same item, the one with the highest score is told. Null texts
-    and texts without words hold nothing and are held by nothing. The index has at
-    most ``items_per_index`` items; each further part of a larger benchmark has its own
-    term weights.
+    and texts without words hold nothing. Items of fewer than ``SHINGLE_WORDS`` words
+    say nothing of where they come from and are held by nothing. An index has at most
+    about ``items_per_index`` items; results don't depend on it.
     """
     spark = documents.sparkSession
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
     parts = max(1, -(-items.count() // items_per_index))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).cast("int"))
+    told = stored(item_words(items), "item-words")
+    figures = told.agg(F.count("*"), F.avg("length"), F.max("length")).first()
+    terms = told.select("part", F.explode("terms").alias("term"))
+    holders = terms.distinct().join(terms.groupBy("term").count(), "term")
     schema = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
     rows = documents.select("doc_id", "text")
     out = None
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        shared = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in own.collect()]))
+        own = items.where(F.col("part") == part).select("item_id", "text")
+        held = {r["term"]: r["count"] for r in holders.where(F.col("part") == part).collect()}
+        whole = Benchmark(figures[0], figures[1] or 1.0, figures[2] or 1, held)
+        shared = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in own.collect()], whole))
 
         def change(batch: pa.RecordBatch, shared=shared) -> Iterator[pa.RecordBatch]:
             data, offsets = text_buffers(batch.column(1))
@@ -230,6 +298,10 @@ def contaminated(
             )
 
         found = map_batches(rows, change, schema)
+        if parts > 1:
+            # The driver and the tasks hold one index at a time.
+            found = stored(found, "held-items")
+            shared.unpersist()
         out = found if out is None else out.unionByName(found)
     return out
 

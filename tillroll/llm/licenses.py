@@ -31,6 +31,7 @@ LETTERS = alphabet(ASCII_MARKS, lower=True)
 CONTAINMENT = 0.8
 # Words a window has beyond the longest notice: room for links, markup and comment signs.
 ROOM = 16
+CONTEXT = 2
 PHRASES = {
     "mit": "under the mit license",
     "apache-2": "apache license version 2",
@@ -50,6 +51,21 @@ def _numbered(name: str, number: int) -> str:
 
 # Not the Lesser, Library or Affero one, which have the same words around them.
 _GPL = r"\b(gnu|(?<!lesser )(?<!library )(?<!affero )general) public"
+_LGPL = r"\b(lesser|library) general public"
+# Licence identifiers as their words stand in source files after "SPDX-License-Identifier:".
+IDENTIFIERS = {
+    "mit": "MIT",
+    "apache-2": "Apache-2.0",
+    "mpl-2": "MPL-2.0",
+    "gpl-2": "GPL-2.0",
+    "gpl-3": "GPL-3.0",
+    "lgpl-2": "LGPL-2.1",
+    "lgpl-3": "LGPL-3.0",
+    "isc": "ISC",
+    "cc-by": "CC-BY-4.0",
+    "cc-by-sa": "CC-BY-SA-4.0",
+    "cc-by-nc": "CC-BY-NC-4.0",
+}
 # Opening or key sentences of public licence notices, with the label each stands for and
 # a pattern of the words that tell it from other licences.
 NOTICES = [
@@ -78,6 +94,18 @@ NOTICES = [
         "Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.",
         r"\battribution share ?alike\b",
     ),
+    ("cc-by", "Licensed under CC BY 4.0.", r"\bcc by \d"),
+    ("cc-by", "Licensed under the Creative Commons Attribution 4.0 International License.", r"\battribution \d"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", _numbered(r"\bmozilla", 2)),
+    ("gpl-2", "Licensed under the GPLv2", r"\bgplv2\b"),
+    ("gpl-3", "Licensed under the GPLv3", r"\bgplv3\b"),
+    ("lgpl", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", _LGPL),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee", r"\bwithout fee\b"),
+    *[
+        (label, f"SPDX-License-Identifier: {name}", rf"\bidentifier {re.sub('[-.]', ' ', name.lower())}\b")
+        for label, name in IDENTIFIERS.items()
+    ],
+    ("bsd", "SPDX-License-Identifier: BSD-3-Clause", r"\bidentifier bsd \d clause\b"),
 ]
 
 
@@ -179,6 +207,8 @@ class _Notices:
 
 
 def _text(words: Words, first: int, last: int) -> str:
+    """The words of a window, and up to ``CONTEXT`` of its text before it: "lesser" may stand there."""
+    first = max(first - CONTEXT, int(words.firsts[np.searchsorted(words.firsts, first, side="right") - 1]))
     return b" ".join(_split(words.data[words.starts[first] : words.ends[last - 1]].tobytes())).decode(errors="replace")
 
 

@@ -26,6 +26,8 @@ HASH_SEED = 42
 # Fingerprints compared in one place; more that share a block's value are split
 # into parts, and each pair of parts is compared in a place of its own.
 PLACE_ROWS = 200_000
+# Rows of whole places that a task compares at once.
+PIECE_ROWS = 200_000
 # Node pairs that go down the trie at once.
 NODE_PAIRS = 1 << 20
 _BYTE_BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
@@ -122,24 +124,37 @@ def trie_groups(bits: np.ndarray, starts: np.ndarray, ends: np.ndarray, most_bit
     return labels
 
 
+def _whole_places(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of rows sorted by place, in pieces of about ``PIECE_ROWS`` that cut no place."""
+    waiting: list[list[np.ndarray]] = []
+    rows = 0
+    for batch in batches:
+        waiting.append([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        rows += batch.num_rows
+        if rows >= PIECE_ROWS and waiting[0][0][0] != waiting[-1][0][-1]:
+            columns = [np.concatenate(parts) for parts in zip(*waiting, strict=True)]
+            cut = np.searchsorted(columns[0], columns[0][-1])
+            yield [column[:cut] for column in columns]
+            waiting, rows = [[column[cut:] for column in columns]], len(columns[0]) - cut
+    if rows:
+        yield [np.concatenate(parts) for parts in zip(*waiting, strict=True)]
+
+
 def _place_links(most_bits: int):
-    """Links of the fingerprints (place, bits, doc_id) of one partition."""
+    """Links of the fingerprints (place, bits, doc_id) of one partition, which is sorted by place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [[c.to_numpy(zero_copy_only=False) for c in b.columns] for b in batches if b.num_rows]
-        if not rows:
-            return
-        place, bits, docs = (np.concatenate(x) for x in zip(*rows, strict=True))
-        bits = bits.view(np.uint64)
-        order = np.lexsort((bits, place))
-        place, bits, docs = place[order], bits[order], docs[order]
-        starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-        labels = trie_groups(bits, starts, np.r_[starts[1:], len(place)], most_bits)
-        least = docs.copy()
-        np.minimum.at(least, labels, docs)
-        roots = least[labels]
-        linked = docs != roots
-        yield pa.RecordBatch.from_arrays([pa.array(docs[linked]), pa.array(roots[linked])], ["node", "root"])
+        for place, bits, docs in _whole_places(batch for batch in batches if batch.num_rows):
+            bits = bits.view(np.uint64)
+            order = np.lexsort((bits, place))
+            place, bits, docs = place[order], bits[order], docs[order]
+            starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+            labels = trie_groups(bits, starts, np.r_[starts[1:], len(place)], most_bits)
+            least = docs.copy()
+            np.minimum.at(least, labels, docs)
+            roots = least[labels]
+            linked = docs != roots
+            yield pa.RecordBatch.from_arrays([pa.array(docs[linked]), pa.array(roots[linked])], ["node", "root"])
 
     return run
 
@@ -176,7 +191,7 @@ def near_duplicate_groups(
     """
     prints = stored(fingerprints(documents.where(F.col("doc_id").isNotNull()), shingle_words), "fingerprints")
     distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
-    places = _places(distinct, most_bits, place_rows).repartition("place")
+    places = _places(distinct, most_bits, place_rows).repartition("place").sortWithinPartitions("place")
     links = places.mapInArrow(_place_links(most_bits), "node bigint, root bigint")
     groups = components(links).withColumnRenamed("node", "doc_id")
     classes = distinct.join(groups, "doc_id", "left").select("bits", F.coalesce("root", "doc_id").alias("component_id"))

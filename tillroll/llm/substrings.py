@@ -61,6 +61,8 @@ def _different(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
 def _near_anchors(words: Words, text: int, shared: np.ndarray) -> np.ndarray:
     """Starts of the windows of a text that hold one of the shared anchors."""
     first, last = words.firsts[text], words.firsts[text + 1]
+    if last - first < WINDOW_WORDS:
+        return np.zeros(0, dtype=np.int64)
     places = np.arange(last - first - ANCHOR_WORDS + 1)
     places = places[_ON_COVER[places % PERIOD]]
     places = places[np.isin(words.window_hashes(ANCHOR_WORDS, first + places), shared)]
@@ -90,7 +92,7 @@ def _emit_anchors(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _emit_windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     at = batch.schema.get_field_index
     ids = batch.column(at("doc_id"))
-    shared, copies = batch.column(at("shared_anchors")), batch.column(at("is_copy"))
+    shared, earlier = batch.column(at("shared_anchors")), batch.column(at("earlier_texts"))
     data, offsets = text_buffers(batch.column(at("text")))
     rows, out = [], []
     for row in range(batch.num_rows):
@@ -98,7 +100,7 @@ def _emit_windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         anchors = shared[row].values.to_numpy(zero_copy_only=False).view(np.uint64)
         whole = _whole_texts(words, np.array([0]))
         found = [whole[np.isin(whole, anchors)]]
-        if not copies[row].as_py():
+        if not np.isin(whole, earlier[row].values.to_numpy(zero_copy_only=False).view(np.uint64))[0]:
             found.append(np.unique(words.window_hashes(WINDOW_WORDS, _near_anchors(words, 0, anchors))))
         out.append(np.concatenate(found))
         rows.append(np.full(len(out[-1]), row))
@@ -164,7 +166,7 @@ def remove_repeated_passages(documents: DataFrame, keep_layout: bool = True) ->
     input. Rows without a doc_id are kept whole and are no earlier document to any
     other; rows that repeat an id count as one document.
     """
-    documents = documents.drop("n_words", "n_removed", "shared_anchors", "is_copy", "repeated_windows")
+    documents = documents.drop("n_words", "n_removed", "shared_anchors", "earlier_texts", "repeated_windows")
     # The same rows and columns enter both joins below, so Spark moves the texts once.
     known = documents.where(F.col("doc_id").isNotNull())
 
@@ -175,7 +177,7 @@ def remove_repeated_passages(documents: DataFrame, keep_layout: bool = True) ->
         .groupBy("doc_id")
         .agg(
             F.collect_list("hash").alias("shared_anchors"),
-            F.max(F.col("whole") & (F.col("first_doc") < F.col("doc_id"))).alias("is_copy"),
+            F.collect_list(F.when(F.col("whole") & (F.col("first_doc") < F.col("doc_id")), F.col("hash"))).alias("earlier_texts"),
         )
     )
     windows = map_batches(known.join(marks, "doc_id"), _emit_windows, "hash bigint, doc_id bigint")

@@ -47,7 +47,8 @@ class PieceCounter:
         found = self.known.get(piece)
         if found is None:
             if self.encoding is None:
-                self.encoding = tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
+                # Pieces are split already; this pattern takes any as a whole, without backtracking.
+                self.encoding = tiktoken.Encoding("ranked", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
             if len(self.known) >= REMEMBERED_PIECES:
                 self.known.clear()
             found = self.known[piece] = len(self.encoding.encode_ordinary(piece))
