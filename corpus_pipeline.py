@@ -22,10 +22,23 @@ def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Identical rows count once. An id that stands for different texts names none of them, so
+    those rows are kept.
+    """
+    repeated = docs.groupBy("doc_id").count().where((F.col("count") > 1) & F.col("doc_id").isNotNull()).select("doc_id")
+    unclear = None
+    if not repeated.isEmpty():
+        rows = docs.join(repeated, "doc_id").select(docs.columns).distinct()
+        ids = rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+        unclear = stored(rows.join(ids, "doc_id").select(docs.columns), "repeated-ids")
+        merged = rows.join(ids, "doc_id", "left_anti").select(docs.columns)
+        docs = stored(docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(merged), "single-ids")
     groups = simhash.near_duplicate_groups(docs, shingle_words=4, most_bits=4)
     copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return kept if unclear is None else kept.unionByName(unclear)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
