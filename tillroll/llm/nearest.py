@@ -154,11 +154,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         ids = rows["vec_id"].to_numpy()
         lists = rows["vector"].combine_chunks() if rows.num_rows else pa.array([], pa.list_(pa.int64()))
         block = _Queries(ids, _matrix(lists, size), pivots)
-        first = index.mapInArrow(_search(spark.sparkContext.broadcast(block), size, k, own_ring=True), schema)
+        shared = [spark.sparkContext.broadcast(block)]
+        first = index.mapInArrow(_search(shared[0], size, k, own_ring=True), schema)
         reached = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("least")).collect()
         least = {r["query_id"]: r["least"] for r in reached if r["n"] >= k}
         block.least = np.array([least.get(i, -np.inf) for i in ids.tolist()])
-        found = index.mapInArrow(_search(spark.sparkContext.broadcast(block), size, k, own_ring=False), schema)
+        shared.append(spark.sparkContext.broadcast(block))
+        found = index.mapInArrow(_search(shared[1], size, k, own_ring=False), schema)
+        if parts > 1:
+            # No block of queries stays in memory once it is answered.
+            found = stored(found, "nearest")
+            for block_copy in shared:
+                block_copy.unpersist()
         out = found if out is None else out.unionByName(found)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

@@ -198,8 +198,8 @@ def _measured(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray, Measures]]:
 def fit(documents: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     """Scorer weights learned from ``documents`` (text).
 
-    Votes are counted over all texts. The scorer is trained on about ``sample`` texts,
-    picked by a hash of the text, so what reaches the driver has a fixed bound.
+    Votes are counted over all texts. The scorer is trained on at most about ``sample``
+    different texts, picked by a hash, so what reaches the driver has a fixed bound.
     """
 
     def patterns(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -221,7 +221,8 @@ def fit(documents: DataFrame, sample: int = SAMPLE) -> np.ndarray:
             told = [chance.get(p, 0.5) for p in vote_patterns(measures).tolist()]
             yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows]), pa.array(told)], ["row", "chance"])
 
-    picked = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30)))
+    # Copies of a text are picked together, so each text counts once.
+    picked = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30))).distinct()
     rows = map_batches(picked, examples, "row binary, chance double").toPandas()
     if rows.empty:
         return np.zeros(_WIDTH)
