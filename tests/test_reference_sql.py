@@ -60,6 +60,8 @@ CASES = {
     "customer_retention": "operators/customer_retention.sql",
     "product_sales_ranking": "operators/product_sales_ranking.sql",
     "trace_cancellations": "operators/trace_cancellations.sql",
+    "trailing_customers": "operators/trailing_customers.sql",
+    "monthly_summary": "operators/monthly_summary.sql",
 }
 
 

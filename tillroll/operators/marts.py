@@ -129,35 +129,21 @@ def chart_series(facts: DataFrame, top_n: int = 10) -> DataFrame:
     """The data behind three charts as (chart, position, label, value) rows.
 
     ``daily``: sales per date in date order; ``weekday``: sales per weekday,
-    position 1 for Sunday; ``country``: the top countries by sales.
+    position 1 for Sunday; ``country``: the top countries by sales. All three come from
+    one scan, and only their sums are put in order.
     """
-    pos = positive_sales(facts)
-    daily = (
-        pos.groupBy(F.to_date("InvoiceDate").alias("d"))
-        .agg(money_sum("sales_amount").alias("v"))
-        .select(
-            F.lit("daily").alias("chart"),
-            F.row_number().over(Window.orderBy("d")).cast("int").alias("position"),
-            F.date_format("d", "yyyy-MM-dd").alias("label"),
-            round_half_away("v", 2).cast("double").alias("value"),
-        )
-    )
-    weekday = (
-        pos.groupBy(weekday_number("InvoiceDate").alias("n"), weekday_name("InvoiceDate").alias("name"))
-        .agg(money_sum("sales_amount").alias("v"))
-        .select(
-            F.lit("weekday").alias("chart"),
-            F.col("n").cast("int").alias("position"),
-            F.col("name").alias("label"),
-            round_half_away("v", 2).cast("double").alias("value"),
-        )
-    )
-    country_totals = pos.groupBy("Country").agg(round_half_away(money_sum("sales_amount"), 2).cast("double").alias("value"))
-    top = country_totals.orderBy(F.desc("value"), F.asc("Country")).limit(top_n)
-    country = top.select(
-        F.lit("country").alias("chart"),
-        F.row_number().over(Window.orderBy(F.desc("value"), F.asc("Country"))).cast("int").alias("position"),
-        F.col("Country").alias("label"),
-        "value",
+    day, number, name = F.to_date("InvoiceDate"), weekday_number("InvoiceDate"), weekday_name("InvoiceDate")
+    sales = positive_sales(facts).select(day.alias("day"), number.alias("number"), name.alias("name"), "Country", "sales_amount")
+    columns = ("day", "number", "name", "Country")
+    sums = sales.groupingSets([["day"], ["number", "name"], ["Country"]], *columns).agg(
+        F.grouping("day").alias("no_day"), F.grouping("number").alias("no_weekday"), money_sum("sales_amount").alias("total")
     )
-    return daily.unionByName(weekday).unionByName(country)
+    chart = F.when(F.col("no_day") == 0, "daily").when(F.col("no_weekday") == 0, "weekday").otherwise("country")
+    label = F.when(chart == "daily", F.date_format("day", "yyyy-MM-dd")).when(chart == "weekday", F.col("name")).otherwise(F.col("Country"))
+    series = sums.select(chart.alias("chart"), "number", label.alias("label"), round_half_away("total", 2).cast("double").alias("value"))
+    largest_first = F.when(F.col("chart") == "country", -F.col("value"))
+    place = F.row_number().over(Window.partitionBy("chart").orderBy(largest_first, "number", "label"))
+    placed = series.select("chart", place.cast("int").alias("place"), "number", "label", "value")
+    shown = placed.where((F.col("chart") != "country") | (F.col("place") <= top_n))
+    position = F.when(F.col("chart") == "weekday", F.col("number").cast("int")).otherwise(F.col("place")).alias("position")
+    return shown.select("chart", position, "label", "value")

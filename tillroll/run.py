@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, marts, masters, profiling, quality, shopping
+from tillroll.operators import cleaning, marts, masters, periods, profiling, quality, shopping
 from tillroll.plans import landing as landing_plans
 from tillroll.session import new_work_folder, use_utc
 from tillroll.sources import landing as landing_io
@@ -272,6 +272,19 @@ def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return shopping.basket_rules(_facts(spark, data_dir))
 
 
+def trailing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and invoices active in the last 7 and 28 days, per day and country and overall."""
+    return periods.trailing_customers(_facts(spark, data_dir))
+
+
+def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales mart per month and country, merged from stored days: daily sums and bitmaps of who bought."""
+    facts, folder = _facts(spark, data_dir), new_work_folder(spark, "stored-days")
+    marts.daily_summary(facts, ordered=False).write.parquet(f"{folder}/sums")
+    periods.daily_bitmaps(facts).write.parquet(f"{folder}/bitmaps")
+    return periods.period_summary(spark.read.parquet(f"{folder}/sums"), spark.read.parquet(f"{folder}/bitmaps"))
+
+
 def trace_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cancelled item with the customer's latest earlier purchase of that product."""
     return shopping.trace_cancellations(_lines(spark, data_dir))
