@@ -1,10 +1,11 @@
-"""Distinct customers and invoices of periods: trailing days, and any range of stored days.
+"""Customers, invoices and order values of periods: trailing days, and any range of stored days.
 
 Distinct counts of single days can't be added up. Two ways around that are used here.
 For trailing windows, each customer or invoice is followed from one active day to the
 next, and only the days on which it starts or stops to count are summed. For other
 periods, customers and invoices are numbered and each day keeps them as bitmaps, which
-can be merged and counted exactly without reading any line again.
+can be merged and counted exactly without reading any line again. Order values are kept as
+mergeable quantile sketches in the same way.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from tillroll.operators.marts import positive_sales
 from tillroll.operators.running import with_running_totals
 
 TRAILING_DAYS = (7, 28)
+# Values a quantile sketch keeps; ranks are then off by about 0.1%.
+ORDER_SKETCH_SIZE = 2048
 
 
 def _active_keys(facts: DataFrame) -> DataFrame:
@@ -94,3 +97,32 @@ def period_summary(mart: DataFrame, bitmaps: DataFrame, period: str = "month") -
     )
     same = sums["start_date"].eqNullSafe(counts["start_date"]) & sums["Country"].eqNullSafe(counts["Country"])
     return sums.join(counts, same).select(sums["start_date"], sums["Country"], *sums.columns[2:], *counts.columns[2:])
+
+
+def daily_order_values(facts: DataFrame, sketch_size: int = ORDER_SKETCH_SIZE) -> DataFrame:
+    """(order_date, n_orders, amounts): each day's orders and a quantile sketch of their values.
+
+    An order is an invoice with positive sales, dated by its earliest line.
+    """
+    orders = positive_sales(facts).groupBy("InvoiceNo").agg(F.min("invoice_date").alias("order_date"), F.sum("sales_amount").alias("amount"))
+    return orders.groupBy("order_date").agg(
+        F.count("*").alias("n_orders"), F.kll_sketch_agg_double("amount", F.lit(sketch_size)).alias("amounts")
+    )
+
+
+def order_value_quartiles(days: DataFrame) -> DataFrame:
+    """Orders and the quartiles of their values per week, per month and overall, from ``daily_order_values``.
+
+    Sketches of days are merged, so no line is read again. Quartiles are values of real
+    orders, whose rank is off by well below 1% of the orders.
+    """
+    starts = [
+        F.struct(F.lit(name).alias("period"), start.alias("start_date"))
+        for name, start in (("week", F.trunc("order_date", "week")), ("month", F.trunc("order_date", "month")), ("all", F.lit(None).cast("date")))
+    ]
+    periods = days.select("order_date", "n_orders", "amounts", F.inline(F.array(*starts)))
+    merged = periods.groupBy("period", "start_date").agg(
+        F.min("order_date").alias("first"), F.sum("n_orders").alias("n_orders"), F.kll_merge_agg_double("amounts").alias("merged")
+    )
+    quartiles = [F.kll_sketch_get_quantile_double("merged", F.lit(q / 100)).alias(f"q{q}") for q in (25, 50, 75)]
+    return merged.select("period", F.coalesce("start_date", "first").alias("start_date"), "n_orders", *quartiles)

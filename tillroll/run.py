@@ -285,6 +285,13 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.period_summary(spark.read.parquet(f"{folder}/sums"), spark.read.parquet(f"{folder}/bitmaps"))
 
 
+def order_value_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large orders are per week, per month and overall, from stored daily sketches."""
+    folder = new_work_folder(spark, "order-values")
+    periods.daily_order_values(_facts(spark, data_dir)).write.parquet(folder)
+    return periods.order_value_quartiles(spark.read.parquet(folder))
+
+
 def trace_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cancelled item with the customer's latest earlier purchase of that product."""
     return shopping.trace_cancellations(_lines(spark, data_dir))
