@@ -49,9 +49,9 @@ def _feed_in_two_runs(spark, workdir, start):
 
 
 def test_ingest_resumes_without_loss_or_doubling(spark, workdir):
-    facts, ckpt = f"{workdir}/facts", f"{workdir}/ckpt"
-    _feed_in_two_runs(spark, workdir, lambda s: jobs.ingest_lines(s, facts, ckpt))
-    got = sorted(tuple(r) for r in jobs.read_ingested(spark, facts).collect())
+    warehouse, ckpt = Warehouse(spark, f"{workdir}/warehouse"), f"{workdir}/ckpt"
+    _feed_in_two_runs(spark, workdir, lambda s: jobs.ingest_lines(warehouse, s, ckpt))
+    got = sorted(tuple(r) for r in warehouse.facts.read().collect())
     want = sorted(tuple(r) for r in cleaning.with_partition_date(cleaning.clean_transactions(_all_lines(spark))).collect())
     assert got == want
     late = [r for r in got if r[0] == "77"]
@@ -61,10 +61,31 @@ def test_ingest_resumes_without_loss_or_doubling(spark, workdir):
 def test_ingest_stops_on_a_rule_break(spark, workdir):
     src = f"{workdir}/incoming"
     lines_frame(spark, [(None, "1", "X", "1", "2010-12-01", "1.0", None, "N", daily_file("2010-12-01"))]).write.parquet(src)
-    query = jobs.ingest_lines(jobs.landed_line_stream(spark, src), f"{workdir}/facts", f"{workdir}/ckpt")
+    warehouse = Warehouse(spark, f"{workdir}/warehouse")
+    query = jobs.ingest_lines(warehouse, jobs.landed_line_stream(spark, src), f"{workdir}/ckpt")
     with pytest.raises(Exception):
         query.awaitTermination()
-    assert jobs.read_ingested(spark, f"{workdir}/facts").count() == 0
+    assert warehouse.facts.read().count() == 0
+
+
+def test_a_replayed_batch_adds_only_what_is_missing(spark, workdir):
+    src, warehouse = f"{workdir}/incoming", Warehouse(spark, f"{workdir}/warehouse")
+    _arrive(spark, src, DAYS[1], late_from=DAYS[0])
+
+    def ingest(checkpoint):
+        # A new checkpoint numbers the batch as before, like a stop before the batch was noted.
+        jobs.ingest_lines(warehouse, jobs.landed_line_stream(spark, src), f"{workdir}/{checkpoint}").awaitTermination()
+        return sorted(map(tuple, warehouse.facts.read().collect()))
+
+    whole = ingest("first")
+    assert len(whole) == 7
+    assert ingest("replay") == whole
+    warehouse.facts._overwrite(f"invoice_date = DATE'{DAYS[0]}', load_id", facts_frame(spark, []))
+    assert len(warehouse.facts.read().collect()) == 6
+    assert ingest("replay of a batch stopped half-way") == whole
+    warehouse.facts.append(warehouse.facts.read())
+    warehouse.facts.merge_loads()
+    assert ingest("replay after a merge") == sorted(whole + whole)
 
 
 def test_daily_sales_resumes_and_updates_late_dates(spark, workdir):

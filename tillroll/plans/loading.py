@@ -317,7 +317,7 @@ def serve_load_requests(
     repeated = cleaned.join(served, "source_file").drop("request_id", "source_file")
     rows = with_partition_date(enforce_fact_schema(repeated))
     if load_id:
-        facts.overwrite_partitions(rows.withColumn("load_id", F.lit(load_id)))
+        facts.replace_load(load_id, rows)
     else:
         facts.append(rows)
     return answers.orderBy("request_id")

@@ -9,21 +9,27 @@ partitions, so a new session (or a restarted job) sees the data.
 
 Below each date the fact table keeps one partition per load. A job that has to be
 repeatable names its load, and a repeat then replaces that load's rows and no others.
+Merging puts the loads of a date into one partition, whose rows remember their load.
 """
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.sources.files import Files
 from tillroll.sources.tables import FACT_SCHEMA
 
+# The partition that holds a date's merged loads, and the column that tells them apart there.
+MERGED = "merged"
+MERGED_LOAD = T.StructField("merged_load", T.StringType(), True)
+
 DAILY_MART_SCHEMA = T.StructType(
     [
         T.StructField("Country", T.StringType(), True),
@@ -123,6 +129,15 @@ class PartitionedTable:
             self._ordered(rows).write.insertInto(self.name, overwrite=True)
 
 
+def _with_merged_load(rows: DataFrame) -> DataFrame:
+    """Rows with the column that names their load where it is merged with others: null for a load of its own."""
+    return rows if "merged_load" in rows.columns else rows.withColumn("merged_load", F.lit(None).cast("string"))
+
+
+def _dates(rows: DataFrame) -> list[datetime.date]:
+    return [r[0] for r in rows.select("invoice_date").distinct().collect()]
+
+
 class FactTable(PartitionedTable):
     """The fact table: nine data columns, the ``invoice_date`` partition and, unseen by readers, the load."""
 
@@ -131,16 +146,26 @@ class FactTable(PartitionedTable):
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         super().__init__(spark, location, FACT_SCHEMA, name)
+        own = [f for f in self.stored.fields if f.name not in self.level_names]
+        self.stored = T.StructType([*own, MERGED_LOAD, *self.levels])
+
+    def create_if_absent(self) -> "FactTable":
+        """As for any table; a merge of loads that stopped half-way is settled first."""
+        self._settle_merges()
+        return super().create_if_absent()
 
     def _ordered(self, rows: DataFrame) -> DataFrame:
         """As for any table; rows that name no load belong to a new one."""
         if "load_id" not in rows.columns:
             rows = rows.withColumn("load_id", F.lit(f"load-{uuid.uuid4().hex[:12]}"))
-        return super()._ordered(rows)
+        return super()._ordered(_with_merged_load(rows))
 
     def loads(self) -> DataFrame:
-        """(invoice_date, load_id) of every partition with rows."""
-        return self.spark.table(self.name).select(*self.level_names).distinct()
+        """(invoice_date, load_id) of every load with rows, on every date where it has some."""
+        table = self.spark.table(self.name)
+        alone = table.where(F.col("load_id") != MERGED).select(*self.level_names)
+        merged = table.where(F.col("load_id") == MERGED).select("invoice_date", F.col("merged_load").alias("load_id"))
+        return alone.distinct().unionByName(merged.distinct())
 
     def _overwrite(self, partition: str, rows: DataFrame) -> None:
         """Replaces all that ``partition`` names, a date or one load of a date, with ``rows``."""
@@ -159,16 +184,85 @@ class FactTable(PartitionedTable):
         Repeating the call with the same ``load_id`` leaves the table as it is, also after a
         stop half-way.
         """
-        rows = rows.withColumn("load_id", F.lit(load_id))
         own = F.col("invoice_date") == F.lit(day).cast("date")
-        self._overwrite(f"invoice_date = DATE'{day}', load_id", rows.where(own))
-        others = rows.where(~own)
-        before = self.loads().where((F.col("load_id") == load_id) & ~own).select("invoice_date")
-        # A load touches few dates, so they are handled as control values.
-        for gone in before.join(others, "invoice_date", "left_anti").collect():
-            self._overwrite(f"invoice_date = DATE'{gone[0]}', load_id = '{load_id}'", others.limit(0))
-        self.overwrite_partitions(others)
+        self._overwrite(f"invoice_date = DATE'{day}', load_id", rows.where(own).withColumn("load_id", F.lit(load_id)))
+        self.replace_load(load_id, rows.where(~own), ~own)
+
+    def replace_load(self, load_id: str, rows: DataFrame, among: Column | None = None) -> None:
+        """Replaces the rows of one load by ``rows``, also where it was merged with others.
 
+        ``among`` limits the dates on which the load's old rows go. A call that stopped
+        half-way is put right by repeating it.
+        """
+        rows = _with_merged_load(rows.withColumn("load_id", F.lit(load_id)))
+        none = self.spark.createDataFrame([], rows.schema)
+        table = self.spark.table(self.name)
+        if among is not None:
+            table = table.where(among)
+        # A load touches few dates, so they are handled as control values.
+        alone = table.where(F.col("load_id") == load_id).select("invoice_date").distinct()
+        emptied = [(r[0], load_id) for r in alone.join(rows, "invoice_date", "left_anti").collect()]
+        merged = table.where(F.col("load_id") == MERGED)
+        mixed = _dates(merged.where(F.col("merged_load") == load_id))
+        if mixed:
+            others = merged.where(F.col("invoice_date").isin(mixed) & (F.col("merged_load") != load_id))
+            emptied += [(day, MERGED) for day in set(mixed) - set(_dates(others))]
+            rows = rows.unionByName(others)
+        for day, partition in emptied:
+            self._overwrite(f"invoice_date = DATE'{day}', load_id = '{partition}'", none)
+        self.overwrite_partitions(rows)
+
+    def data_files(self) -> DataFrame:
+        """Per date: its rows and the data files that hold them, read without any data column."""
+        rows = self.spark.table(self.name).select("invoice_date", F.col("_metadata.file_path").alias("file"))
+        files = rows.groupBy("invoice_date", "file").agg(F.count(F.lit(1)).alias("n"))
+        return files.groupBy("invoice_date").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_files"))
+
+    def merge_loads(self, rows_per_file: int = 1_000_000) -> None:
+        """Merges the files of each date into at most one per started ``rows_per_file`` rows.
+
+        Rows stay as they are and keep their load, so a load can still be replaced. Dates
+        with few enough files are left alone. All merged files are written beside the table
+        first; then each date's folder is exchanged for its merged one. A stop between the
+        two moves leaves the old folder aside, and opening the table puts it back. No other
+        job may write to the table meanwhile.
+
+        The files replaced are kept in a folder beside the table that ends in ``_replaced``.
+        Nothing reads them again, so they can be deleted.
+        """
+        wanted = F.ceil(F.col("n_rows") / rows_per_file)
+        # One row per date with too many files: bounded by the calendar.
+        todo = self.data_files().where(F.col("invoice_date").isNotNull() & (F.col("n_files") > wanted))
+        todo = todo.select("invoice_date", wanted.alias("pieces")).collect()
+        if not todo:
+            return
+        run = uuid.uuid4().hex[:12]
+        staged = f"{self.location}_staged/{run}"
+        pieces = self.spark.createDataFrame(todo, "invoice_date date, pieces bigint")
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        rows = self.spark.table(self.name).where(F.col("invoice_date").isin([r[0] for r in todo])).withColumn("place", place)
+        rows = rows.withColumn("merged_load", F.when(F.col("load_id") == MERGED, F.col("merged_load")).otherwise(F.col("load_id")))
+        dealt = rows.join(F.broadcast(pieces), "invoice_date").withColumn("load_id", F.lit(MERGED))
+        dealt = dealt.repartition("invoice_date", F.pmod("place", "pieces")).select(*self.stored.fieldNames())
+        dealt.write.option("maxRecordsPerFile", 0).partitionBy(*self.level_names).parquet(staged)
+        files = Files(self.spark, self.location)
+        for folder in files.folders(staged):
+            day = folder.rpartition("/")[2]
+            aside = f"{self.location}_merging/{run}/{day}"
+            files.move(f"{self.location}/{day}", aside)
+            files.move(folder, f"{self.location}/{day}")
+            files.move(aside, f"{self.location}_replaced/{run}/{day}")
+        self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _settle_merges(self) -> None:
+        """Puts back the folder of a date that a stopped merge moved aside, unless the merged one is in place."""
+        files = Files(self.spark, self.location)
+        for run in files.folders(f"{self.location}_merging"):
+            for aside in files.folders(run):
+                day = aside.rpartition("/")[2]
+                home = f"{self.location}/{day}"
+                files.move(aside, f"{self.location}_replaced/{run.rpartition('/')[2]}/{day}" if files.exists(home) else home)
 
     def stage(self, rows: DataFrame) -> "StagedLoad":
         """Writes ``rows`` beside the table, laid out like it, where readers of the table don't see them.
@@ -177,6 +271,7 @@ class FactTable(PartitionedTable):
         staged too, but never get into the table.
         """
         folder = f"{self.location}_staged/{uuid.uuid4().hex[:12]}"
+        rows = _with_merged_load(rows)
         own = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.stored.fields]
         extra = [c for c in rows.columns if c not in self.stored.fieldNames()]
         staged = rows.select(*extra, *own).hint("rebalance", "invoice_date")
@@ -198,18 +293,20 @@ class StagedLoad:
         """The staged rows that belong in the table, with their load."""
         return self.read().where(F.col("invoice_date").isNotNull()).select(*self.table.stored.fieldNames())
 
-    def publish(self, loads: set[str] | None = None) -> None:
+    def publish(self, loads: set[str] | None = None, resume: bool = False) -> None:
         """Moves the staged partitions into the table, those of ``loads`` only if given, and drops the rest.
 
-        Files are moved, not written again. The loads must be new to the table. Each
-        partition appears in the table as a whole.
+        Files are moved, not written again. Each partition appears in the table as a whole.
+        The loads must be new to the table. With ``resume`` they may be there in part, from
+        an earlier try with the same rows: then only the dates they lack are added.
         """
         files, added = Files(self.table.spark, self.folder), []
+        there = self._there() if resume else set()
         for day in files.folders(self.folder):
             date = day.rpartition("=")[2]
             for folder in files.folders(day) if date[0].isdigit() else ():
                 load = folder.rpartition("=")[2]
-                if loads is None or load in loads:
+                if (loads is None or load in loads) and (date, load) not in there:
                     files.move(folder, f"{self.table.location}/invoice_date={date}/load_id={load}")
                     added.append(f"PARTITION (invoice_date = DATE'{date}', load_id = '{load}')")
         if added:
@@ -217,6 +314,13 @@ class StagedLoad:
             self.table.spark.catalog.refreshTable(self.table.name)
         self.drop()
 
+    def _there(self) -> set[tuple[str, str]]:
+        """(date, load) of the staged partitions that the table has already, alone or merged."""
+        staged = self.rows().select(*self.table.level_names).distinct()
+        dates = _dates(staged)
+        loads = self.table.loads().where(F.col("invoice_date").isin(dates))
+        return {(str(r[0]), r[1]) for r in loads.join(staged, list(self.table.level_names), "left_semi").collect()}
+
     def drop(self) -> None:
         """Deletes the stage; the table stays as it is."""
         Files(self.table.spark, self.folder).delete(self.folder)

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import MONEY_SUM_TYPE, is_cancellation, money_sum, null_if_missing, parse_decimal
 from tillroll.operators.cleaning import clean_transactions, with_reject_reason
-from tillroll.plans.loading import fact_rows, serve_load_requests
-from tillroll.sources.tables import FACT_SCHEMA, LANDED_SCHEMA
+from tillroll.plans.loading import check_whole, serve_load_requests, stage_lines
+from tillroll.sources.tables import LANDED_SCHEMA
 from tillroll.sources.warehouse import DAILY_MART_SCHEMA, Warehouse, dynamic_partition_overwrite
 
 REQUEST_SCHEMA = T.StructType(
@@ -38,23 +38,25 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def ingest_lines(stream: DataFrame, fact_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Cleans arriving lines and appends them to a day-partitioned Parquet table, exactly once.
+def ingest_lines(
+    warehouse: Warehouse, stream: DataFrame, checkpoint: str, available_now: bool = True, name: str = "lines"
+) -> StreamingQuery:
+    """Cleans arriving lines and appends them to the fact table, exactly once.
 
-    The file sink commits each micro-batch in its log only after every task
-    succeeded, and readers of ``fact_path`` see committed batches only. A row
-    breaking a fact-table rule raises inside the batch, which stops the
-    query with nothing of that batch committed. No watermark: a late line is
-    written to its own date whenever it arrives.
+    Each micro-batch is one load: it is staged, checked and then moved into the table, where
+    marts and views see it. A batch that is replayed after a stop adds only the dates that
+    it had not got to. A row breaking a fact-table rule stops the query with nothing of its
+    batch in the table. No watermark: a late line goes to its own date whenever it arrives.
+    ``name`` tells apart streams that load into one table.
     """
-    rows = fact_rows(stream)
-    writer = rows.writeStream.format("parquet").outputMode("append").option("path", fact_path).partitionBy("invoice_date")
-    return _start(writer, checkpoint, available_now)
 
+    def load(batch: DataFrame, batch_id: int) -> None:
+        staged, checks = stage_lines(warehouse, batch, F.lit(f"{name}-{batch_id}"))
+        check_whole(staged, checks, f"batch {batch_id} of {name}")
+        staged.publish(resume=True)
 
-def read_ingested(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The rows a streaming ingest committed."""
-    return spark.read.schema(FACT_SCHEMA).parquet(fact_path)
+    warehouse.facts.create_if_absent()
+    return _start(stream.writeStream.foreachBatch(load), checkpoint, available_now)
 
 
 def _daily_sales_batch(state_root: str):
