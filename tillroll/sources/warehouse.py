@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import uuid
+from collections.abc import Collection, Iterable
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,13 +129,31 @@ class PartitionedTable:
         with dynamic_partition_overwrite(self.spark):
             self._ordered(rows).write.insertInto(self.name, overwrite=True)
 
+    def _overwrite(self, partition: str, rows: DataFrame) -> None:
+        """Replaces all that ``partition`` names, a date or one load of a date, with ``rows``."""
+        view = f"tillroll_stage_{uuid.uuid4().hex[:12]}"
+        self._ordered(rows).createOrReplaceTempView(view)
+        columns = [f"`{f.name}`" for f in self.stored.fields if f"{f.name} =" not in partition]
+        try:
+            with static_partition_overwrite(self.spark):
+                self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({partition}) SELECT {', '.join(columns)} FROM {view}")
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+    def clear_dates(self, dates: Iterable[datetime.date]) -> None:
+        """Removes all rows of these dates."""
+        none = self.spark.createDataFrame([], self.stored)
+        for day in dates:
+            self._overwrite(", ".join([f"invoice_date = DATE'{day}'", *self.level_names[1:]]), none)
+
 
 def _with_merged_load(rows: DataFrame) -> DataFrame:
     """Rows with the column that names their load where it is merged with others: null for a load of its own."""
     return rows if "merged_load" in rows.columns else rows.withColumn("merged_load", F.lit(None).cast("string"))
 
 
-def _dates(rows: DataFrame) -> list[datetime.date]:
+def dates_of(rows: DataFrame) -> list[datetime.date]:
+    """The dates with rows: few, as the calendar bounds them."""
     return [r[0] for r in rows.select("invoice_date").distinct().collect()]
 
 
@@ -150,8 +169,8 @@ class FactTable(PartitionedTable):
         self.stored = T.StructType([*own, MERGED_LOAD, *self.levels])
 
     def create_if_absent(self) -> "FactTable":
-        """As for any table; a merge of loads that stopped half-way is settled first."""
-        self._settle_merges()
+        """As for any table; an exchange of dates that stopped half-way is settled first."""
+        self._settle_exchanges()
         return super().create_if_absent()
 
     def _ordered(self, rows: DataFrame) -> DataFrame:
@@ -167,17 +186,6 @@ class FactTable(PartitionedTable):
         merged = table.where(F.col("load_id") == MERGED).select("invoice_date", F.col("merged_load").alias("load_id"))
         return alone.distinct().unionByName(merged.distinct())
 
-    def _overwrite(self, partition: str, rows: DataFrame) -> None:
-        """Replaces all that ``partition`` names, a date or one load of a date, with ``rows``."""
-        view = f"tillroll_stage_{uuid.uuid4().hex[:12]}"
-        self._ordered(rows).createOrReplaceTempView(view)
-        columns = [f"`{f.name}`" for f in self.stored.fields if f"{f.name} =" not in partition]
-        try:
-            with static_partition_overwrite(self.spark):
-                self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({partition}) SELECT {', '.join(columns)} FROM {view}")
-        finally:
-            self.spark.catalog.dropTempView(view)
-
     def replace_day(self, day: str, rows: DataFrame, load_id: str) -> None:
         """Replaces all rows of a date by those of ``rows`` dated so, and this load's rows of other dates by the rest.
 
@@ -203,10 +211,10 @@ class FactTable(PartitionedTable):
         alone = table.where(F.col("load_id") == load_id).select("invoice_date").distinct()
         emptied = [(r[0], load_id) for r in alone.join(rows, "invoice_date", "left_anti").collect()]
         merged = table.where(F.col("load_id") == MERGED)
-        mixed = _dates(merged.where(F.col("merged_load") == load_id))
+        mixed = dates_of(merged.where(F.col("merged_load") == load_id))
         if mixed:
             others = merged.where(F.col("invoice_date").isin(mixed) & (F.col("merged_load") != load_id))
-            emptied += [(day, MERGED) for day in set(mixed) - set(_dates(others))]
+            emptied += [(day, MERGED) for day in set(mixed) - set(dates_of(others))]
             rows = rows.unionByName(others)
         for day, partition in emptied:
             self._overwrite(f"invoice_date = DATE'{day}', load_id = '{partition}'", none)
@@ -236,8 +244,7 @@ class FactTable(PartitionedTable):
         todo = todo.select("invoice_date", wanted.alias("pieces")).collect()
         if not todo:
             return
-        run = uuid.uuid4().hex[:12]
-        staged = f"{self.location}_staged/{run}"
+        staged = f"{self.location}_staged/{uuid.uuid4().hex[:12]}"
         pieces = self.spark.createDataFrame(todo, "invoice_date date, pieces bigint")
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         rows = self.spark.table(self.name).where(F.col("invoice_date").isin([r[0] for r in todo])).withColumn("place", place)
@@ -245,20 +252,32 @@ class FactTable(PartitionedTable):
         dealt = rows.join(F.broadcast(pieces), "invoice_date").withColumn("load_id", F.lit(MERGED))
         dealt = dealt.repartition("invoice_date", F.pmod("place", "pieces")).select(*self.stored.fieldNames())
         dealt.write.option("maxRecordsPerFile", 0).partitionBy(*self.level_names).parquet(staged)
-        files = Files(self.spark, self.location)
+        self.exchange_dates(staged)
+
+    def exchange_dates(self, staged: str, dates: Collection[datetime.date] | None = None) -> None:
+        """Puts the dates staged in a folder, or those of ``dates`` only, in the place of the table's own.
+
+        Each date changes as a whole. What it held is kept as ``merge_loads`` describes.
+        """
+        files, run = Files(self.spark, self.location), staged.rpartition("/")[2]
         for folder in files.folders(staged):
             day = folder.rpartition("/")[2]
-            aside = f"{self.location}_merging/{run}/{day}"
-            files.move(f"{self.location}/{day}", aside)
-            files.move(folder, f"{self.location}/{day}")
-            files.move(aside, f"{self.location}_replaced/{run}/{day}")
+            if dates is not None and day not in {f"invoice_date={date}" for date in dates}:
+                continue
+            home, aside = f"{self.location}/{day}", f"{self.location}_aside/{run}/{day}"
+            held = files.exists(home)
+            if held:
+                files.move(home, aside)
+            files.move(folder, home)
+            if held:
+                files.move(aside, f"{self.location}_replaced/{run}/{day}")
         self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
 
-    def _settle_merges(self) -> None:
-        """Puts back the folder of a date that a stopped merge moved aside, unless the merged one is in place."""
+    def _settle_exchanges(self) -> None:
+        """Puts back the folder of a date that a stopped exchange moved aside, unless the new one is in place."""
         files = Files(self.spark, self.location)
-        for run in files.folders(f"{self.location}_merging"):
+        for run in files.folders(f"{self.location}_aside"):
             for aside in files.folders(run):
                 day = aside.rpartition("/")[2]
                 home = f"{self.location}/{day}"
@@ -317,7 +336,7 @@ class StagedLoad:
     def _there(self) -> set[tuple[str, str]]:
         """(date, load) of the staged partitions that the table has already, alone or merged."""
         staged = self.rows().select(*self.table.level_names).distinct()
-        dates = _dates(staged)
+        dates = dates_of(staged)
         loads = self.table.loads().where(F.col("invoice_date").isin(dates))
         return {(str(r[0]), r[1]) for r in loads.join(staged, list(self.table.level_names), "left_semi").collect()}
 
