@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 from itertools import combinations
 
 from tests.builders import fact_row, facts_frame, lines_frame
@@ -55,6 +57,32 @@ def test_a_cancellation_finds_the_latest_earlier_purchase(spark):
     }
 
 
+def test_returns_settle_like_taking_them_one_by_one(spark):
+    # Sales and cancellations made up at random: few times, so that many fall together.
+    draw, rows = random.Random(7), []
+    for n in range(900):
+        at = dt.datetime(2010, 12, draw.randint(1, 4), draw.randint(9, 11))
+        cancelled = draw.random() < 0.45
+        quantity = draw.randint(-6, 1) if cancelled else draw.randint(1, 5)
+        rows.append((f"{'C' * cancelled}{draw.randint(1, 400)}", draw.choice("ab"), "MUG", str(quantity), str(at), "1.5", draw.choice(["1", "2", "3", None]), "Norvale"))
+    items = Counter()
+    for invoice, stock, _, quantity, at, _, customer, _ in rows:
+        items[invoice, stock, customer, at] += int(quantity)
+    left = {item: n for item, n in items.items() if item[0][0] != "C"}
+    for invoice, stock, customer, at in sorted((i for i in items if i[0][0] == "C"), key=lambda i: (i[3], i[0])):
+        due = -items[invoice, stock, customer, at]
+        earlier = sorted(i for i in left if customer and i[1:3] == (stock, customer) and i[3] < at)
+        for item in sorted(earlier, key=lambda i: i[3], reverse=True):
+            taken = max(0, min(due, left[item]))
+            left[item] -= taken
+            due -= taken
+    got = shopping.net_purchases(lines_frame(spark, rows, "x")).collect()
+    told = {(r.InvoiceNo, r.StockCode, r.CustomerID, str(r.purchased_at)): (r.quantity_sold, r.quantity_sold - r.quantity_returned) for r in got}
+    assert told == {item: (items[item], n) for item, n in left.items()} and len(got) == len(left)
+    assert all(r.gross_sales == 1.5 * r.quantity_sold and abs(r.net_sales - 1.5 * (r.quantity_sold - r.quantity_returned)) < 1e-9 for r in got)
+    assert shopping.net_purchases(lines_frame(spark, [], "x")).collect() == []
+
+
 def test_basket_rules_match_counting_every_set(spark):
     baskets = ["abc", "abc", "abc", "ab", "bd", "ad", "d", "abd"]
     rows = [fact_row(str(i), 1, 1.0, "2010-12-01 09:00:00", stock=s) for i, b in enumerate(baskets) for s in b + b[0]]

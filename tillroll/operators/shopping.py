@@ -121,15 +121,14 @@ def customer_retention(sheet: DataFrame) -> DataFrame:
     return active.withColumn("cohort_size", size).withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
 
 
-def trace_cancellations(raw: DataFrame) -> DataFrame:
-    """Each cancelled item with the customer's latest earlier purchase of that product, if there is one.
+ITEM = ("InvoiceNo", "StockCode", "CustomerID", "at")
+
 
-    Equal invoice, product, customer and time make one item. Of purchases at the same
-    time, that with the smallest invoice number counts. Purchases are looked up within a
-    day first and then among the last ones of earlier days, so that a customer who buys
-    one product very often is spread over days.
+def traded_items(raw: DataFrame) -> DataFrame:
+    """Sold and cancelled items with their quantity and gross amount.
+
+    Equal invoice, product, customer and time make one item.
     """
-    item = ["InvoiceNo", "StockCode", "CustomerID", "at"]
     lines = raw.select(
         null_if_missing("InvoiceNo").alias("InvoiceNo"),
         null_if_missing("StockCode").alias("StockCode"),
@@ -138,13 +137,22 @@ def trace_cancellations(raw: DataFrame) -> DataFrame:
         parse_decimal(null_if_missing("Quantity")).alias("quantity"),
         parse_decimal(null_if_missing("UnitPrice")).alias("price"),
     ).where(F.col("quantity").isNotNull() & F.col("price").isNotNull() & F.col("at").isNotNull())
-    cancelled = is_cancellation("InvoiceNo")
-    items = (
-        lines.where(cancelled | (F.col("InvoiceNo").isNotNull() & (F.col("quantity") > 0)))
+    return (
+        lines.where(is_cancellation("InvoiceNo") | (F.col("InvoiceNo").isNotNull() & (F.col("quantity") > 0)))
         .withColumns({"CustomerID": customer_id_text("CustomerID"), "quantity": whole_quantity(F.col("quantity"))})
-        .groupBy(*item)
-        .agg(F.sum("quantity").alias("quantity"))
+        .groupBy(*ITEM)
+        .agg(F.sum("quantity").alias("quantity"), money_sum(F.col("quantity") * F.col("price")).cast("double").alias("gross"))
     )
+
+
+def trace_cancellations(raw: DataFrame) -> DataFrame:
+    """Each cancelled item with the customer's latest earlier purchase of that product, if there is one.
+
+    Of purchases at the same time, that with the smallest invoice number counts. Purchases are
+    looked up within a day first and then among the last ones of earlier days, so that a
+    customer who buys one product very often is spread over days.
+    """
+    items, cancelled = traded_items(raw).drop("gross"), is_cancellation("InvoiceNo")
     key = ["StockCode", "CustomerID"]
     known = F.col("StockCode").isNotNull() & F.col("CustomerID").isNotNull()
     sale = F.struct("at", F.col("first.InvoiceNo").alias("invoice"), F.col("first.quantity").alias("quantity"))
@@ -166,7 +174,7 @@ def trace_cancellations(raw: DataFrame) -> DataFrame:
         .where(cancelled)
         .join(days.drop("last"), [*key, "day"])
         .withColumn("sale", F.coalesce("today", "before"))
-        .select(*item, "quantity", "sale")
+        .select(*ITEM, "quantity", "sale")
     )
     return traced.unionByName(returns.where(~known), allowMissingColumns=True).select(
         "InvoiceNo",
@@ -180,6 +188,63 @@ def trace_cancellations(raw: DataFrame) -> DataFrame:
     )
 
 
+def net_purchases(raw: DataFrame) -> DataFrame:
+    """Each sold item with what came back of it, and the sales that remain.
+
+    A cancellation takes its quantity back from the customer's earlier purchases of the
+    product, the latest first (of those at one time, the smallest invoice number first).
+    What finds no purchase is ignored.
+
+    A customer's purchases of a product thus form a stack: buying piles items up and
+    cancelling takes them off the top. Of an item lying between two heights, there remains
+    what the stack never sinks below afterwards, so running sums and minima settle all
+    cancellations at once. They run within days, and then over the few totals of days, which
+    spreads a customer who buys one product very often.
+    """
+    items, sold = traded_items(raw), ~is_cancellation("InvoiceNo")
+    key, nothing = ["StockCode", "CustomerID"], F.lit(0)
+    known = F.col("StockCode").isNotNull() & F.col("CustomerID").isNotNull()
+    # A purchase can be cancelled only later than it was made, so it comes last of its time.
+    within = Window.partitionBy(*key, "day")
+    so_far = within.orderBy("at", sold, F.desc("InvoiceNo")).rowsBetween(Window.unboundedPreceding, 0)
+    from_here = within.orderBy(F.desc("at"), sold.desc(), "InvoiceNo").rowsBetween(Window.unboundedPreceding, 0)
+    moves = (
+        items.where(known)
+        .withColumns({"day": F.to_date("at"), "move": F.when(sold, F.col("quantity")).otherwise(F.least("quantity", nothing))})
+        .withColumn("moved", F.sum("move").over(so_far))
+        .withColumn("dip", F.least(nothing, F.min("moved").over(so_far)))
+    )
+    earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*key).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        moves.groupBy(*key, "day")
+        .agg(F.sum("move").alias("total"), F.min("dip").alias("day_dip"))
+        .withColumn("before", F.coalesce(F.sum("total").over(earlier), nothing))
+        # The stack never sinks below the ground: what is cancelled beyond it is ignored.
+        .withColumn("start", F.col("before") - F.least(nothing, F.min(F.col("before") + F.col("day_dip")).over(earlier)))
+        .withColumn("later_low", F.min(F.greatest(nothing, F.col("start") + F.col("day_dip"))).over(later))
+        .select(*key, "day", "start", "later_low")
+    )
+    settled = (
+        moves.join(days, [*key, "day"])
+        .withColumn("height", F.col("start") + F.col("moved") - F.least(nothing, F.col("start") + F.col("dip")))
+        .withColumn("low", F.least(F.min("height").over(from_here), "later_low"))
+        .where(sold)
+        .withColumn("returned", F.least("quantity", F.col("height") - F.col("low")))
+        .select(*items.columns, "returned")
+    )
+    unsettled = items.where(sold & ~known).withColumn("returned", nothing.cast("bigint"))
+    return settled.unionByName(unsettled).select(
+        "InvoiceNo",
+        *key,
+        F.col("at").alias("purchased_at"),
+        F.col("quantity").alias("quantity_sold"),
+        F.col("returned").alias("quantity_returned"),
+        F.col("gross").alias("gross_sales"),
+        (F.col("gross") * (F.col("quantity") - F.col("returned")) / F.col("quantity")).alias("net_sales"),
+    )
+
+
 def basket_rules(facts: DataFrame, least_share: float = 0.02, least_invoices: int = 3) -> DataFrame:
     """Association rules: which product is bought with which set of others, by frequent-pattern growth.
 

@@ -297,6 +297,11 @@ def trace_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     return shopping.trace_cancellations(_lines(spark, data_dir))
 
 
+def net_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sold item with the quantity that was cancelled later, and the sales that remain."""
+    return shopping.net_purchases(_lines(spark, data_dir))
+
+
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One data-quality report row over the landed lines."""
     return profiling.quality_summary(_lines(spark, data_dir))
