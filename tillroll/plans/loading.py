@@ -130,11 +130,6 @@ def _per_file(checks: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(lines: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
-    """Cleaned lines in fact-table shape, with their partition date, failing on a rule violation."""
-    return with_partition_date(enforce_fact_schema(clean_transactions(lines, tokens=tokens)))
-
-
 def landed_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Lines whose source file is a landed daily file; strays and unknown files are ignored."""
     files = daily_files(listing).select(F.col("path").alias("source_file"))

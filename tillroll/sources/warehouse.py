@@ -253,6 +253,7 @@ class FactTable(PartitionedTable):
         dealt = dealt.repartition("invoice_date", F.pmod("place", "pieces")).select(*self.stored.fieldNames())
         dealt.write.option("maxRecordsPerFile", 0).partitionBy(*self.level_names).parquet(staged)
         self.exchange_dates(staged)
+        Files(self.spark, staged).delete(staged)
 
     def exchange_dates(self, staged: str, dates: Collection[datetime.date] | None = None) -> None:
         """Puts the dates staged in a folder, or those of ``dates`` only, in the place of the table's own.
@@ -271,6 +272,8 @@ class FactTable(PartitionedTable):
             files.move(folder, home)
             if held:
                 files.move(aside, f"{self.location}_replaced/{run}/{day}")
+        # Empty by now.
+        files.delete(f"{self.location}_aside/{run}")
         self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
 
