@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.operators import marts, profiling, quality
@@ -95,6 +96,32 @@ def test_duplicates_count_nulls_as_equal(spark):
     assert [r.copies for r in out.collect()] == [3]
 
 
+def test_whole_rows_are_dealt_out_before_they_are_grouped(spark):
+    # Grouping them where they are read would keep every different row of a file in memory.
+    rows = [(str(i), "10", "MUG", "1", "2010-12-01", "1", None, "N", "f") for i in range(20)]
+    facts = facts_frame(spark, [fact_row("1", 1, 2.0, "2010-12-01 10:00:00")])
+    for out in (quality.duplicate_lines(lines_frame(spark, rows)), quality.fact_duplicate_rows(facts)):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
+def test_a_very_common_line_is_counted_before_and_after_the_shuffle(spark):
+    common = ("1", "10", None, "1", "2010-12-01", "1", None, "N", "f")
+    rows = [common if i % 2 else (str(i), *common[1:]) for i in range(30_000)]
+    lines = lines_frame(spark, rows).repartition(3)
+    assert [tuple(r) for r in quality.duplicate_lines(lines).collect()] == [(*common, 15_000)]
+    columns = {name: [r[i] for r in rows] for i, name in enumerate(lines.columns)}
+    (batch,) = quality._count_within_batches([pa.RecordBatch.from_pydict(columns)])
+    assert batch.num_rows == 15_001 and max(batch["copies"].to_pylist()) == 15_000
+
+
+def test_positive_and_negative_zero_are_copies(spark):
+    row = fact_row("1", 0, 2.0, "2010-12-01 10:00:00")
+    negative = (*row[:8], -0.0, row[9])
+    out = quality.fact_duplicate_rows(facts_frame(spark, [row, negative] * 2).repartition(4)).collect()
+    assert [(r.n_rows, r.n_distinct, r.n_surplus) for r in out] == [(4, 1, 3)]
+
+
 def test_fact_duplicate_rows_match_brute_force(spark):
     base = [
         fact_row("1", 1, 2.0, "2010-12-01 10:00:00", customer=None),

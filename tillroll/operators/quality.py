@@ -1,27 +1,55 @@
 """Data-quality checks across landed lines, files and the fact table.
 
-Each check is a grouped aggregation, partial on the map side. Checks that
+Each check is a grouped aggregation, partial on the map side; whole rows are
+counted batch by batch there, as they take much memory. Checks that
 compare two sources (files against lines, workbook against landing) join two
 small per-date or per-file aggregates, never the row-level tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions import daily_file_date, null_if_missing, parse_invoice_time
 from tillroll.operators.cleaning import with_reject_reason
 from tillroll.sources.landing import daily_files
 
 
+def _count_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each different row of a batch once, with its number of copies in that batch."""
+    for batch in batches:
+        names = batch.schema.names
+        counted = pa.Table.from_batches([batch]).group_by(names, use_threads=False).aggregate([([], "count_all")])
+        yield from counted.select([*names, "count_all"]).rename_columns([*names, "copies"]).to_batches()
+
+
+def _pieces(rows: DataFrame) -> int:
+    """How many parts to deal rows out to: several for each task that reads them, or the session's number if larger.
+
+    Files of landed lines pack millions of rows into few megabytes, so the size of a
+    shuffle says little about the memory its rows take. Above 200 parts Spark sorts
+    the dealt rows in memory, so only the session's own setting goes beyond.
+    """
+    session = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(session, min(200, 16 * rows.rdd.getNumPartitions()))
+
+
 def _copies(rows: DataFrame) -> DataFrame:
     """Each different row (null equal to null) with its number of copies.
 
-    Copies are counted in each task before the shuffle, so a row that is repeated very
-    often never meets in one task.
+    Copies are counted batch by batch before the shuffle, so a row that is repeated very
+    often never meets in one task, and a task that reads many different rows keeps only
+    one batch of them. Rows are dealt out by their columns and only then grouped; floating
+    columns take no part in the dealing, as 0.0 and -0.0 are the same value.
     """
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+    counted = rows.mapInArrow(_count_within_batches, T.StructType([*rows.schema.fields, T.StructField("copies", T.LongType())]))
+    dealt = counted.repartition(_pieces(rows), *[f.name for f in rows.schema if not isinstance(f.dataType, (T.FloatType, T.DoubleType))])
+    return dealt.groupBy(*rows.columns).agg(F.sum("copies").cast("bigint").alias("copies"))
 
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:
