@@ -57,6 +57,29 @@ def test_a_cancellation_finds_the_latest_earlier_purchase(spark):
     }
 
 
+def test_unknown_customers_and_products_trace_to_no_purchase(spark):
+    # Sales and cancellations made up for the test, some without a product or customer.
+    who = [("10", "5.0"), ("10", None), (None, "5.0"), (None, None), ("NA", "5"), ("10", "nan")]
+    rows = [
+        (invoice, stock, "MUG", quantity, f"2010-12-0{day} 09:00:00", "1.0", customer, "Norvale")
+        for stock, customer in who
+        for invoice, quantity, day in [("1", "2", 1), ("1", "2", 1), ("2", "3", 2), ("C3", "-1", 2), ("C4", "-1", 4)]
+    ]
+    got = shopping.trace_cancellations(lines_frame(spark, rows, "x")).collect()
+    told = {(r.InvoiceNo, r.StockCode, r.CustomerID): (r.quantity_cancelled, r.purchase_invoice, r.quantity_purchased) for r in got}
+    assert len(got) == len(told) == 8
+    assert told.pop(("C3", "10", "5")) == (1, "1", 4)
+    assert told.pop(("C4", "10", "5")) == (1, "2", 3)
+    # Nulls and texts that mean none are alike, so such lines add up to one item.
+    assert set(told.values()) == {(1, None, None), (2, None, None)}
+    assert shopping.trace_cancellations(lines_frame(spark, [], "x")).collect() == []
+
+
+def test_tracing_reads_lines_once_and_moves_them_twice(spark):
+    plan = shopping.trace_cancellations(lines_frame(spark, [], "x"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ") == 1 and plan.count("Exchange ") == 2 and "Join" not in plan
+
+
 def test_returns_settle_like_taking_them_one_by_one(spark):
     # Sales and cancellations made up at random: few times, so that many fall together.
     draw, rows = random.Random(7), []

Trace cancellations with one read and two shuffles of the lines

Symptom: trace_cancellations moved more than 20 times the size of its input through shuffles and parsed the landed lines five times.
Evidence: On 2.4 million lines (13.7 MB of Parquet) it wrote 303 MB of shuffle data in 11 exchanges and read 12.1 million rows. Sales and cancellations were separate branches, and grouping into items, the search within a day and the search over days each shuffled them anew.
Fix: Lines are dealt out once by customer, product and day. Items are formed and searched there in one sort order, and only cancellations and the last sale of each day go on to the search over earlier days. There are no joins or unions any more.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2091 -> 361 s, shuffle 3.55 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.10 GB, longest task 53 -> 18 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 12368 -> 1449 s, shuffle 21.90 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 0.59 GB, longest task 140 -> 29 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 1999 -> 346 s, shuffle 3.14 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.10 GB, longest task 48 -> 15 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import (
     customer_id_text,
     is_cancellation,
+    is_missing,
     money_sum,
     null_if_missing,
     parse_decimal,
@@ -122,12 +123,18 @@ def customer_retention(sheet: DataFrame) -> DataFrame:
 
 
 ITEM = ("InvoiceNo", "StockCode", "CustomerID", "at")
+# A customer's items of one product and day; those without a known customer or product by invoice.
+TOGETHER = ("StockCode", "CustomerID", "unmatched", "day")
 
 
 def traded_items(raw: DataFrame) -> DataFrame:
     """Sold and cancelled items with their quantity and gross amount.
 
-    Equal invoice, product, customer and time make one item.
+    Equal invoice, product, customer and time make one item. ``unmatched`` is the invoice of an
+    item without a known customer or product, and null for all others.
+
+    Lines are shuffled and sorted once; windows over ``TOGETHER``, ordered by ``at`` and
+    ``sold``, need neither again.
     """
     lines = raw.select(
         null_if_missing("InvoiceNo").alias("InvoiceNo"),
@@ -137,11 +144,27 @@ def traded_items(raw: DataFrame) -> DataFrame:
         parse_decimal(null_if_missing("Quantity")).alias("quantity"),
         parse_decimal(null_if_missing("UnitPrice")).alias("price"),
     ).where(F.col("quantity").isNotNull() & F.col("price").isNotNull() & F.col("at").isNotNull())
+    unknown = F.col("StockCode").isNull() | F.col("CustomerID").isNull()
+    item = Window.partitionBy(*TOGETHER, "at", "sold", "InvoiceNo").orderBy(F.lit(1))
+    all_lines = item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gross = money_sum(F.col("quantity") * F.col("price"))
     return (
         lines.where(is_cancellation("InvoiceNo") | (F.col("InvoiceNo").isNotNull() & (F.col("quantity") > 0)))
         .withColumns({"CustomerID": customer_id_text("CustomerID"), "quantity": whole_quantity(F.col("quantity"))})
-        .groupBy(*ITEM)
-        .agg(F.sum("quantity").alias("quantity"), money_sum(F.col("quantity") * F.col("price")).cast("double").alias("gross"))
+        .withColumns({"unmatched": F.when(unknown, F.col("InvoiceNo")), "day": F.to_date("at")})
+        .repartition(*TOGETHER)
+        .withColumn("sold", ~is_cancellation("InvoiceNo"))
+        .select(
+            *ITEM,
+            "unmatched",
+            "day",
+            "sold",
+            F.sum("quantity").over(all_lines).alias("quantity"),
+            gross.over(all_lines).cast("double").alias("gross"),
+            F.row_number().over(item).alias("line"),
+        )
+        .where(F.col("line") == 1)
+        .drop("line")
     )
 
 
@@ -152,39 +175,43 @@ def trace_cancellations(raw: DataFrame) -> DataFrame:
     looked up within a day first and then among the last ones of earlier days, so that a
     customer who buys one product very often is spread over days.
     """
-    items, cancelled = traded_items(raw).drop("gross"), is_cancellation("InvoiceNo")
-    key = ["StockCode", "CustomerID"]
-    known = F.col("StockCode").isNotNull() & F.col("CustomerID").isNotNull()
-    sale = F.struct("at", F.col("first.InvoiceNo").alias("invoice"), F.col("first.quantity").alias("quantity"))
-    sales = (
-        items.where(known & ~cancelled)
-        .groupBy(*key, "at")
-        .agg(F.min(F.struct("InvoiceNo", "quantity")).alias("first"))
-        .select(*key, F.to_date("at").alias("day"), "at", sale.alias("sale"))
-    )
-    returns = items.where(cancelled).withColumn("day", F.to_date("at"))
-    # Times have whole seconds.
-    second = F.unix_timestamp(F.col("at").cast("timestamp"))
-    same_day = Window.partitionBy(*key, "day").orderBy(second).rangeBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    events = returns.where(known).unionByName(sales, allowMissingColumns=True)
-    days = events.groupBy(*key, "day").agg(F.max("sale").alias("last")).withColumn("before", F.max("last").over(earlier))
-    traced = (
-        events.withColumn("today", F.max("sale").over(same_day))
-        .where(cancelled)
-        .join(days.drop("last"), [*key, "day"])
-        .withColumn("sale", F.coalesce("today", "before"))
-        .select(*ITEM, "quantity", "sale")
+    # Sales without a known customer or product are never looked for.
+    known = ~(is_missing("StockCode") | is_missing("CustomerID"))
+    items, sold = traded_items(raw.where(is_cancellation("InvoiceNo") | known)), F.col("sold")
+    # The smallest of these is the latest sale. A sale comes last of its time, after cancellations.
+    age = -F.unix_timestamp(F.col("at").cast("timestamp"))
+    sale = F.when(sold, F.struct(age, "InvoiceNo", "at", "quantity"))
+    day = Window.partitionBy(*TOGETHER).orderBy("at", "sold")
+    so_far = F.min(sale).over(day.rowsBetween(Window.unboundedPreceding, 0))
+    last = F.min(sale).over(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    found = F.col("found").isNotNull()
+    candidates = (
+        items.withColumns({"found": so_far, "last": last})
+        .where(~sold | (F.col("InvoiceNo") == F.col("last.InvoiceNo")) & (F.col("at") == F.col("last.at")))
+        .select(
+            "StockCode",
+            "CustomerID",
+            # A cancellation that has found its sale needs no place among the customer's days.
+            F.when(~sold & found, F.col("InvoiceNo")).otherwise(F.col("unmatched")).alias("unmatched"),
+            F.unix_date("day").alias("day"),
+            F.when(~sold, F.struct("InvoiceNo", "at", "quantity")).alias("cancelled"),
+            F.when(found, F.struct("found.at", "found.InvoiceNo", "found.quantity")).alias("sale"),
+        )
     )
-    return traced.unionByName(returns.where(~known), allowMissingColumns=True).select(
-        "InvoiceNo",
-        "StockCode",
-        "CustomerID",
-        F.col("at").alias("cancelled_at"),
-        (-F.col("quantity")).alias("quantity_cancelled"),
-        F.col("sale.invoice").alias("purchase_invoice"),
-        F.col("sale.at").alias("purchased_at"),
-        F.col("sale.quantity").alias("quantity_purchased"),
+    earlier_days = Window.partitionBy("StockCode", "CustomerID", "unmatched").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        candidates.withColumn("sale", F.coalesce("sale", F.max("sale").over(earlier_days)))
+        .where(F.col("cancelled").isNotNull())
+        .select(
+            "cancelled.InvoiceNo",
+            "StockCode",
+            "CustomerID",
+            F.col("cancelled.at").alias("cancelled_at"),
+            (-F.col("cancelled.quantity")).alias("quantity_cancelled"),
+            F.col("sale.InvoiceNo").alias("purchase_invoice"),
+            F.col("sale.at").alias("purchased_at"),
+            F.col("sale.quantity").alias("quantity_purchased"),
+        )
     )
 
 
