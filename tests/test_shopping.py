@@ -106,6 +106,27 @@ def test_returns_settle_like_taking_them_one_by_one(spark):
     assert shopping.net_purchases(lines_frame(spark, [], "x")).collect() == []
 
 
+def test_nothing_comes_back_of_unknown_customers_and_products(spark):
+    # Sales and cancellations made up for the test, some without a product or customer.
+    who = [("10", "5.0"), ("10", None), (None, "5.0"), (None, None)]
+    rows = [
+        (invoice, stock, "MUG", quantity, f"2010-12-0{day} 09:00:00", "2.0", customer, "Norvale")
+        for stock, customer in who
+        for invoice, quantity, day in [("1", "2", 1), ("1", "2", 1), ("2", "3", 2), ("C3", "-4", 3)]
+    ]
+    got = shopping.net_purchases(lines_frame(spark, rows, "x")).collect()
+    told = {(r.InvoiceNo, r.StockCode, r.CustomerID): (r.quantity_sold, r.quantity_returned, r.net_sales) for r in got}
+    assert len(got) == len(told) == 8
+    assert (told.pop(("1", "10", "5")), told.pop(("2", "10", "5"))) == ((4, 1, 6.0), (3, 3, 0.0))
+    assert set(told.values()) == {(4, 0, 8.0), (3, 0, 6.0)}
+
+
+def test_settling_shuffles_lines_once_for_items_and_once_for_days(spark):
+    plan = shopping.net_purchases(lines_frame(spark, [], "x"))._jdf.queryExecution().executedPlan().toString()
+    # The other two carry totals of days.
+    assert plan.count("Scan ") == 2 and plan.count("Exchange ") == 4
+
+
 def test_basket_rules_match_counting_every_set(spark):
     baskets = ["abc", "abc", "abc", "ab", "bd", "ad", "d", "abd"]
     rows = [fact_row(str(i), 1, 1.0, "2010-12-01 09:00:00", stock=s) for i, b in enumerate(baskets) for s in b + b[0]]

Settle returns with half the shuffling and fewer reads of the lines

Symptom: net_purchases moved many times the size of its input through shuffles and parsed the landed lines three times.
Evidence: On 2.4 million lines (13.7 MB of Parquet) it wrote 235 MB of shuffle data in 7 exchanges. Items were shuffled again for the windows within a day and for the join with totals of days, although nearly all of those totals belong to customers who returned nothing of the product. Parsing ran in a loop too long for Java to compile well, as filters repeated it.
Fix: Windows and join use the way in which items already lie. Only days of customers and products with cancellations are joined, unknown customers no longer need a read of their own, and the filter on quantities names each parsed value once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2040 -> 1493 s, shuffle 2.78 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.20 GB, longest task 55 -> 43 s, peak JVM execution memory of a task 604 -> 977 MB; at 6 GB of input CPU 10724 -> 7457 s, shuffle 17.00 -> 9.32 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.17 GB, longest task 154 -> 116 s, peak JVM execution memory of a task 906 -> 1040 MB; with hot keys, at 1 GB of input CPU 1790 -> 1322 s, shuffle 2.46 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.19 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 604 -> 910 MB.

@@ -131,7 +131,7 @@ def traded_items(raw: DataFrame) -> DataFrame:
     """Sold and cancelled items with their quantity and gross amount.
 
     Equal invoice, product, customer and time make one item. ``unmatched`` is the invoice of an
-    item without a known customer or product, and null for all others.
+    item without a known customer or product, and empty for all others.
 
     Lines are shuffled and sorted once; windows over ``TOGETHER``, ordered by ``at`` and
     ``sold``, need neither again.
@@ -143,15 +143,19 @@ def traded_items(raw: DataFrame) -> DataFrame:
         parse_invoice_time(null_if_missing("InvoiceDate")).alias("at"),
         parse_decimal(null_if_missing("Quantity")).alias("quantity"),
         parse_decimal(null_if_missing("UnitPrice")).alias("price"),
-    ).where(F.col("quantity").isNotNull() & F.col("price").isNotNull() & F.col("at").isNotNull())
+    )
+    # Any quantity counts when cancelled, a positive one when sold. In one comparison, as Spark parses the
+    # text again for each mention of a value here, and Java leaves too long a loop uncompiled.
+    above = F.when(is_cancellation("InvoiceNo"), float("-inf")).when(F.col("InvoiceNo").isNotNull(), 0.0)
     unknown = F.col("StockCode").isNull() | F.col("CustomerID").isNull()
     item = Window.partitionBy(*TOGETHER, "at", "sold", "InvoiceNo").orderBy(F.lit(1))
     all_lines = item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gross = money_sum(F.col("quantity") * F.col("price"))
     return (
-        lines.where(is_cancellation("InvoiceNo") | (F.col("InvoiceNo").isNotNull() & (F.col("quantity") > 0)))
-        .withColumns({"CustomerID": customer_id_text("CustomerID"), "quantity": whole_quantity(F.col("quantity"))})
-        .withColumns({"unmatched": F.when(unknown, F.col("InvoiceNo")), "day": F.to_date("at")})
+        lines.where((F.col("quantity") > above) & F.col("price").isNotNull() & F.col("at").isNotNull())
+        .withColumn("CustomerID", null_if_missing("CustomerID"))
+        .withColumns({"unmatched": F.when(unknown, F.col("InvoiceNo")).otherwise(""), "day": F.to_date("at")})
+        .withColumns({"CustomerID": customer_id_text("CustomerID", ()), "quantity": whole_quantity(F.col("quantity"))})
         .repartition(*TOGETHER)
         .withColumn("sold", ~is_cancellation("InvoiceNo"))
         .select(
@@ -228,47 +232,49 @@ def net_purchases(raw: DataFrame) -> DataFrame:
     cancellations at once. They run within days, and then over the few totals of days, which
     spreads a customer who buys one product very often.
     """
-    items, sold = traded_items(raw), ~is_cancellation("InvoiceNo")
-    key, nothing = ["StockCode", "CustomerID"], F.lit(0)
-    known = F.col("StockCode").isNotNull() & F.col("CustomerID").isNotNull()
+    items, sold, nothing = traded_items(raw), F.col("sold"), F.lit(0)
     # A purchase can be cancelled only later than it was made, so it comes last of its time.
-    within = Window.partitionBy(*key, "day")
-    so_far = within.orderBy("at", sold, F.desc("InvoiceNo")).rowsBetween(Window.unboundedPreceding, 0)
-    from_here = within.orderBy(F.desc("at"), sold.desc(), "InvoiceNo").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*TOGETHER)
+    so_far = within.orderBy("at", "sold", F.desc("InvoiceNo")).rowsBetween(Window.unboundedPreceding, 0)
+    from_here = within.orderBy(F.desc("at"), F.desc("sold"), "InvoiceNo").rowsBetween(Window.unboundedPreceding, 0)
     moves = (
-        items.where(known)
-        .withColumns({"day": F.to_date("at"), "move": F.when(sold, F.col("quantity")).otherwise(F.least("quantity", nothing))})
+        items.withColumn("move", F.when(sold, F.col("quantity")).otherwise(F.least("quantity", nothing)))
         .withColumn("moved", F.sum("move").over(so_far))
         .withColumn("dip", F.least(nothing, F.min("moved").over(so_far)))
     )
-    earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*key).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    dealings = Window.partitionBy("StockCode", "CustomerID")
+    earlier = dealings.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    later = dealings.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     days = (
-        moves.groupBy(*key, "day")
-        .agg(F.sum("move").alias("total"), F.min("dip").alias("day_dip"))
+        moves.where(F.col("unmatched") == "")
+        .groupBy(*TOGETHER)
+        .agg(F.sum("move").alias("total"), F.min("dip").alias("day_dip"), F.bool_and("sold").alias("kept"))
+        # Where nothing was ever cancelled, nothing comes back.
+        .withColumn("kept", F.bool_and("kept").over(dealings))
+        .where(~F.col("kept"))
         .withColumn("before", F.coalesce(F.sum("total").over(earlier), nothing))
         # The stack never sinks below the ground: what is cancelled beyond it is ignored.
         .withColumn("start", F.col("before") - F.least(nothing, F.min(F.col("before") + F.col("day_dip")).over(earlier)))
         .withColumn("later_low", F.min(F.greatest(nothing, F.col("start") + F.col("day_dip"))).over(later))
-        .select(*key, "day", "start", "later_low")
+        .select(*TOGETHER, "start", "later_low")
     )
-    settled = (
-        moves.join(days, [*key, "day"])
+    return (
+        moves.join(days, list(TOGETHER), "left")
+        .withColumn("start", F.coalesce("start", nothing))
         .withColumn("height", F.col("start") + F.col("moved") - F.least(nothing, F.col("start") + F.col("dip")))
         .withColumn("low", F.least(F.min("height").over(from_here), "later_low"))
         .where(sold)
         .withColumn("returned", F.least("quantity", F.col("height") - F.col("low")))
-        .select(*items.columns, "returned")
-    )
-    unsettled = items.where(sold & ~known).withColumn("returned", nothing.cast("bigint"))
-    return settled.unionByName(unsettled).select(
-        "InvoiceNo",
-        *key,
-        F.col("at").alias("purchased_at"),
-        F.col("quantity").alias("quantity_sold"),
-        F.col("returned").alias("quantity_returned"),
-        F.col("gross").alias("gross_sales"),
-        (F.col("gross") * (F.col("quantity") - F.col("returned")) / F.col("quantity")).alias("net_sales"),
+        .select(
+            "InvoiceNo",
+            "StockCode",
+            "CustomerID",
+            F.col("at").alias("purchased_at"),
+            F.col("quantity").alias("quantity_sold"),
+            F.col("returned").alias("quantity_returned"),
+            F.col("gross").alias("gross_sales"),
+            (F.col("gross") * (F.col("quantity") - F.col("returned")) / F.col("quantity")).alias("net_sales"),
+        )
     )
 
 
