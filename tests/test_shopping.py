@@ -7,6 +7,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from tests.builders import fact_row, facts_frame, lines_frame
 from tillroll.operators import shopping
 from tillroll.operators.running import with_running_totals
@@ -143,3 +145,18 @@ def test_basket_rules_match_counting_every_set(spark):
     got = shopping.basket_rules(facts_frame(spark, rows)).collect()
     assert {(tuple(r[0]), r[1], r[2], round(r[3], 9), round(r[4], 9)) for r in got} == want
     assert len(got) == len(want)
+
+
+def test_basket_rules_read_their_lines_once_and_leave_nothing_cached(spark):
+    read, cached = spark.sparkContext.accumulator(0), spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    @F.udf("string")
+    def counted(stock):
+        read.add(1)
+        return stock
+
+    rows = [fact_row(str(i), 1, 1.0, "2010-12-01 09:00:00", stock=s) for i in range(4) for s in "ab"]
+    rules = shopping.basket_rules(facts_frame(spark, rows).withColumn("StockCode", counted("StockCode")))
+    assert sorted((r.antecedent, r.consequent, r.n_together) for r in rules.collect()) == [(["a"], "b", 4), (["b"], "a", 4)]
+    assert read.value == len(rows)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached

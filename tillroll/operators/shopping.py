@@ -284,15 +284,23 @@ def basket_rules(facts: DataFrame, least_share: float = 0.02, least_invoices: in
     A rule's products occur together in at least ``least_share`` of all invoices and in at
     least ``least_invoices``.
     """
-    baskets = positive_sales(facts).groupBy("InvoiceNo").agg(F.collect_set("StockCode").alias("items"))
+    checkpoint_root(facts.sparkSession)
+    baskets = positive_sales(facts).groupBy("InvoiceNo").agg(F.collect_set("StockCode").alias("items")).checkpoint()
     n = baskets.count()
     needed = max(least_invoices, -int(-round(least_share * n, 6) // 1))
     # Half an invoice less, so that rounding cannot raise the bound.
     model = FPGrowth(minSupport=min((needed - 0.5) / max(n, 1), 1.0), minConfidence=0.0).fit(baskets)
-    return model.associationRules.where(F.round(F.col("support") * n) >= needed).select(
+    # The rules use the frequent sets twice and would grow the patterns anew each time. They are
+    # filled in first, as both uses run side by side.
+    frequent = model.freqItemsets.persist()
+    frequent.count()
+    rules = model.associationRules.where(F.round(F.col("support") * n) >= needed).select(
         F.array_sort("antecedent").alias("antecedent"),
         F.col("consequent")[0].alias("consequent"),
         F.round(F.col("support") * n).cast("bigint").alias("n_together"),
         "confidence",
         "lift",
     )
+    rules = rules.checkpoint()
+    frequent.unpersist()
+    return rules
